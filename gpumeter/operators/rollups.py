@@ -128,26 +128,17 @@ def usage_rollup(
 def calendar(bounds: DataFrame, interval: str) -> DataFrame:
     """Every bucket label from ``lo`` to ``hi`` (columns of the one-row ``bounds``), inclusive.
 
-    Days are generated first and spread over partitions before hours are
-    generated from them, so a long span never materializes in one array.
+    The calendar has one row per bucket of the span the data covers (about
+    8,800 rows per year of hours), generated from the one-row bounds.
     """
     lo, hi = F.col("lo"), F.col("hi")
     if interval == "monthly":
-        months = bounds.select(
-            F.explode(F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("interval 1 month"))).alias("m")
-        )
-        return months.select(F.last_day("m").cast("timestamp_ntz").alias("time_period"))
-    if interval == "weekly":
-        weeks = bounds.select(F.explode(F.sequence(F.to_date(lo), F.to_date(hi), F.expr("interval 7 days"))).alias("w"))
-        return weeks.select(F.col("w").cast("timestamp_ntz").alias("time_period"))
-    days = bounds.select(F.explode(F.sequence(F.to_date(lo), F.to_date(hi))).alias("day"), lo, hi)
-    if interval == "daily":
-        return days.select(F.col("day").cast("timestamp_ntz").alias("time_period"))
-    days = days.repartition("day")
-    hours = days.select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"), lo, hi).select(
-        F.timestamp_add("HOUR", F.col("h"), F.col("day").cast("timestamp_ntz")).alias("time_period"), lo, hi
-    )
-    return hours.where(F.col("time_period").between(lo, hi)).select("time_period")
+        start, stop, step = F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("interval 1 month")
+        labels = bounds.select(F.explode(F.sequence(start, stop, step)).alias("m"))
+        return labels.select(F.last_day("m").cast("timestamp_ntz").alias("time_period"))
+    step = {"daily": "interval 1 day", "weekly": "interval 7 days"}.get(interval, "interval 1 hour")
+    labels = bounds.select(F.explode(F.sequence(lo, hi, F.expr(step))).alias("t"))
+    return labels.select(F.col("t").cast("timestamp_ntz").alias("time_period"))
 
 
 def gap_fill(agg: DataFrame, interval: str, zero_columns: Sequence[str]) -> DataFrame:
