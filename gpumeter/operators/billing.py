@@ -123,3 +123,58 @@ def merge_bills(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
     """Replace the stored bills of jobs present in ``refreshed`` and add new jobs; keep the rest."""
     kept = stored.join(refreshed.select("job_id"), "job_id", "left_anti")
     return kept.unionByName(refreshed.select(*stored.columns))
+
+
+# -- additive per-job state for incremental refresh ------------------------------------------------
+
+STATE_COLUMNS = ["d_units", "u_units", "u_n", "m_units", "m_n", "gpu_ids"]
+
+
+def bill_state(fact: DataFrame) -> DataFrame:
+    """Additive per-job state from which a bill is priced: exact scaled sums, counts, GPU slot set.
+
+    Two states of the same job merge by adding sums and counts and uniting
+    the slot sets (a slot set has at most one entry per slot of a node).
+    """
+    return fact.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+        num.scaled_sum(D, D_UNITS).alias("d_units"),
+        num.scaled_sum(U, U_UNITS).alias("u_units"),
+        F.count(U).alias("u_n"),
+        num.scaled_sum(M, M_UNITS).alias("m_units"),
+        F.count(M).alias("m_n"),
+        F.array_sort(F.collect_set("gpu_id")).alias("gpu_ids"),
+    )
+
+
+def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per-job sum of two states (a job may be in either or both)."""
+    x, y = a.alias("x"), b.alias("y")
+    joined = x.join(y, "job_id", "full_outer")
+
+    def add(c: str) -> Column:
+        return (F.coalesce(F.col(f"x.{c}"), F.lit(0)) + F.coalesce(F.col(f"y.{c}"), F.lit(0))).alias(c)
+
+    def add_nullable(c: str) -> Column:
+        both = F.col(f"x.{c}") + F.col(f"y.{c}")
+        return F.coalesce(both, F.col(f"x.{c}"), F.col(f"y.{c}")).alias(c)
+
+    slots = F.array_sort(
+        F.array_union(F.coalesce(F.col("x.gpu_ids"), F.array()), F.coalesce(F.col("y.gpu_ids"), F.array()))
+    )
+    return joined.select(
+        "job_id", add_nullable("d_units"), add_nullable("u_units"), add("u_n"), add_nullable("m_units"), add("m_n"),
+        slots.alias("gpu_ids"),
+    )
+
+
+def bills_from_state(state: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Price per-job states; the result equals ``job_billing`` over the rows the states summarize."""
+    agg = state.select(
+        "job_id",
+        *STATE_COLUMNS,
+        (F.col("d_units").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds"),
+        F.when(F.col("u_n") > 0, F.col("u_units").cast("double") / (F.col("u_n").cast("double") * F.lit(float(U_UNITS)))).alias("gpu_utilization_percent"),
+        F.when(F.col("m_n") > 0, F.col("m_units").cast("double") / (F.col("m_n").cast("double") * F.lit(float(M_UNITS)))).alias("memory_used_gb"),
+        F.size("gpu_ids").cast("long").alias("gpu_id"),
+    )
+    return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))

@@ -62,12 +62,15 @@ def build_fact(raw: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
     return raw.select(*fact_columns(raw, cfg), *[F.col(c) for c in extra])
 
 
-def validation_rules(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Column:
-    """Sorted array of the rules a fact row breaks; empty when it breaks none."""
-    u = F.col("gpu_utilization_percent")
-    m = F.col("memory_used_gb")
+def validation_rules(cfg: MeterConfig = DEFAULT_CONFIG, prefix: str = "") -> Column:
+    """Sorted array of the rules a fact row breaks; empty when it breaks none.
+
+    The fact columns are read as ``<prefix><name>``.
+    """
+    u = F.col(f"{prefix}gpu_utilization_percent")
+    m = F.col(f"{prefix}memory_used_gb")
     checks = {
-        "missing_timestamp": F.col("timestamp").isNull(),
+        "missing_timestamp": F.col(f"{prefix}timestamp").isNull(),
         "missing_utilization": u.isNull(),
         "missing_memory": m.isNull(),
         "utilization_out_of_range": (u < 0) | (u > 100),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG
-from gpumeter.operators import billing, facts, profiles, reports, rollups
+from gpumeter.operators import approx, billing, facts, profiles, reports, rollups
 from gpumeter.operators.rollups import time_usage
 from gpumeter.sources import tables
 
@@ -264,5 +264,16 @@ def late_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per validation rule over the landing lines in fact form, plus the valid count."""
     fact = facts.build_fact(tables.landing(spark, tables_dir))
-    checked = fact.select(facts.validation_rules(fact).alias("failed_rules"))
+    checked = fact.select(facts.validation_rules().alias("failed_rules"))
     return facts.rule_counts(checked)
+
+
+# -- approximate aggregates -------------------------------------------------------------------
+
+
+def approx_hourly_active_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_hourly_active_jobs(_history(spark, tables_dir))
+
+
+def approx_node_utilization_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_utilization_quantiles(_history(spark, tables_dir), "node_id")

@@ -466,3 +466,23 @@ SELECT date_trunc('hour', timestamp) AS time_period, {_BASE},
   {_r2(_exact_sum(D, D_UNITS))} / 3600.0 AS gpu_hours,
   {_r2(_exact_sum(D, D_UNITS))} / 3600.0 * ({_mean_r2(U, U_UNITS)} / 100.0) AS effective_gpu_hours
 FROM history WHERE timestamp IS NOT NULL GROUP BY 1"""
+
+INCREMENTAL_BILLING_REFRESH_SQL = f"""WITH {LANDING},
+new_rows AS (
+  SELECT timestamp, node_id, gpu_id, job_id, gpu_utilization_percent, memory_used_gb, memory_total_gb,
+    duration_seconds, usage_category, memory_efficiency, gpu_efficiency_ratio
+  FROM ({FACT_FORM}) WHERE file_name NOT IN (SELECT file_name FROM ingest_ledger WHERE file_name IS NOT NULL)
+),
+history AS (
+  SELECT timestamp, node_id, gpu_id, job_id, gpu_utilization_percent, memory_used_gb, memory_total_gb,
+         duration_seconds, usage_category, memory_efficiency, CAST(NULL AS DOUBLE) AS gpu_efficiency_ratio
+  FROM usage_fact_v1
+  UNION ALL
+  SELECT timestamp, node_id, gpu_id, job_id, gpu_utilization_percent, memory_used_gb, memory_total_gb,
+         duration_seconds, usage_category, memory_efficiency, gpu_efficiency_ratio
+  FROM usage_fact
+  UNION ALL
+  SELECT * FROM new_rows
+),
+{BILLS}
+SELECT * FROM bills"""
