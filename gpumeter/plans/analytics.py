@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG
-from gpumeter.operators import approx, billing, facts, profiles, reports, rollups
+from gpumeter.operators import approx, billing, facts, profiles, reports, rollups, workloads
 from gpumeter.operators.rollups import time_usage
 from gpumeter.sources import tables
 
@@ -277,3 +277,19 @@ def approx_hourly_active_jobs(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_node_utilization_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_utilization_quantiles(_history(spark, tables_dir), "node_id")
+
+
+# -- workload models ---------------------------------------------------------------------------
+
+
+def workload_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted workload for every job, from a model trained on the scheduler's declared workloads."""
+    predictions, _ = workloads.workload_classifier(
+        _history(spark, tables_dir), tables.read_table(spark, tables_dir, "job_submissions")
+    )
+    return predictions
+
+
+def workload_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs grouped into usage clusters by k-means over their profiles."""
+    return workloads.workload_clusters(_history(spark, tables_dir))
