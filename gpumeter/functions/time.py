@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a ``timestamp_ntz`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Accepted raw forms after trimming white space.
 _EPOCH_MS = r"^[0-9]+(\.[0-9]*)?$"
@@ -36,7 +41,7 @@ def parse_timestamp(raw: Column) -> Column:
     # Epoch milliseconds: the integer part, so '1795526473126.0' -> 1795526473126.
     ms = F.when(s.rlike(_EPOCH_MS), F.regexp_extract(s, r"^([0-9]+)", 1).try_cast("long"))
     ms_ok = ms.between(_MIN_MS, _MAX_MS)
-    from_epoch = F.timestamp_add("MILLISECOND", F.when(ms_ok, ms), EPOCH)
+    from_epoch = F.timestamp_add("MILLISECOND", F.when(ms_ok, ms), epoch())
 
     def part(i: int) -> Column:
         return F.regexp_extract(s, _ISO, i)

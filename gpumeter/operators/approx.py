@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.functions import time as tfn
-from gpumeter.operators.rollups import U
+from gpumeter.operators.rollups import util
 
 
 def approx_hourly_active_jobs(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -34,8 +34,8 @@ def approx_utilization_quantiles(fact: DataFrame, key: str = "node_id", accuracy
     ``1 / accuracy`` of the group's size, and every returned value is an
     actual sample.
     """
-    q = F.percentile_approx(U, [0.5, 0.9, 0.99], accuracy)
-    agg = fact.where(U.isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(U).alias("samples"), q.alias("_q")
+    q = F.percentile_approx(util(), [0.5, 0.9, 0.99], accuracy)
+    agg = fact.where(util().isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(util()).alias("samples"), q.alias("_q")
     )
     return agg.select(key, "samples", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
-from gpumeter.operators.rollups import D, D_UNITS, M, M_UNITS, U, U_UNITS
+from gpumeter.operators.rollups import dur, D_UNITS, mem, M_UNITS, util, U_UNITS
 from gpumeter.schemas import BILLING_COLUMNS
 
 MONEY_UNITS = 100
@@ -22,9 +22,9 @@ MONEY_UNITS = 100
 def job_bill_aggs() -> list[Column]:
     """The per-job aggregates a bill needs, for use inside a ``groupBy('job_id')``."""
     return [
-        num.exact_sum(D, D_UNITS).alias("duration_seconds"),
-        num.exact_mean(U, U_UNITS).alias("gpu_utilization_percent"),
-        num.exact_mean(M, M_UNITS).alias("memory_used_gb"),
+        num.exact_sum(dur(), D_UNITS).alias("duration_seconds"),
+        num.exact_mean(util(), U_UNITS).alias("gpu_utilization_percent"),
+        num.exact_mean(mem(), M_UNITS).alias("memory_used_gb"),
         F.count_distinct("gpu_id").alias("gpu_id"),
     ]
 
@@ -68,7 +68,7 @@ def job_billing(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG, *, with_job_
     """
     aggs = job_bill_aggs()
     if with_job_type:
-        aggs.append(classify.dominant(classify.job_type(U, cfg)).alias("job_type"))
+        aggs.append(classify.dominant(classify.job_type(util(), cfg)).alias("job_type"))
     agg = fact.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(*aggs)
     billed = price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))
     return billed.select(*BILLING_COLUMNS, *(["job_type"] if with_job_type else []))
@@ -137,11 +137,11 @@ def bill_state(fact: DataFrame) -> DataFrame:
     the slot sets (a slot set has at most one entry per slot of a node).
     """
     return fact.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
-        num.scaled_sum(D, D_UNITS).alias("d_units"),
-        num.scaled_sum(U, U_UNITS).alias("u_units"),
-        F.count(U).alias("u_n"),
-        num.scaled_sum(M, M_UNITS).alias("m_units"),
-        F.count(M).alias("m_n"),
+        num.scaled_sum(dur(), D_UNITS).alias("d_units"),
+        num.scaled_sum(util(), U_UNITS).alias("u_units"),
+        F.count(util()).alias("u_n"),
+        num.scaled_sum(mem(), M_UNITS).alias("m_units"),
+        F.count(mem()).alias("m_n"),
         F.array_sort(F.collect_set("gpu_id")).alias("gpu_ids"),
     )
 

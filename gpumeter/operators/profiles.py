@@ -9,7 +9,7 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
-from gpumeter.operators.rollups import M, M_UNITS, U, U_UNITS
+from gpumeter.operators.rollups import mem, M_UNITS, util, U_UNITS
 
 
 def dominant_job_type(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -22,7 +22,7 @@ def dominant_job_type(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Dat
     return (
         fact.where(F.col("job_id").isNotNull())
         .groupBy("job_id")
-        .agg(classify.dominant(classify.job_type(U, cfg)).alias("job_type"))
+        .agg(classify.dominant(classify.job_type(util(), cfg)).alias("job_type"))
     )
 
 
@@ -35,9 +35,9 @@ def job_persistence(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataF
         .agg(
             F.min(ts).alias("timestamp_min"),
             F.max(ts).alias("timestamp_max"),
-            num.mean_r2(U, U_UNITS).alias("gpu_utilization_percent_mean"),
-            num.mean_r2(M, M_UNITS).alias("memory_used_gb_mean"),
-            classify.dominant(classify.job_type(U, cfg)).alias("job_type"),
+            num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent_mean"),
+            num.mean_r2(mem(), M_UNITS).alias("memory_used_gb_mean"),
+            classify.dominant(classify.job_type(util(), cfg)).alias("job_type"),
             F.count_distinct("node_id").alias("node_id_nunique"),
             F.count_distinct("gpu_id").alias("gpu_id_nunique"),
         )

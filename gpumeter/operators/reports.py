@@ -11,15 +11,15 @@ from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
 from gpumeter.operators.billing import MONEY_UNITS
 from gpumeter.operators.quantiles import box_stats
-from gpumeter.operators.rollups import D, D_UNITS, M, M_UNITS, U, U_UNITS
+from gpumeter.operators.rollups import dur, D_UNITS, mem, M_UNITS, util, U_UNITS
 
 
 def kpi_headline(fact: DataFrame, bills: DataFrame) -> DataFrame:
     """Total GPU hours, mean utilization and its gap to 50, total billed cost, distinct jobs."""
     total_cost = bills.select(F.coalesce(num.exact_sum(F.col("total_cost"), MONEY_UNITS), F.lit(0.0))).scalar()
     row = fact.agg(
-        (F.coalesce(num.exact_sum(D, D_UNITS), F.lit(0.0)) / F.lit(3600.0)).alias("total_gpu_hours"),
-        num.exact_mean(U, U_UNITS).alias("avg_utilization"),
+        (F.coalesce(num.exact_sum(dur(), D_UNITS), F.lit(0.0)) / F.lit(3600.0)).alias("total_gpu_hours"),
+        num.exact_mean(util(), U_UNITS).alias("avg_utilization"),
         F.count_distinct("job_id").alias("active_jobs"),
     )
     return row.select(
@@ -35,7 +35,7 @@ def kpi_patterns(enriched: DataFrame, persistence: DataFrame) -> DataFrame:
     """Work-hours utilization, Training share of samples, mean memory per utilization point, mean job span."""
     span = persistence.select(F.avg("duration_hours")).scalar()
     row = enriched.agg(
-        num.exact_mean(F.when(F.col("is_work_hours"), U), U_UNITS).alias("work_hours_utilization"),
+        num.exact_mean(F.when(F.col("is_work_hours"), util()), U_UNITS).alias("work_hours_utilization"),
         F.try_divide(F.lit(100.0) * F.count_if(F.col("job_type") == "Training"), F.count(F.lit(1)).cast("double")).alias("training_percent"),
         F.avg("memory_per_utilization").alias("avg_memory_per_utilization"),
     )
@@ -59,8 +59,8 @@ def job_type_distribution(enriched: DataFrame) -> DataFrame:
 def job_type_performance(enriched: DataFrame) -> DataFrame:
     """Rounded means of utilization, memory and memory per utilization point per workload type."""
     return enriched.groupBy("job_type").agg(
-        num.mean_r2(U, U_UNITS).alias("gpu_utilization_percent"),
-        num.mean_r2(M, M_UNITS).alias("memory_used_gb"),
+        num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent"),
+        num.mean_r2(mem(), M_UNITS).alias("memory_used_gb"),
         num.r2(F.avg("memory_per_utilization")).alias("memory_per_utilization"),
     )
 
@@ -68,7 +68,7 @@ def job_type_performance(enriched: DataFrame) -> DataFrame:
 def work_vs_off_hours(enriched: DataFrame) -> DataFrame:
     """Rounded mean utilization and distinct jobs inside and outside work hours."""
     return enriched.groupBy("is_work_hours").agg(
-        num.mean_r2(U, U_UNITS).alias("gpu_utilization_percent"),
+        num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent"),
         F.count_distinct("job_id").alias("job_id"),
     )
 
@@ -78,18 +78,18 @@ def hour_of_day_profile(enriched: DataFrame) -> DataFrame:
     return (
         enriched.where(F.col("timestamp").isNotNull())
         .groupBy("hour_of_day")
-        .agg(num.mean_r2(U, U_UNITS).alias("gpu_utilization_percent"), F.count_distinct("job_id").alias("job_id"))
+        .agg(num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent"), F.count_distinct("job_id").alias("job_id"))
     )
 
 
 def memory_vs_utilization(enriched: DataFrame) -> DataFrame:
     """The memory-against-utilization scatter as counts on a 5-point by 1 GB grid per workload type."""
     return (
-        enriched.where(U.isNotNull() & M.isNotNull())
+        enriched.where(util().isNotNull() & mem().isNotNull())
         .groupBy(
             "job_type",
-            (F.floor(U / F.lit(5.0)) * 5).cast("int").alias("utilization_bin"),
-            F.floor(M).cast("int").alias("memory_bin"),
+            (F.floor(util() / F.lit(5.0)) * 5).cast("int").alias("utilization_bin"),
+            F.floor(mem()).cast("int").alias("memory_bin"),
         )
         .agg(F.count(F.lit(1)).alias("samples"))
     )
@@ -222,8 +222,8 @@ def late_sample_report(landing: DataFrame) -> DataFrame:
 def rollup_reconciliation(fact: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
     """Sum of each result's ``gpu_hours`` against the fact rows it covers; agreement within 1e-6."""
     expected = fact.agg(
-        (F.coalesce(F.sum(D), F.lit(0.0)) / F.lit(3600.0)).alias("all_rows"),
-        (F.coalesce(F.sum(F.when(F.col("timestamp").isNotNull(), D)), F.lit(0.0)) / F.lit(3600.0)).alias("timed_rows"),
+        (F.coalesce(F.sum(dur()), F.lit(0.0)) / F.lit(3600.0)).alias("all_rows"),
+        (F.coalesce(F.sum(F.when(F.col("timestamp").isNotNull(), dur())), F.lit(0.0)) / F.lit(3600.0)).alias("timed_rows"),
     )
     rows = None
     for name, df in results.items():

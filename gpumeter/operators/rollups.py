@@ -17,9 +17,22 @@ from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
 
-U = F.col("gpu_utilization_percent")
-M = F.col("memory_used_gb")
-D = F.col("duration_seconds")
+
+
+def util() -> Column:
+    """The utilization column."""
+    return F.col("gpu_utilization_percent")
+
+
+def mem() -> Column:
+    """The memory-in-use column (GB)."""
+    return F.col("memory_used_gb")
+
+
+def dur() -> Column:
+    """The sample duration column (seconds)."""
+    return F.col("duration_seconds")
+
 
 # Units at which sums are exact: percent to 1e-4, GB to 1/102400 (covers both
 # MB/1024 values and two-decimal GB values), ratios to 1e-6, seconds to 1e-3.
@@ -55,13 +68,13 @@ def time_bucket(interval: str, ts: Column) -> Column:
 def _measure_aggs(distinct: Sequence[str], ratio: bool, memory_hours: bool, enriched: bool,
                   work_share: bool) -> list[Column]:
     aggs = [
-        num.mean_r2(U, U_UNITS).alias("gpu_utilization_percent_mean"),
-        num.r2(F.max(U)).alias("gpu_utilization_percent_max"),
-        num.r2(F.min(U)).alias("gpu_utilization_percent_min"),
-        num.mean_r2(M, M_UNITS).alias("memory_used_gb_mean"),
-        num.r2(F.max(M)).alias("memory_used_gb_max"),
-        num.r2(num.exact_sum(M, M_UNITS)).alias("memory_used_gb_sum"),
-        num.r2(num.exact_sum(D, D_UNITS)).alias("duration_seconds_sum"),
+        num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent_mean"),
+        num.r2(F.max(util())).alias("gpu_utilization_percent_max"),
+        num.r2(F.min(util())).alias("gpu_utilization_percent_min"),
+        num.mean_r2(mem(), M_UNITS).alias("memory_used_gb_mean"),
+        num.r2(F.max(mem())).alias("memory_used_gb_max"),
+        num.r2(num.exact_sum(mem(), M_UNITS)).alias("memory_used_gb_sum"),
+        num.r2(num.exact_sum(dur(), D_UNITS)).alias("duration_seconds_sum"),
     ]
     aggs += [F.count_distinct(F.col(c)).alias(f"{c}_nunique") for c in distinct]
     if ratio:
@@ -72,7 +85,7 @@ def _measure_aggs(distinct: Sequence[str], ratio: bool, memory_hours: bool, enri
     if work_share:
         aggs.append(num.share_r2(F.col("is_work_hours")).alias("is_work_hours_mean"))
     if memory_hours:
-        aggs.append(num.exact_sum(M * D, M_UNITS).alias("_memory_gb_seconds"))
+        aggs.append(num.exact_sum(mem() * dur(), M_UNITS).alias("_memory_gb_seconds"))
     return aggs
 
 
@@ -202,11 +215,11 @@ def node_hourly_usage(fact: DataFrame) -> DataFrame:
         .groupBy("node_id", tfn.hour_start(ts).alias("time_period"))
         .agg(
             F.count(F.lit(1)).alias("samples"),
-            num.mean_r2(U, U_UNITS).alias("gpu_utilization_percent_mean"),
-            F.max(M).alias("memory_used_gb_max"),
+            num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent_mean"),
+            F.max(mem()).alias("memory_used_gb_max"),
             F.count_distinct("job_id").alias("job_id_nunique"),
             F.count_distinct("gpu_id").alias("gpu_id_nunique"),
-            (num.exact_sum(D, D_UNITS) / F.lit(3600.0)).alias("gpu_hours"),
+            (num.exact_sum(dur(), D_UNITS) / F.lit(3600.0)).alias("gpu_hours"),
         )
     )
     return agg.withColumn(
@@ -222,8 +235,8 @@ def idle_gpu_hours(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFr
         fact.where(ts.isNotNull() & F.col("node_id").isNotNull())
         .groupBy("node_id", F.to_date(ts).alias("day"))
         .agg(
-            (F.sum(D) / F.lit(3600.0)).alias("gpu_hours"),
-            (F.coalesce(F.sum(F.when(idle, D)), F.lit(0.0)) / F.lit(3600.0)).alias("idle_gpu_hours"),
+            (F.sum(dur()) / F.lit(3600.0)).alias("gpu_hours"),
+            (F.coalesce(F.sum(F.when(idle, dur())), F.lit(0.0)) / F.lit(3600.0)).alias("idle_gpu_hours"),
         )
     )
     return agg.withColumn("idle_percent", F.try_divide(F.col("idle_gpu_hours") * F.lit(100.0), F.col("gpu_hours")))

@@ -19,7 +19,7 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
 from gpumeter.operators import billing, facts
-from gpumeter.operators.rollups import D, D_UNITS, M, M_UNITS, U, U_UNITS
+from gpumeter.operators.rollups import dur, D_UNITS, mem, M_UNITS, util, U_UNITS
 from gpumeter.schemas import BILLING_COLUMNS, FACT_COLUMNS
 from gpumeter.sources.store import BATCH, TableStore
 
@@ -115,9 +115,9 @@ def running_bills(lines: DataFrame, store: TableStore, checkpoint: str,
     """
     fact = facts.build_fact(lines, cfg)
     state = fact.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
-        num.exact_sum(D, D_UNITS).alias("duration_seconds"),
-        num.exact_mean(U, U_UNITS).alias("gpu_utilization_percent"),
-        num.exact_mean(M, M_UNITS).alias("memory_used_gb"),
+        num.exact_sum(dur(), D_UNITS).alias("duration_seconds"),
+        num.exact_mean(util(), U_UNITS).alias("gpu_utilization_percent"),
+        num.exact_mean(mem(), M_UNITS).alias("memory_used_gb"),
         F.size(F.collect_set("gpu_id")).cast("long").alias("gpu_id"),
     )
     bills = billing.price(state, cfg).withColumn("user_id", F.lit(cfg.default_user)).select(*BILLING_COLUMNS)
@@ -148,13 +148,13 @@ HOURLY_STREAM_COLUMNS = [
 
 def _hourly_measures() -> list:
     return [
-        num.mean_r2(U, U_UNITS).alias("gpu_utilization_percent_mean"),
-        num.r2(F.max(U)).alias("gpu_utilization_percent_max"),
-        num.r2(F.min(U)).alias("gpu_utilization_percent_min"),
-        num.mean_r2(M, M_UNITS).alias("memory_used_gb_mean"),
-        num.r2(F.max(M)).alias("memory_used_gb_max"),
-        num.r2(num.exact_sum(M, M_UNITS)).alias("memory_used_gb_sum"),
-        num.r2(num.exact_sum(D, D_UNITS)).alias("duration_seconds_sum"),
+        num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent_mean"),
+        num.r2(F.max(util())).alias("gpu_utilization_percent_max"),
+        num.r2(F.min(util())).alias("gpu_utilization_percent_min"),
+        num.mean_r2(mem(), M_UNITS).alias("memory_used_gb_mean"),
+        num.r2(F.max(mem())).alias("memory_used_gb_max"),
+        num.r2(num.exact_sum(mem(), M_UNITS)).alias("memory_used_gb_sum"),
+        num.r2(num.exact_sum(dur(), D_UNITS)).alias("duration_seconds_sum"),
     ]
 
 
