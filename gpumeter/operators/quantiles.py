@@ -9,6 +9,10 @@ partitions), each row gets its position inside its partition from
 the lower 33), and a small table of per-(partition, group) counts, bounded by
 partitions x groups, turns positions into exact ranks within the group. Only
 the rows at the ranks a quantile needs are kept and aggregated.
+
+The sorted, position-tagged values are checkpointed once: both the small
+count table and the ranking read that one copy, so positions agree even if
+the sort would be evaluated differently a second time.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
         F.shiftright("_id", 33).alias("_part"),
         F.col("_id").bitwiseAND(F.lit(_LOW_BITS)).alias("_pos"),
     )
+    # Positions are only meaningful for one evaluation of the sort, and the rank
+    # table below reads them twice; a reliable checkpoint (written to the shared
+    # checkpoint folder) fixes them once, and survives lost executors.
+    ordered = ordered.checkpoint(eager=True)
     parts = ordered.groupBy("_part", "g").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(

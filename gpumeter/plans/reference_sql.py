@@ -486,3 +486,36 @@ history AS (
 ),
 {BILLS}
 SELECT * FROM bills"""
+
+
+def _box_sql(source_cte: str, source: str, group: str, value: str, count_name: str) -> str:
+    return f"""WITH {source_cte},
+vals AS (SELECT {group} AS g, {value} AS v FROM {source} WHERE {value} IS NOT NULL),
+q AS (
+  SELECT g, count(*) AS n, min(v) AS mn, max(v) AS mx, quantile_cont(v, 0.25) AS q1,
+    quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3
+  FROM vals GROUP BY g
+)
+SELECT q.g AS {group}, q.n AS {count_name}, q.mn AS min, q.q1, q.med AS median, q.q3, q.mx AS max,
+  min(CASE WHEN v >= q1 - 1.5 * (q3 - q1) THEN v END) AS lower_whisker,
+  max(CASE WHEN v <= q3 + 1.5 * (q3 - q1) THEN v END) AS upper_whisker,
+  count(CASE WHEN v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1) THEN 1 END) AS outliers
+FROM q JOIN vals USING (g)
+GROUP BY q.g, q.n, q.mn, q.q1, q.med, q.q3, q.mx"""
+
+
+JOB_DURATION_BOX_SQL = _box_sql(f"{ENRICHED},\n{DOMINANT},\n{PERSISTENCE}", "persistence", "job_type", "duration_hours", "jobs")
+MEMORY_PER_UTILIZATION_BOX_SQL = _box_sql(ENRICHED, "enriched", "job_type", "memory_per_utilization", "samples")
+
+JOB_DURATION_HISTOGRAM_SQL = f"""WITH {ENRICHED},
+{DOMINANT},
+{PERSISTENCE},
+spans AS (SELECT duration_hours AS x, job_type FROM persistence WHERE duration_hours IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 20.0 AS w FROM spans),
+binned AS (
+  SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(1 + floor((x - lo) / w) AS INTEGER), 20) END AS bin, job_type, lo, hi, w
+  FROM spans, b
+)
+SELECT bin, CASE WHEN hi = lo THEN lo ELSE lo + (bin - 1) * w END AS bin_start,
+  CASE WHEN hi = lo THEN lo ELSE lo + bin * w END AS bin_end, job_type, count(*) AS jobs
+FROM binned GROUP BY bin, job_type, lo, hi, w"""

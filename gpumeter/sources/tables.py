@@ -10,7 +10,7 @@ its schema, so columns bind by name and nothing is inferred.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,7 +91,17 @@ def read_landing_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(landing_dir)
     )
-    return landing_lines(df.withColumn("file_name", F.col("_metadata.file_name")))
+    return landing_lines(df.withColumn("file_name", file_base_name()))
+
+
+def file_base_name() -> Column:
+    """The base name of the file a row was read from, as written on disk.
+
+    ``_metadata.file_name`` is percent-encoded (a space reads ``%20``); a
+    literal ``+`` is protected before decoding so it is not taken for a space.
+    """
+    encoded = F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")
+    return F.url_decode(encoded)
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:

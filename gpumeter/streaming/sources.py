@@ -6,10 +6,9 @@ import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gpumeter.schemas import LANDING_TABLE_SCHEMA, RAW_SCHEMA
-from gpumeter.sources.tables import landing_lines
+from gpumeter.sources.tables import file_base_name, landing_lines
 
 
 def stream_location(path: str) -> str:
@@ -44,4 +43,4 @@ def landing_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(landing_dir)
-    return landing_lines(df.withColumn("file_name", F.col("_metadata.file_name")))
+    return landing_lines(df.withColumn("file_name", file_base_name()))
