@@ -6,7 +6,7 @@ values land on such ties often, and a plain ``avg`` over doubles gives results
 that depend on summation order, so a tie may round either way depending on how
 rows were partitioned. To keep results independent of partitioning the means
 here are computed from exact integer sums: every value is scaled to an integer
-number of units (1e-4 percent, 1/1024 GB, ...), summed as a decimal, and the
+number of units (1e-4 percent, 1/1024 GB, ...), summed as a long, and the
 final quotient is rounded with integer arithmetic.
 """
 
@@ -24,8 +24,13 @@ def r2(c: Column) -> Column:
 
 
 def scaled_sum(c: Column, units: int) -> Column:
-    """Exact sum of ``c`` counted in ``1 / units`` steps, as a decimal aggregate."""
-    return F.sum(F.round(c * F.lit(float(units))).cast(_DEC))
+    """Exact sum of ``c`` counted in ``1 / units`` steps, as a long aggregate.
+
+    Long sums stay in whole-stage code generation (a decimal sum would box
+    every row). A group overflows only past 9.2e18 units, e.g. 9e12 samples of
+    100% at 1e-4 percent resolution; ANSI mode raises rather than wraps.
+    """
+    return F.sum(F.round(c * F.lit(float(units))).cast("long"))
 
 
 def round_half_even_ratio(num: Column, den: Column, places: int = 2) -> Column:

@@ -34,10 +34,10 @@ def dur() -> Column:
     return F.col("duration_seconds")
 
 
-# Units at which sums are exact: percent to 1e-4, GB to 1/102400 (covers both
+# Units at which sums are exact: percent to 1e-4, GB to 1/25600 (covers both
 # MB/1024 values and two-decimal GB values), ratios to 1e-6, seconds to 1e-3.
 U_UNITS = 10_000
-M_UNITS = 102_400
+M_UNITS = 25_600
 RATIO_UNITS = 1_000_000
 D_UNITS = 1_000
 
@@ -85,7 +85,7 @@ def _measure_aggs(distinct: Sequence[str], ratio: bool, memory_hours: bool, enri
     if work_share:
         aggs.append(num.share_r2(F.col("is_work_hours")).alias("is_work_hours_mean"))
     if memory_hours:
-        aggs.append(num.exact_sum(mem() * dur(), M_UNITS).alias("_memory_gb_seconds"))
+        aggs.append(F.sum(mem() * dur()).alias("_memory_gb_seconds"))
     return aggs
 
 

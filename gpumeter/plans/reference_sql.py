@@ -15,7 +15,7 @@ def _r2(x: str) -> str:
 
 
 def _scaled_sum(col: str, units: int) -> str:
-    return f"sum(CAST(round(({col}) * {units}.0) AS HUGEINT))"
+    return f"sum(CAST(round(({col}) * {units}.0) AS BIGINT))"
 
 
 def _exact_mean(col: str, units: int) -> str:
@@ -42,7 +42,7 @@ def _mean_r2(col: str, units: int) -> str:
 
 
 U, M, D = "gpu_utilization_percent", "memory_used_gb", "duration_seconds"
-U_UNITS, M_UNITS, RATIO_UNITS, D_UNITS = 10_000, 102_400, 1_000_000, 1_000
+U_UNITS, M_UNITS, RATIO_UNITS, D_UNITS = 10_000, 25_600, 1_000_000, 1_000
 
 JOB_TYPE = (
     "(CASE WHEN gpu_utilization_percent >= 80 THEN 'Training' "
@@ -162,7 +162,7 @@ def _entity_sql(keys: str, distinct: list[str], source: str = "history", enriche
     {_r2(_exact_sum(D, D_UNITS))} / 3600.0 AS gpu_hours,
     {_r2(_exact_sum(D, D_UNITS))} / 3600.0 * ({_mean_r2(U, U_UNITS)} / 100.0) AS effective_gpu_hours,
     {_r2(_exact_sum(M, M_UNITS))} * ({_r2(_exact_sum(D, D_UNITS))} / 3600.0) AS memory_hours,
-    {_exact_sum(f'{M} * {D}', M_UNITS)} / 3600.0 AS memory_gb_hours
+    sum({M} * {D}) / 3600.0 AS memory_gb_hours
   FROM {rows} t GROUP BY {keys}"""
 
 
