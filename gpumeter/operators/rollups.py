@@ -65,27 +65,68 @@ def time_bucket(interval: str, ts: Column) -> Column:
     return tfn.hour_start(ts)
 
 
+def _grain_parts(ratio: bool, memory_hours: bool, enriched: bool, work_share: bool) -> list[Column]:
+    """Additive partial measures computed at the finest grain (keys plus distinct-counted columns)."""
+    parts = [
+        num.scaled_sum(util(), U_UNITS).alias("_su"),
+        F.count(util()).alias("_nu"),
+        F.max(util()).alias("_xu"),
+        F.min(util()).alias("_iu"),
+        num.scaled_sum(mem(), M_UNITS).alias("_sm"),
+        F.count(mem()).alias("_nm"),
+        F.max(mem()).alias("_xm"),
+        num.scaled_sum(dur(), D_UNITS).alias("_sd"),
+    ]
+    if ratio:
+        ratio_col = F.col("gpu_efficiency_ratio")
+        parts += [num.scaled_sum(ratio_col, RATIO_UNITS).alias("_sr"), F.count(ratio_col).alias("_nr")]
+    if enriched:
+        mpu = F.col("memory_per_utilization")
+        parts += [F.sum(mpu).alias("_smpu"), F.count(mpu).alias("_nmpu")]
+        parts += [F.count_if(F.col("job_type") == t).alias(f"_t{i}") for i, t in enumerate(classify.JOB_TYPES)]
+    if work_share:
+        parts += [F.count_if(F.col("is_work_hours")).alias("_nwh"), F.count(F.lit(1)).alias("_n")]
+    if memory_hours:
+        parts.append(F.sum(mem() * dur()).alias("_smd"))
+    return parts
+
+
+def _dominant_from_counts(columns: Sequence[Column]) -> Column:
+    """The label with the largest count, ties to the alphabetically first; 'Unknown' if all are zero."""
+    ranked = [F.struct(c, F.lit(-i), F.lit(t)) for i, (c, t) in enumerate(zip(columns, classify.JOB_TYPES))]
+    best = F.greatest(*ranked)
+    return F.when(best.getField("col1") > 0, best.getField("col3")).otherwise(F.lit(classify.UNKNOWN_JOB_TYPE))
+
+
 def _measure_aggs(distinct: Sequence[str], ratio: bool, memory_hours: bool, enriched: bool,
                   work_share: bool) -> list[Column]:
+    """Final measures from the grain partials; exact sums and counts simply add up."""
+
+    def total(name: str) -> Column:
+        return F.sum(F.col(name))
+
     aggs = [
-        num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent_mean"),
-        num.r2(F.max(util())).alias("gpu_utilization_percent_max"),
-        num.r2(F.min(util())).alias("gpu_utilization_percent_min"),
-        num.mean_r2(mem(), M_UNITS).alias("memory_used_gb_mean"),
-        num.r2(F.max(mem())).alias("memory_used_gb_max"),
-        num.r2(num.exact_sum(mem(), M_UNITS)).alias("memory_used_gb_sum"),
-        num.r2(num.exact_sum(dur(), D_UNITS)).alias("duration_seconds_sum"),
+        num.round_half_even_ratio(total("_su"), total("_nu") * F.lit(U_UNITS)).alias("gpu_utilization_percent_mean"),
+        num.r2(F.max("_xu")).alias("gpu_utilization_percent_max"),
+        num.r2(F.min("_iu")).alias("gpu_utilization_percent_min"),
+        num.round_half_even_ratio(total("_sm"), total("_nm") * F.lit(M_UNITS)).alias("memory_used_gb_mean"),
+        num.r2(F.max("_xm")).alias("memory_used_gb_max"),
+        num.r2(total("_sm").cast("double") / F.lit(float(M_UNITS))).alias("memory_used_gb_sum"),
+        num.r2(total("_sd").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds_sum"),
     ]
     aggs += [F.count_distinct(F.col(c)).alias(f"{c}_nunique") for c in distinct]
     if ratio:
-        aggs.append(num.mean_r2(F.col("gpu_efficiency_ratio"), RATIO_UNITS).alias("gpu_efficiency_ratio_mean"))
+        aggs.append(
+            num.round_half_even_ratio(total("_sr"), total("_nr") * F.lit(RATIO_UNITS)).alias("gpu_efficiency_ratio_mean")
+        )
     if enriched:
-        aggs.append(num.r2(F.avg("memory_per_utilization")).alias("memory_per_utilization_mean"))
-        aggs.append(classify.dominant(F.col("job_type")).alias("job_type"))
+        aggs.append(num.r2(F.try_divide(total("_smpu"), total("_nmpu").cast("double"))).alias("memory_per_utilization_mean"))
+        counts = [total(f"_t{i}") for i in range(len(classify.JOB_TYPES))]
+        aggs.append(_dominant_from_counts(counts).alias("job_type"))
     if work_share:
-        aggs.append(num.share_r2(F.col("is_work_hours")).alias("is_work_hours_mean"))
+        aggs.append(num.round_half_even_ratio(total("_nwh"), total("_n")).alias("is_work_hours_mean"))
     if memory_hours:
-        aggs.append(F.sum(mem() * dur()).alias("_memory_gb_seconds"))
+        aggs.append(total("_smd").alias("_memory_gb_seconds"))
     return aggs
 
 
@@ -111,19 +152,22 @@ def usage_rollup(
     enriched: bool = False,
     work_share: bool = False,
 ) -> DataFrame:
-    """Group by ``keys`` and compute the usage measures in one aggregation.
-
-    Rows with a null key are dropped. The single ``groupBy`` plans as a partial
-    aggregate before the shuffle, so a hot key (the idle job, say) is reduced on
-    the map side; distinct counts are rewritten by Catalyst into an ``Expand``
-    whose partial aggregates are keyed by (key, value) and so stay spread out.
+    """Group by ``keys`` and compute the usage measures, in two aggregation levels.
+
+    Rows with a null key are dropped. The first level groups by the keys plus
+    every distinct-counted column (for hourly usage: hour, job, node and slot)
+    and keeps only additive partials: exact scaled sums, counts, extremes and
+    per-type counts. Per-minute samples collapse about sixty to one there, with
+    partial aggregation before the shuffle, so a hot key (the idle job, say)
+    never reaches one task whole. The second level adds the partials up per key
+    and counts distinct values over the much smaller grain rows.
     """
     key_cond = F.lit(True)
     for k in keys:
         key_cond = key_cond & F.col(k).isNotNull()
-    agg = fact.where(key_cond).groupBy(*keys).agg(
-        *_measure_aggs(distinct, ratio, memory_hours, enriched, work_share)
-    )
+    grain = list(keys) + [c for c in distinct if c not in keys]
+    partial = fact.where(key_cond).groupBy(*grain).agg(*_grain_parts(ratio, memory_hours, enriched, work_share))
+    agg = partial.groupBy(*keys).agg(*_measure_aggs(distinct, ratio, memory_hours, enriched, work_share))
     out = _hour_metrics(agg, memory_hours)
     order = list(keys) + BASE_MEASURES + [f"{c}_nunique" for c in distinct]
     if ratio:
@@ -192,6 +236,15 @@ def time_usage(fact: DataFrame, interval: str = "hourly", *, work_share: bool =
     return gap_fill(agg, interval, TIME_ZERO_COLUMNS)
 
 
+def hourly_samples(fact: DataFrame) -> DataFrame:
+    """Samples per clock hour, every hour from the first to the last one with data."""
+    ts = F.col("timestamp")
+    agg = fact.where(ts.isNotNull()).groupBy(tfn.hour_start(ts).alias("time_period")).agg(
+        F.count(F.lit(1)).alias("samples")
+    )
+    return gap_fill(agg, "hourly", ["samples"])
+
+
 def node_usage(fact: DataFrame, *, enriched: bool = False) -> DataFrame:
     """Usage per node over all rows."""
     return usage_rollup(fact, ["node_id"], ["job_id", "gpu_id"], enriched=enriched)

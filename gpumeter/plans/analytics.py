@@ -253,6 +253,59 @@ def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.build_fact(tables.landing(spark, tables_dir), DEFAULT_CONFIG)
 
 
+def normalize_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines with utilization and memory in fact units (GB) and the capacity and duration constants."""
+    return facts.build_fact(tables.landing(spark, tables_dir)).select(
+        "file_name", "gpu_utilization_percent", "memory_used_gb", "memory_total_gb", "duration_seconds"
+    )
+
+
+def cast_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines' node, slot and job ids as decimal strings."""
+    return facts.build_fact(tables.landing(spark, tables_dir)).select("file_name", "node_id", "gpu_id", "job_id")
+
+
+def usage_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing line's utilization and its usage category (low, medium, high)."""
+    return facts.build_fact(tables.landing(spark, tables_dir)).select(
+        "file_name", "gpu_utilization_percent", "usage_category"
+    )
+
+
+def efficiency_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing line's memory share of device capacity and utilization as a ratio."""
+    return facts.build_fact(tables.landing(spark, tables_dir)).select(
+        "file_name", "memory_used_gb", "memory_efficiency", "gpu_utilization_percent", "gpu_efficiency_ratio"
+    )
+
+
+def classify_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact history row's per-sample workload type from its utilization."""
+    return _enriched(spark, tables_dir).select("job_id", "timestamp", "gpu_utilization_percent", "job_type")
+
+
+def work_hours_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact history row's work-hours flag (Monday to Friday, 09:00 to 18:59:59)."""
+    return _enriched(spark, tables_dir).select("job_id", "timestamp", "is_work_hours")
+
+
+def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact history row's hour of day and English weekday name."""
+    return _enriched(spark, tables_dir).select("job_id", "timestamp", "hour_of_day", "day_of_week")
+
+
+def memory_per_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact history row's memory per utilization point (null at zero utilization)."""
+    return _enriched(spark, tables_dir).select(
+        "job_id", "timestamp", "memory_used_gb", "gpu_utilization_percent", "memory_per_utilization"
+    )
+
+
+def gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clock hour from the first to the last sample, with its sample count (0 when empty)."""
+    return rollups.hourly_samples(_history(spark, tables_dir))
+
+
 def raw_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.raw_batch_summary(tables.landing(spark, tables_dir))
 

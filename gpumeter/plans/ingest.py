@@ -89,25 +89,26 @@ class IngestResult:
 class Ingest:
     """Exactly-once ingest of landing lines into a ``TableStore``."""
 
-    def __init__(self, spark: SparkSession, landing: DataFrame, store: TableStore, cfg: MeterConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, landing: DataFrame, store: TableStore, cfg: MeterConfig = DEFAULT_CONFIG,
+                 base_dir: str | None = None):
+        """``base_dir``: a tables folder whose ledger and dimensions count as stored, read-only."""
         self.spark = spark
         self.landing = landing
         self.store = store
         self.cfg = cfg
+        self.base_dir = base_dir
 
     # -- state -------------------------------------------------------------------------------
 
-    def seed(self, tables_dir: str) -> None:
-        """Load the stored ledger and dimensions of a tables folder into an empty store."""
-        for name in STORED:
-            if not self.store.exists(name):
-                self.store.write_batch(name, tables.read_table(self.spark, tables_dir, name), "seed")
-
     def stored(self, name: str, exclude_batch: str | None = None) -> DataFrame:
+        """The stored rows of a table: the base folder's rows plus every batch written here."""
         df = self.store.read(name, STORED[name], with_batch=True)
         if exclude_batch is not None:
             df = df.where(F.col(BATCH) != F.lit(exclude_batch))
-        return df.drop(BATCH)
+        df = df.drop(BATCH)
+        if self.base_dir is not None:
+            df = tables.read_table(self.spark, self.base_dir, name).unionByName(df)
+        return df
 
     def pending_batches(self) -> list[str]:
         """Batches with a manifest and no commit: the work of an interrupted run."""
@@ -176,8 +177,6 @@ def run_ingest(
     clock: dt.datetime | None = None,
     cfg: MeterConfig = DEFAULT_CONFIG,
 ) -> IngestResult:
-    """Ingest the landing lines of a tables folder into a store seeded with its ledger and dimensions."""
+    """Ingest the landing lines of a tables folder; its ledger and dimensions count as already stored."""
     store = TableStore(spark, store_dir or new_location(spark, "ingest"))
-    job = Ingest(spark, tables.landing(spark, tables_dir), store, cfg)
-    job.seed(tables_dir)
-    return job.run(clock)
+    return Ingest(spark, tables.landing(spark, tables_dir), store, cfg, base_dir=tables_dir).run(clock)

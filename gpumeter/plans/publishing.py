@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gpumeter.functions import numeric as num
 from gpumeter.operators import billing, facts, profiles, rollups
 from gpumeter.operators.rollups import time_usage
 from gpumeter.schemas import FACT_COLUMNS, FACT_SCHEMA
@@ -67,23 +68,25 @@ def snapshot_counts(spark: SparkSession, out_dir: str, names=RUN_RESULTS) -> Dat
 
 
 def aggregation_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Compute, export and snapshot the five results; report rows per result and the billed total.
-
-    Each result is its own scan-aggregate plan over the Parquet fact files with
-    only the columns it needs; the history is not cached, since at full scale
-    five column-pruned scans are cheaper than materializing the whole history.
+    """Compute, snapshot and export the five results; report rows per result and the billed total.
+
+    Each result is computed once: it is written to its ``<result>_agg``
+    snapshot under the run id (replacing an earlier publish of that run), and
+    the CSV export is written from the stored snapshot. Each result is its own
+    scan-aggregate plan over the Parquet fact files reading only the columns it
+    needs; the history is not cached, since at full scale five column-pruned
+    scans are cheaper than materializing the whole history.
     """
     out = _out(spark, out_dir, "aggregation")
     run = run_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
     results = run_results(tables.fact_history(spark, tables_dir))
-    write_exports(spark, results, out)
-    write_snapshots(spark, results, out, run)
     summary = None
-    for name in RUN_RESULTS:
-        stored = spark.read.parquet(f"{out}/{name}_agg").where(F.col(exports.RUN) == F.lit(run))
-        cost = (
-            F.sum("total_cost") if name == "billing" else F.lit(None).cast("double")
-        )
+    for name, df in results.items():
+        snapshot = f"{out}/{name}_agg"
+        exports.publish_snapshot(df, snapshot, run)
+        stored = spark.read.parquet(snapshot).where(F.col(exports.RUN) == F.lit(run)).drop(exports.RUN)
+        exports.export_csv(stored.select(*df.columns), f"{out}/exports/{name}")
+        cost = num.exact_sum(F.col("total_cost"), 100) if name == "billing" else F.lit(None).cast("double")
         one = stored.agg(F.count(F.lit(1)).alias("records"), cost.alias("total_cost")).select(
             F.lit(name).alias("result_name"), "records", "total_cost"
         )

@@ -519,3 +519,23 @@ binned AS (
 SELECT bin, CASE WHEN hi = lo THEN lo ELSE lo + (bin - 1) * w END AS bin_start,
   CASE WHEN hi = lo THEN lo ELSE lo + bin * w END AS bin_end, job_type, count(*) AS jobs
 FROM binned GROUP BY bin, job_type, lo, hi, w"""
+
+
+NORMALIZE_UNITS_SQL = f"""WITH {LANDING}
+SELECT file_name, gpu_utilization_percent, memory_used_gb, memory_total_gb, duration_seconds FROM ({FACT_FORM})"""
+CAST_IDS_SQL = f"""WITH {LANDING}
+SELECT file_name, node_id, gpu_id, job_id FROM ({FACT_FORM})"""
+USAGE_CATEGORY_SQL = f"""WITH {LANDING}
+SELECT file_name, gpu_utilization_percent, usage_category FROM ({FACT_FORM})"""
+EFFICIENCY_RATIOS_SQL = f"""WITH {LANDING}
+SELECT file_name, memory_used_gb, memory_efficiency, gpu_utilization_percent, gpu_efficiency_ratio FROM ({FACT_FORM})"""
+CLASSIFY_JOB_TYPE_SQL = f"WITH {ENRICHED}\nSELECT job_id, timestamp, gpu_utilization_percent, job_type FROM enriched"
+WORK_HOURS_FLAG_SQL = f"WITH {ENRICHED}\nSELECT job_id, timestamp, is_work_hours FROM enriched"
+CALENDAR_PARTS_SQL = f"WITH {ENRICHED}\nSELECT job_id, timestamp, hour_of_day, day_of_week FROM enriched"
+MEMORY_PER_UTILIZATION_SQL = f"""WITH {ENRICHED}
+SELECT job_id, timestamp, memory_used_gb, gpu_utilization_percent, memory_per_utilization FROM enriched"""
+GAP_FILL_SQL = f"""WITH {HISTORY},
+agg AS (SELECT date_trunc('hour', timestamp) AS time_period, count(*) AS samples FROM history
+        WHERE timestamp IS NOT NULL GROUP BY 1),
+cal AS (SELECT unnest(generate_series(min(time_period), max(time_period), INTERVAL 1 HOUR)) AS time_period FROM agg)
+SELECT c.time_period, coalesce(a.samples, 0) AS samples FROM cal c LEFT JOIN agg a USING (time_period)"""

@@ -64,8 +64,7 @@ def upsert_dimension(spark: SparkSession, tables_dir: str, store_dir: str | None
     """
     store = TableStore(spark, store_dir or new_location(spark, "dimensions"))
     landing = tables.landing(spark, tables_dir)
-    job = Ingest(spark, landing, store)
-    job.seed(tables_dir)
+    job = Ingest(spark, landing, store, base_dir=tables_dir)
     batch = f"upsert-{(clock or utc_now()):%Y%m%dT%H%M%S%f}"
     new_nodes = dimensions.insert_if_absent(dimensions.nodes_dim(landing), job.stored("node_dim", batch), "node_id")
     store.write_batch("node_dim", new_nodes, batch)

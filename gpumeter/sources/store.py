@@ -13,7 +13,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,13 +65,6 @@ class TableStore:
         cols = [f.name for f in schema.fields] + ([BATCH] if with_batch else [])
         return df.select(*cols)
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
-
     def write_batch(self, name: str, df: DataFrame, batch_id: str, partition_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as batch ``batch_id`` of the table, replacing an earlier write of the same batch.
 

@@ -38,8 +38,7 @@ def test_ingest_once_then_nothing(spark, sf001, scratch):
 
 def test_crash_after_partial_write_is_finished_once(spark, sf001, scratch):
     store = TableStore(spark, scratch)
-    job = Ingest(spark, tables.landing(spark, sf001), store)
-    job.seed(sf001)
+    job = Ingest(spark, tables.landing(spark, sf001), store, base_dir=sf001)
     batch = job.plan(CLOCK)
     # Simulate a crash part-way: the fact rows were written (twice, even) but nothing after them.
     lines = tables.landing(spark, sf001).join(job.manifest(batch).select("file_name"), "file_name", "left_semi")
@@ -47,7 +46,7 @@ def test_crash_after_partial_write_is_finished_once(spark, sf001, scratch):
     store.write_batch("usage_fact", fact, batch, ("event_date",))
     store.write_batch("usage_fact", fact, batch, ("event_date",))
     assert job.pending_batches() == [batch]
-    result = Ingest(spark, tables.landing(spark, sf001), store).run(CLOCK)
+    result = Ingest(spark, tables.landing(spark, sf001), store, base_dir=sf001).run(CLOCK)
     assert result.batch_id is None  # the restart only finished the interrupted batch
     stored = store.read("usage_fact", tables.TABLE_SCHEMAS["usage_fact"])
     assert stored.count() == lines.count()
