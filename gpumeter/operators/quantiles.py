@@ -1,91 +1,143 @@
-"""Exact per-group quantiles and box-plot statistics without gathering a group in one task.
+"""Exact per-group quantiles and box-plot statistics by distributed selection.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer,
 and a window ordered within a group puts the whole group in one task; neither
-survives a group holding a third of all rows. Here the values are sorted once
-with a range-partitioned ``orderBy`` (which splits a large group over many
-partitions), each row gets its position inside its partition from
-``monotonically_increasing_id`` (partition id in the upper bits, row number in
-the lower 33), and a small table of per-(partition, group) counts, bounded by
-partitions x groups, turns positions into exact ranks within the group. Only
-the rows at the ranks a quantile needs are kept and aggregated.
-
-The sorted, position-tagged values are checkpointed once: both the small
-count table and the ranking read that one copy, so positions agree even if
-the sort would be evaluated differently a second time.
+survives a group holding a third of all rows, and a full sort of every value
+is the most expensive thing a cluster can do with them. Exact quantiles only
+need the values at a few ranks, so they are found by refinement instead:
+
+1. one aggregation gives each group's count, minimum and maximum, and so the
+   ranks each quantile needs (``floor`` and ``ceil`` of ``p * (n - 1)``);
+2. a *cell* is a closed value range ``[lo, hi]`` holding the wanted rank; each
+   pass splits every open cell into ``buckets`` equal-width buckets, counts the
+   values per bucket with a partial-aggregating ``groupBy`` (so a large group is
+   counted by all tasks at once), and narrows the cell to the bucket holding the
+   rank, with that bucket's actual smallest and largest value as its new range;
+3. a cell is settled when its range is a single value, or when it holds at most
+   ``cell_limit`` values, which are then ranked with a window bounded by that
+   limit.
+
+Bucketing is monotone in the value, so a bucket's values are exactly those
+between its smallest and largest value: cell membership is a plain range test.
+The cell table has one row per (group, wanted rank) and is broadcast; it is
+meant for grouping by a label with few values, such as the workload type.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
 
+def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
+    width = (hi - lo) / F.lit(float(buckets))
+    raw = F.floor((v - lo) / width).cast("int")
+    return F.when(hi > lo, F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))).otherwise(F.lit(0))
 
-def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Non-null values with ``_rank`` (0-based, ascending) and ``_n`` within their group."""
-    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ordered = vals.orderBy("g", "v").withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.select(
-        "g",
-        "v",
-        F.shiftright("_id", 33).alias("_part"),
-        F.col("_id").bitwiseAND(F.lit(_LOW_BITS)).alias("_pos"),
+
+def _refine(vals: DataFrame, cells: DataFrame, buckets: int) -> DataFrame:
+    """One pass: narrow every open cell to the bucket holding its wanted rank."""
+    open_cells = cells.where(~F.col("settled"))
+    joined = _members(vals, open_cells).select(
+        "g", "tid", "v", _bucket(F.col("v"), F.col("_lo"), F.col("_hi"), buckets).alias("b")
+    )
+    hist = joined.groupBy("g", "tid", "b").agg(
+        F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
     )
-    # Positions are only meaningful for one evaluation of the sort, and the rank
-    # table below reads them twice; a reliable checkpoint (written to the shared
-    # checkpoint folder) fixes them once, and survives lost executors.
-    ordered = ordered.checkpoint(eager=True)
-    parts = ordered.groupBy("_part", "g").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy("g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(
-        "_part",
+    # At most (cells x buckets) rows, one cell's buckets per window partition.
+    before = Window.partitionBy("g", "tid").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("before", F.coalesce(F.sum("c").over(before), F.lit(0)))
+    chosen = hist.join(open_cells.select("g", "tid", "need"), ["g", "tid"]).where(
+        (F.col("need") >= F.col("before")) & (F.col("need") < F.col("before") + F.col("c"))
+    )
+    narrowed = chosen.select(
         "g",
-        "_first",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_c").over(Window.partitionBy("g")).alias("_n"),
+        "tid",
+        F.col("bmin").alias("lo"),
+        F.col("bmax").alias("hi"),
+        (F.col("need") - F.col("before")).alias("need"),
+        F.col("c").alias("n"),
     )
-    # parts has at most (partitions x groups) rows, so it is broadcast.
-    ranked = ordered.join(F.broadcast(parts), ["_part", "g"])
-    return ranked.select("g", "v", (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("_rank"), "_n")
+    return cells.where(F.col("settled")).unionByName(narrowed.withColumn("settled", F.lit(False)), allowMissingColumns=True)
+
+
+def _members(vals: DataFrame, cells: DataFrame) -> DataFrame:
+    """Values inside each cell's range: ``g``, ``tid``, ``need`` (the cell's wanted rank), ``v``."""
+    side = cells.select(
+        F.col("g").alias("_g"), "tid", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), "need"
+    )
+    cond = (F.col("g") == F.col("_g")) & F.col("v").between(F.col("_lo"), F.col("_hi"))
+    return vals.select("g", "v").join(F.broadcast(side), cond).drop("_g")
+
 
+def _settle(cells: DataFrame, cell_limit: int) -> DataFrame:
+    return cells.withColumn("settled", (F.col("lo") == F.col("hi")) | (F.col("n") <= cell_limit))
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
-    """Per group: ``n``, ``min``, ``max`` and ``q<i>`` for each p, linear interpolation at p*(n-1)."""
-    ranked = ranked_values(df, group, value)
-    n1 = F.col("_n") - 1
-    wanted = [F.col("_rank") == 0, F.col("_rank") == n1]
-    for p in probs:
+
+def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096, cell_limit: int = 50_000,
+                 max_passes: int = 16) -> DataFrame:
+    """The value at each wanted 0-based rank.
+
+    ``vals``: columns ``g`` and non-null double ``v``. ``targets``: ``g``, ``tid``,
+    ``need`` (the rank), ``lo``/``hi`` (the group's minimum and maximum) and ``n``.
+    Returns ``g``, ``tid`` and ``value``.
+    """
+    cells = _settle(targets.select("g", "tid", "lo", "hi", "need", "n"), cell_limit).checkpoint(eager=True)
+    for _ in range(max_passes):
+        if cells.where(~F.col("settled") & (F.col("lo") < F.col("hi"))).isEmpty():
+            break
+        cells = _settle(_refine(vals, cells, buckets), cell_limit).checkpoint(eager=True)
+    single = cells.where(F.col("lo") == F.col("hi")).select("g", "tid", F.col("lo").alias("value"))
+    small = cells.where(F.col("lo") < F.col("hi"))
+    members = _members(vals, small).select("g", "tid", "need", "v")
+    # Each remaining cell holds at most cell_limit values.
+    order = Window.partitionBy("g", "tid").orderBy("v")
+    ranked = members.withColumn("_r", F.row_number().over(order) - 1)
+    picked = ranked.where(F.col("_r") == F.col("need")).select("g", "tid", F.col("v").alias("value"))
+    return single.unionByName(picked)
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], *, materialize: bool = False,
+                    **tuning) -> DataFrame:
+    """Per group: ``n``, ``min``, ``max`` and ``q<i>`` for each p, linear interpolation at p*(n-1).
+
+    Every refinement pass reads ``df`` again. When ``df`` is itself an
+    aggregate (one value per job, say), ``materialize`` checkpoints the values
+    once so the aggregation is not recomputed on every pass.
+    """
+    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    if materialize:
+        vals = vals.checkpoint(eager=True)
+    stats = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    n1 = F.col("n") - 1
+    wanted = []
+    for i, p in enumerate(probs):
         pos = n1 * F.lit(float(p))
-        wanted += [F.col("_rank") == F.floor(pos), F.col("_rank") == F.ceil(pos)]
-    cond = wanted[0]
-    for w in wanted[1:]:
-        cond = cond | w
-    picked = ranked.where(cond)
-    aggs = [
-        F.first("_n").alias("n"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    ]
+        wanted.append(F.struct(F.lit(2 * i).alias("tid"), F.floor(pos).cast("long").alias("need")))
+        wanted.append(F.struct(F.lit(2 * i + 1).alias("tid"), F.ceil(pos).cast("long").alias("need")))
+    targets = stats.select("g", "n", "lo", "hi", F.explode(F.array(*wanted)).alias("t")).select(
+        "g", "n", "lo", "hi", "t.tid", "t.need"
+    )
+    found = select_ranks(vals, targets, **tuning)
+    spread = found.groupBy("g").pivot("tid", list(range(2 * len(probs)))).agg(F.first("value"))
+    out = stats.join(spread, "g")
+    cols = [F.col("g").alias(group), "n", F.col("lo").alias("min"), F.col("hi").alias("max")]
     for i, p in enumerate(probs):
+        lo_v, hi_v = F.col(str(2 * i)), F.col(str(2 * i + 1))
         pos = n1 * F.lit(float(p))
-        aggs.append(F.max(F.when(F.col("_rank") == F.floor(pos), F.col("v"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("v"))).alias(f"_hi{i}"))
-        aggs.append(F.first(pos - F.floor(pos)).alias(f"_t{i}"))
-    stats = picked.groupBy(F.col("g")).agg(*aggs)
-    out = [F.col("g").alias(group), "n", "min", "max"]
-    for i, _ in enumerate(probs):
-        lo, hi, t = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_t{i}")
-        out.append(F.when(t == 0, lo).otherwise(lo + (hi - lo) * t).alias(f"q{i}"))
-    return stats.select(*out)
-
-
-def box_stats(df: DataFrame, group: str, value: str, count_name: str) -> DataFrame:
+        t = pos - F.floor(pos)
+        cols.append(F.when(t == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * t).alias(f"q{i}"))
+    return out.select(*cols)
+
+
+def box_stats(df: DataFrame, group: str, value: str, count_name: str, *, materialize: bool = False,
+              **tuning) -> DataFrame:
     """Box-plot statistics per group: extremes, quartiles, 1.5 x IQR whiskers and outlier count."""
-    q = exact_quantiles(df, group, value, (0.25, 0.5, 0.75)).select(
+    if materialize:
+        df = df.select(group, value).checkpoint(eager=True)
+    q = exact_quantiles(df, group, value, (0.25, 0.5, 0.75), **tuning).select(
         group,
         F.col("n").alias(count_name),
         "min",

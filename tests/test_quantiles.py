@@ -27,6 +27,16 @@ def test_quantiles_match_numpy(values):
         assert [round(got[g][f"q{i}"], 6) for i in range(3)] == [round(float(x), 6) for x in q]
 
 
+def test_refinement_passes_match_numpy(values):
+    # Tiny cells and few buckets force several refinement passes.
+    df, rows = values
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", (0.1, 0.5, 0.99), buckets=4, cell_limit=3).collect()}
+    for g in ("hot", "small", "one", "tied"):
+        xs = np.array([v for k, v in rows if k == g and v is not None])
+        q = np.quantile(xs, [0.1, 0.5, 0.99])
+        assert [round(got[g][f"q{i}"], 6) for i in range(3)] == [round(float(x), 6) for x in q]
+
+
 def test_box_stats_whiskers(values):
     df, rows = values
     got = {r.g: r for r in box_stats(df, "g", "v", "n").collect()}
