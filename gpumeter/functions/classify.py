@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,16 @@ def job_type_predicate(u: Column, types: Iterable[str], cfg: MeterConfig = DEFAU
     return F.coalesce(out, F.lit(False))
 
 
+def dominant_from_counts(counts: Sequence[Column]) -> Column:
+    """Given one count per type of ``JOB_TYPES``, the type with the largest count.
+
+    Ties go to the alphabetically first type; 'Unknown' when every count is zero.
+    """
+    ranked = [F.struct(c, F.lit(-i), F.lit(t)) for i, (c, t) in enumerate(zip(counts, JOB_TYPES))]
+    best = F.greatest(*ranked)
+    return F.when(best.getField("col1") > 0, best.getField("col3")).otherwise(F.lit(UNKNOWN_JOB_TYPE))
+
+
 def dominant(c: Column) -> Column:
     """Aggregate: the most frequent value, ties to the smallest; 'Unknown' for an empty group."""
     return F.coalesce(F.mode(c, deterministic=True), F.lit(UNKNOWN_JOB_TYPE))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
-from gpumeter.operators.rollups import dur, D_UNITS, mem, M_UNITS, util, U_UNITS
+from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
 from gpumeter.schemas import BILLING_COLUMNS
 
 MONEY_UNITS = 100
@@ -178,3 +178,41 @@ def bills_from_state(state: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Dat
         F.size("gpu_ids").cast("long").alias("gpu_id"),
     )
     return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))
+
+
+def cost_by_node(fact: DataFrame, bills: DataFrame) -> DataFrame:
+    """Billed cost allocated to nodes by each job's share of its GPU hours on the node.
+
+    A job's rounded total is split over the nodes it ran on in proportion to its
+    sample duration there, so node totals add up to the billed total. The
+    per-(job, node) partial sums are small; joining them to the bills (one row
+    per job) is left to the optimizer.
+    """
+    per_node = fact.where(F.col("job_id").isNotNull() & F.col("node_id").isNotNull()).groupBy("job_id", "node_id").agg(
+        num.scaled_sum(dur(), D_UNITS).alias("_d")
+    )
+    job_total = per_node.groupBy("job_id").agg(F.sum("_d").alias("_dj"))
+    shares = per_node.join(job_total, "job_id").join(bills.select("job_id", "total_cost"), "job_id")
+    allocated = F.when(F.col("_dj") > 0, F.col("total_cost") * F.col("_d").cast("double") / F.col("_dj").cast("double"))
+    return shares.groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        (F.sum("_d").cast("double") / F.lit(D_UNITS * 3600.0)).alias("gpu_hours"),
+        F.sum(allocated).alias("allocated_cost"),
+    )
+
+
+def low_utilization_jobs(fact: DataFrame, threshold: float = 5.0, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per job (the idle job excluded): GPU hours spent below ``threshold`` percent utilization.
+
+    Samples with no utilization reading count as low. Flags reservations that
+    hold GPUs without using them.
+    """
+    u = util()
+    low = u.isNull() | (u < threshold)
+    agg = fact.where(F.col("job_id").isNotNull() & (F.col("job_id") != F.lit(cfg.idle_job_id))).groupBy("job_id").agg(
+        (num.exact_sum(dur(), D_UNITS) / F.lit(3600.0)).alias("gpu_hours"),
+        (F.coalesce(num.exact_sum(F.when(low, dur()), D_UNITS), F.lit(0.0)) / F.lit(3600.0)).alias("low_utilization_gpu_hours"),
+    )
+    return agg.withColumn(
+        "low_utilization_percent", F.try_divide(F.lit(100.0) * F.col("low_utilization_gpu_hours"), F.col("gpu_hours"))
+    )

@@ -126,13 +126,19 @@ def filter_fact(
     partitioned fact table).
     """
     ts = F.col("timestamp")
+    partitioned = "event_date" in enriched.columns
     cond = F.lit(True)
     if first_date is not None:
         lo = dt.date.fromisoformat(str(first_date))
         cond = cond & (ts >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        if partitioned:
+            cond = cond & (F.col("event_date") >= F.lit(lo))
     if last_date is not None:
-        hi = dt.date.fromisoformat(str(last_date)) + dt.timedelta(days=1)
+        last = dt.date.fromisoformat(str(last_date))
+        hi = last + dt.timedelta(days=1)
         cond = cond & (ts < F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz"))
+        if partitioned:
+            cond = cond & (F.col("event_date") <= F.lit(last))
     if job_types:
         cond = cond & classify.job_type_predicate(F.col("gpu_utilization_percent"), job_types, cfg)
     if node_ids:

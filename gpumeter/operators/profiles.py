@@ -9,7 +9,7 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
-from gpumeter.operators.rollups import mem, M_UNITS, util, U_UNITS
+from gpumeter.operators.rollups import M_UNITS, U_UNITS, mem, util
 
 
 def dominant_job_type(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -27,19 +27,34 @@ def dominant_job_type(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Dat
 
 
 def job_persistence(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per job: first and last sample, rounded means, dominant type, spread and span in hours."""
+    """Per job: first and last sample, rounded means, dominant type, spread and span in hours.
+
+    Aggregated in two levels like the rollups: first per (job, node, slot) with
+    additive partials, then per job, where the distinct nodes and slots are
+    counted over the small grain rows.
+    """
     ts = F.col("timestamp")
-    agg = (
+    kind = classify.job_type(util(), cfg)
+    grain = (
         fact.where(F.col("job_id").isNotNull())
-        .groupBy("job_id")
+        .groupBy("job_id", "node_id", "gpu_id")
         .agg(
-            F.min(ts).alias("timestamp_min"),
-            F.max(ts).alias("timestamp_max"),
-            num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent_mean"),
-            num.mean_r2(mem(), M_UNITS).alias("memory_used_gb_mean"),
-            classify.dominant(classify.job_type(util(), cfg)).alias("job_type"),
-            F.count_distinct("node_id").alias("node_id_nunique"),
-            F.count_distinct("gpu_id").alias("gpu_id_nunique"),
+            F.min(ts).alias("_first"),
+            F.max(ts).alias("_last"),
+            num.scaled_sum(util(), U_UNITS).alias("_su"),
+            F.count(util()).alias("_nu"),
+            num.scaled_sum(mem(), M_UNITS).alias("_sm"),
+            F.count(mem()).alias("_nm"),
+            *[F.count_if(kind == t).alias(f"_t{i}") for i, t in enumerate(classify.JOB_TYPES)],
         )
     )
+    agg = grain.groupBy("job_id").agg(
+        F.min("_first").alias("timestamp_min"),
+        F.max("_last").alias("timestamp_max"),
+        num.round_half_even_ratio(F.sum("_su"), F.sum("_nu") * F.lit(U_UNITS)).alias("gpu_utilization_percent_mean"),
+        num.round_half_even_ratio(F.sum("_sm"), F.sum("_nm") * F.lit(M_UNITS)).alias("memory_used_gb_mean"),
+        classify.dominant_from_counts([F.sum(f"_t{i}") for i in range(len(classify.JOB_TYPES))]).alias("job_type"),
+        F.count_distinct("node_id").alias("node_id_nunique"),
+        F.count_distinct("gpu_id").alias("gpu_id_nunique"),
+    )
     return agg.withColumn("duration_hours", tfn.hours_between(F.col("timestamp_min"), F.col("timestamp_max")))

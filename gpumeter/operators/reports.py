@@ -11,7 +11,7 @@ from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
 from gpumeter.operators.billing import MONEY_UNITS
 from gpumeter.operators.quantiles import box_stats
-from gpumeter.operators.rollups import dur, D_UNITS, mem, M_UNITS, util, U_UNITS
+from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
 
 
 def kpi_headline(fact: DataFrame, bills: DataFrame) -> DataFrame:

@@ -91,13 +91,6 @@ def _grain_parts(ratio: bool, memory_hours: bool, enriched: bool, work_share: bo
     return parts
 
 
-def _dominant_from_counts(columns: Sequence[Column]) -> Column:
-    """The label with the largest count, ties to the alphabetically first; 'Unknown' if all are zero."""
-    ranked = [F.struct(c, F.lit(-i), F.lit(t)) for i, (c, t) in enumerate(zip(columns, classify.JOB_TYPES))]
-    best = F.greatest(*ranked)
-    return F.when(best.getField("col1") > 0, best.getField("col3")).otherwise(F.lit(classify.UNKNOWN_JOB_TYPE))
-
-
 def _measure_aggs(distinct: Sequence[str], ratio: bool, memory_hours: bool, enriched: bool,
                   work_share: bool) -> list[Column]:
     """Final measures from the grain partials; exact sums and counts simply add up."""
@@ -122,7 +115,7 @@ def _measure_aggs(distinct: Sequence[str], ratio: bool, memory_hours: bool, enri
     if enriched:
         aggs.append(num.r2(F.try_divide(total("_smpu"), total("_nmpu").cast("double"))).alias("memory_per_utilization_mean"))
         counts = [total(f"_t{i}") for i in range(len(classify.JOB_TYPES))]
-        aggs.append(_dominant_from_counts(counts).alias("job_type"))
+        aggs.append(classify.dominant_from_counts(counts).alias("job_type"))
     if work_share:
         aggs.append(num.round_half_even_ratio(total("_nwh"), total("_n")).alias("is_work_hours_mean"))
     if memory_hours:

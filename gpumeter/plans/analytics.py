@@ -346,3 +346,14 @@ def workload_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workload_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs grouped into usage clusters by k-means over their profiles."""
     return workloads.workload_clusters(_history(spark, tables_dir))
+
+
+def cost_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed cost per node, each job's bill split by its GPU hours on the node."""
+    history = _history(spark, tables_dir)
+    return billing.cost_by_node(history, billing.job_billing(history))
+
+
+def low_utilization_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GPU hours each job spent below 5% utilization, against all its GPU hours."""
+    return billing.low_utilization_jobs(_history(spark, tables_dir))

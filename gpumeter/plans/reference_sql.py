@@ -539,3 +539,20 @@ agg AS (SELECT date_trunc('hour', timestamp) AS time_period, count(*) AS samples
         WHERE timestamp IS NOT NULL GROUP BY 1),
 cal AS (SELECT unnest(generate_series(min(time_period), max(time_period), INTERVAL 1 HOUR)) AS time_period FROM agg)
 SELECT c.time_period, coalesce(a.samples, 0) AS samples FROM cal c LEFT JOIN agg a USING (time_period)"""
+
+COST_BY_NODE_SQL = f"""WITH {HISTORY},
+{BILLS},
+per_node AS (SELECT job_id, node_id, {_scaled_sum(D, D_UNITS)} AS d FROM history GROUP BY 1, 2),
+job_total AS (SELECT job_id, sum(d) AS dj FROM per_node GROUP BY 1)
+SELECT node_id, count(*) AS jobs, CAST(sum(d) AS DOUBLE) / ({D_UNITS} * 3600.0) AS gpu_hours,
+  sum(CASE WHEN dj > 0 THEN b.total_cost * CAST(d AS DOUBLE) / CAST(dj AS DOUBLE) END) AS allocated_cost
+FROM per_node JOIN job_total USING (job_id) JOIN bills b USING (job_id)
+GROUP BY node_id"""
+
+LOW_UTILIZATION_JOBS_SQL = f"""WITH {HISTORY}
+SELECT job_id, {_exact_sum(D, D_UNITS)} / 3600.0 AS gpu_hours,
+  coalesce({_exact_sum(f'CASE WHEN {U} IS NULL OR {U} < 5.0 THEN {D} END', D_UNITS)}, 0.0) / 3600.0
+    AS low_utilization_gpu_hours,
+  CASE WHEN {_exact_sum(D, D_UNITS)} <> 0 THEN 100.0 * (coalesce({_exact_sum(f'CASE WHEN {U} IS NULL OR {U} < 5.0 THEN {D} END', D_UNITS)}, 0.0) / 3600.0)
+    / ({_exact_sum(D, D_UNITS)} / 3600.0) END AS low_utilization_percent
+FROM history WHERE job_id <> '0' GROUP BY job_id"""

@@ -19,7 +19,7 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
 from gpumeter.operators import billing, facts
-from gpumeter.operators.rollups import dur, D_UNITS, mem, M_UNITS, util, U_UNITS
+from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
 from gpumeter.schemas import BILLING_COLUMNS, FACT_COLUMNS
 from gpumeter.sources.store import BATCH, TableStore
 
