@@ -64,9 +64,12 @@ def dominant_from_counts(counts: Sequence[Column]) -> Column:
 
     Ties go to the alphabetically first type; 'Unknown' when every count is zero.
     """
-    ranked = [F.struct(c, F.lit(-i), F.lit(t)) for i, (c, t) in enumerate(zip(counts, JOB_TYPES))]
+    ranked = [
+        F.struct(c.cast("long").alias("n"), F.lit(-i).alias("r"), F.lit(t).alias("t"))
+        for i, (c, t) in enumerate(zip(counts, JOB_TYPES))
+    ]
     best = F.greatest(*ranked)
-    return F.when(best.getField("col1") > 0, best.getField("col3")).otherwise(F.lit(UNKNOWN_JOB_TYPE))
+    return F.when(best.getField("n") > 0, best.getField("t")).otherwise(F.lit(UNKNOWN_JOB_TYPE))
 
 
 def dominant(c: Column) -> Column:

@@ -91,36 +91,40 @@ def _grain_parts(ratio: bool, memory_hours: bool, enriched: bool, work_share: bo
     return parts
 
 
-def _measure_aggs(distinct: Sequence[str], ratio: bool, memory_hours: bool, enriched: bool,
-                  work_share: bool) -> list[Column]:
-    """Final measures from the grain partials; exact sums and counts simply add up."""
-
-    def total(name: str) -> Column:
-        return F.sum(F.col(name))
-
-    aggs = [
-        num.round_half_even_ratio(total("_su"), total("_nu") * F.lit(U_UNITS)).alias("gpu_utilization_percent_mean"),
-        num.r2(F.max("_xu")).alias("gpu_utilization_percent_max"),
-        num.r2(F.min("_iu")).alias("gpu_utilization_percent_min"),
-        num.round_half_even_ratio(total("_sm"), total("_nm") * F.lit(M_UNITS)).alias("memory_used_gb_mean"),
-        num.r2(F.max("_xm")).alias("memory_used_gb_max"),
-        num.r2(total("_sm").cast("double") / F.lit(float(M_UNITS))).alias("memory_used_gb_sum"),
-        num.r2(total("_sd").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds_sum"),
-    ]
-    aggs += [F.count_distinct(F.col(c)).alias(f"{c}_nunique") for c in distinct]
+def _totals(partials: Sequence[str], distinct: Sequence[str]) -> list[Column]:
+    """Second-level aggregates: every partial added up (or its extreme taken) once, plus distinct counts."""
+    extremes = {"_xu": F.max, "_iu": F.min, "_xm": F.max}
+    aggs = [extremes.get(c, F.sum)(F.col(c)).alias(c) for c in partials]
+    return aggs + [F.count_distinct(F.col(c)).alias(f"{c}_nunique") for c in distinct]
+
+
+# Partial columns in the order they may appear; absent ones are skipped.
+_PARTIAL_ORDER = ["_su", "_nu", "_xu", "_iu", "_sm", "_nm", "_xm", "_sd", "_sr", "_nr", "_smpu", "_nmpu",
+                  "_t0", "_t1", "_t2", "_t3", "_nwh", "_n", "_smd"]
+
+
+def _measures(ratio: bool, memory_hours: bool, enriched: bool, work_share: bool) -> dict[str, Column]:
+    """Final measures as a projection over the added-up partials (each aggregate computed once)."""
+    c = F.col
+    out = {
+        "gpu_utilization_percent_mean": num.round_half_even_ratio(c("_su"), c("_nu") * F.lit(U_UNITS)),
+        "gpu_utilization_percent_max": num.r2(c("_xu")),
+        "gpu_utilization_percent_min": num.r2(c("_iu")),
+        "memory_used_gb_mean": num.round_half_even_ratio(c("_sm"), c("_nm") * F.lit(M_UNITS)),
+        "memory_used_gb_max": num.r2(c("_xm")),
+        "memory_used_gb_sum": num.r2(c("_sm").cast("double") / F.lit(float(M_UNITS))),
+        "duration_seconds_sum": num.r2(c("_sd").cast("double") / F.lit(float(D_UNITS))),
+    }
     if ratio:
-        aggs.append(
-            num.round_half_even_ratio(total("_sr"), total("_nr") * F.lit(RATIO_UNITS)).alias("gpu_efficiency_ratio_mean")
-        )
+        out["gpu_efficiency_ratio_mean"] = num.round_half_even_ratio(c("_sr"), c("_nr") * F.lit(RATIO_UNITS))
     if enriched:
-        aggs.append(num.r2(F.try_divide(total("_smpu"), total("_nmpu").cast("double"))).alias("memory_per_utilization_mean"))
-        counts = [total(f"_t{i}") for i in range(len(classify.JOB_TYPES))]
-        aggs.append(classify.dominant_from_counts(counts).alias("job_type"))
+        out["memory_per_utilization_mean"] = num.r2(F.try_divide(c("_smpu"), c("_nmpu").cast("double")))
+        out["job_type"] = classify.dominant_from_counts([c(f"_t{i}") for i in range(len(classify.JOB_TYPES))])
     if work_share:
-        aggs.append(num.round_half_even_ratio(total("_nwh"), total("_n")).alias("is_work_hours_mean"))
+        out["is_work_hours_mean"] = num.round_half_even_ratio(c("_nwh"), c("_n"))
     if memory_hours:
-        aggs.append(total("_smd").alias("_memory_gb_seconds"))
-    return aggs
+        out["_memory_gb_seconds"] = c("_smd")
+    return out
 
 
 def _hour_metrics(df: DataFrame, memory_hours: bool) -> DataFrame:
@@ -160,7 +164,9 @@ def usage_rollup(
         key_cond = key_cond & F.col(k).isNotNull()
     grain = list(keys) + [c for c in distinct if c not in keys]
     partial = fact.where(key_cond).groupBy(*grain).agg(*_grain_parts(ratio, memory_hours, enriched, work_share))
-    agg = partial.groupBy(*keys).agg(*_measure_aggs(distinct, ratio, memory_hours, enriched, work_share))
+    present = [col for col in _PARTIAL_ORDER if col in partial.columns]
+    totals = partial.groupBy(*keys).agg(*_totals(present, distinct))
+    agg = totals.withColumns(_measures(ratio, memory_hours, enriched, work_share))
     out = _hour_metrics(agg, memory_hours)
     order = list(keys) + BASE_MEASURES + [f"{c}_nunique" for c in distinct]
     if ratio:
