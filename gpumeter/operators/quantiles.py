@@ -76,7 +76,7 @@ def _settle(cells: DataFrame, cell_limit: int) -> DataFrame:
     return cells.withColumn("settled", (F.col("lo") == F.col("hi")) | (F.col("n") <= cell_limit))
 
 
-def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096, cell_limit: int = 50_000,
+def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096, cell_limit: int = 1_000_000,
                  max_passes: int = 16) -> DataFrame:
     """The value at each wanted 0-based rank.
 
