@@ -62,12 +62,6 @@ def exact_mean(c: Column, units: int) -> Column:
     return F.when(n > 0, scaled_sum(c, units).cast("double") / (n.cast("double") * F.lit(float(units))))
 
 
-def share_r2(flag: Column, rows: Column | None = None) -> Column:
-    """Share of rows where ``flag`` is true, rounded to two places, ties to even, exactly."""
-    total = F.count(F.lit(1)) if rows is None else rows
-    return round_half_even_ratio(F.count_if(flag), total)
-
-
 def exact_sum(c: Column, units: int) -> Column:
     """Sum of ``c`` from exact scaled integers, as a double; null when no value is present."""
     return scaled_sum(c, units).cast("double") / F.lit(float(units))

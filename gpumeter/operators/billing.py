@@ -119,12 +119,6 @@ def cost_by_job_type(enriched_bills: DataFrame) -> DataFrame:
     return per_type.select("job_type", "jobs", "total_cost", share.alias("share_percent"))
 
 
-def merge_bills(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """Replace the stored bills of jobs present in ``refreshed`` and add new jobs; keep the rest."""
-    kept = stored.join(refreshed.select("job_id"), "job_id", "left_anti")
-    return kept.unionByName(refreshed.select(*stored.columns))
-
-
 # -- additive per-job state for incremental refresh ------------------------------------------------
 
 STATE_COLUMNS = ["d_units", "u_units", "u_n", "m_units", "m_n", "gpu_ids"]

@@ -56,17 +56,27 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def unprocessed_files(landing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Distinct landing file names the ledger does not record (exact string match)."""
-    names = landing.select("file_name").where(F.col("file_name").isNotNull()).distinct()
+def unprocessed_files(landing: DataFrame, ledger: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """Distinct landing file names the ledger does not record (exact string match).
+
+    ``listing`` (one ``file_name`` per landing file) counts files without lines too.
+    """
+    source = listing if listing is not None else landing
+    names = source.select("file_name").where(F.col("file_name").isNotNull()).distinct()
     return names.join(ledger.select("file_name").where(F.col("file_name").isNotNull()), "file_name", "left_anti")
 
 
-def ledger_rows(lines: DataFrame, clock: dt.datetime) -> DataFrame:
-    """One ledger row per file with its line count (every line counts) and the run's clock."""
-    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("records_ingested")).select(
-        "file_name", F.lit(clock).cast("timestamp_ntz").alias("timestamp"), "records_ingested"
-    )
+def ledger_rows(lines: DataFrame, clock: dt.datetime, files: DataFrame | None = None) -> DataFrame:
+    """One ledger row per file with its line count (every line counts) and the run's clock.
+
+    With ``files`` (the batch's file list), files without lines get a row with 0.
+    """
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("records_ingested"))
+    if files is not None:
+        counts = files.join(counts, "file_name", "left").select(
+            "file_name", F.coalesce(F.col("records_ingested"), F.lit(0)).cast("long").alias("records_ingested")
+        )
+    return counts.select("file_name", F.lit(clock).cast("timestamp_ntz").alias("timestamp"), "records_ingested")
 
 
 @dataclass
@@ -90,13 +100,18 @@ class Ingest:
     """Exactly-once ingest of landing lines into a ``TableStore``."""
 
     def __init__(self, spark: SparkSession, landing: DataFrame, store: TableStore, cfg: MeterConfig = DEFAULT_CONFIG,
-                 base_dir: str | None = None):
-        """``base_dir``: a tables folder whose ledger and dimensions count as stored, read-only."""
+                 base_dir: str | None = None, listing: DataFrame | None = None):
+        """``base_dir``: a tables folder whose ledger and dimensions count as stored, read-only.
+
+        ``listing``: the landing folder's file names, so files without lines are
+        recorded in the ledger with a count of 0.
+        """
         self.spark = spark
         self.landing = landing
         self.store = store
         self.cfg = cfg
         self.base_dir = base_dir
+        self.listing = listing
 
     # -- state -------------------------------------------------------------------------------
 
@@ -121,7 +136,7 @@ class Ingest:
 
     def plan(self, clock: dt.datetime) -> str | None:
         """Record the batch's files and clock; None when there is nothing new."""
-        new = unprocessed_files(self.landing, self.stored("ingest_ledger"))
+        new = unprocessed_files(self.landing, self.stored("ingest_ledger"), self.listing)
         batch_id = f"{clock:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         manifest = new.select("file_name", F.lit(clock).cast("timestamp_ntz").alias("clock"))
         written = self.store.write_batch("_batches", manifest, batch_id)
@@ -151,7 +166,8 @@ class Ingest:
             dimensions.jobs_dim(lines, clock, self.cfg), self.stored("job_dim", batch_id), "job_id"
         )
         counts["job_dim"] = self.store.write_batch("job_dim", new_jobs, batch_id)
-        counts["ingest_ledger"] = self.store.write_batch("ingest_ledger", ledger_rows(lines, clock), batch_id)
+        listed = files if self.listing is not None else None
+        counts["ingest_ledger"] = self.store.write_batch("ingest_ledger", ledger_rows(lines, clock, listed), batch_id)
         audit = self.spark.createDataFrame(
             [(name, n, clock) for name, n in counts.items()], AUDIT_SCHEMA
         )
@@ -180,3 +196,18 @@ def run_ingest(
     """Ingest the landing lines of a tables folder; its ledger and dimensions count as already stored."""
     store = TableStore(spark, store_dir or new_location(spark, "ingest"))
     return Ingest(spark, tables.landing(spark, tables_dir), store, cfg, base_dir=tables_dir).run(clock)
+
+
+def run_csv_ingest(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str,
+    base_dir: str | None = None,
+    clock: dt.datetime | None = None,
+    cfg: MeterConfig = DEFAULT_CONFIG,
+) -> IngestResult:
+    """Ingest a landing folder of CSV files; header-only files get a ledger row with 0 lines."""
+    lines = tables.read_landing_csv(spark, landing_dir)
+    listing = tables.list_landing_csv(spark, landing_dir)
+    job = Ingest(spark, lines, TableStore(spark, store_dir), cfg, base_dir=base_dir, listing=listing)
+    return job.run(clock)

@@ -17,7 +17,7 @@ from gpumeter.config import DEFAULT_CONFIG
 from gpumeter.operators import dimensions
 from gpumeter.operators.facts import build_fact
 from gpumeter.plans.ingest import Ingest, run_ingest, unprocessed_files as _unprocessed, utc_now
-from gpumeter.schemas import FACT_COLUMNS, FACT_SCHEMA, JOB_DIM_SCHEMA, NODE_DIM_SCHEMA
+from gpumeter.schemas import FACT_COLUMNS, FACT_SCHEMA, JOB_DIM_SCHEMA
 from gpumeter.sources import tables
 from gpumeter.sources.store import TableStore, new_location
 

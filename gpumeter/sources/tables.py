@@ -20,7 +20,6 @@ from gpumeter.schemas import (
     FACT_V1_SCHEMA,
     JOB_DIM_SCHEMA,
     JOB_SUBMISSIONS_SCHEMA,
-    LANDING_SCHEMA,
     LANDING_TABLE_SCHEMA,
     LEDGER_SCHEMA,
     NODE_DIM_SCHEMA,
@@ -94,14 +93,24 @@ def read_landing_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     return landing_lines(df.withColumn("file_name", file_base_name()))
 
 
+def _decoded(name: Column) -> Column:
+    # Paths come percent-encoded (a space reads %20); protect a literal '+' so it stays a '+'.
+    return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+
+
 def file_base_name() -> Column:
-    """The base name of the file a row was read from, as written on disk.
+    """The base name of the file a row was read from, as written on disk."""
+    return _decoded(F.col("_metadata.file_name"))
+
 
-    ``_metadata.file_name`` is percent-encoded (a space reads ``%20``); a
-    literal ``+`` is protected before decoding so it is not taken for a space.
+def list_landing_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Base names of the ``*.csv`` files in a landing folder, header-only files included.
+
+    The binary file source lists files without reading their content when
+    only the path is selected.
     """
-    encoded = F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")
-    return F.url_decode(encoded)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(landing_dir).select("path")
+    return files.select(_decoded(F.regexp_extract("path", r"([^/]+)$", 1)).alias("file_name"))
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +126,3 @@ def fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old (``usage_fact_v1``) and current (``usage_fact``) fact files as one table, by column name."""
     return evolve_schema(read_table(spark, tables_dir, "usage_fact_v1"), read_table(spark, tables_dir, "usage_fact"))
-
-
-def landing_schema() -> T.StructType:
-    return LANDING_SCHEMA

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from gpumeter.operators.facts import build_fact
-from gpumeter.plans.ingest import Ingest, run_ingest
+from gpumeter.plans.ingest import Ingest, run_csv_ingest, run_ingest
 from gpumeter.sources import tables
 from gpumeter.sources.store import TableStore
 from tests.compare import mismatch
@@ -74,3 +74,19 @@ def test_csv_landing_folder(spark, scratch):
     assert counts == {"gpu_usage_c00001_20261124_010000.csv": 2, "gpu_usage_c00001_20261124_010000 (1).csv": 1}
     fact = build_fact(lines).where(F.col("job_id") == "0").first()
     assert fact.timestamp == dt.datetime(2026, 11, 24, 1, 5) and fact.gpu_utilization_percent is None
+
+
+def test_csv_ingest_records_header_only_files(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    header = "timestamp,node_id,gpu_id,usage_percent,memory_mb,job_id\n"
+    with open(os.path.join(landing_dir, "gpu_usage_c00001_20261124_010000.csv"), "w") as f:
+        f.write(header + "1795379581545,1,0,63.58,13046,1328\n1795379581545,1,0,63.58,13046,1328\n")
+    with open(os.path.join(landing_dir, "gpu_usage_c00001_20261124_020000 (1).csv"), "w") as f:
+        f.write(header)
+    store_dir = os.path.join(scratch, "store")
+    first = run_csv_ingest(spark, landing_dir, store_dir, clock=CLOCK)
+    ledger = {r.file_name: r.records_ingested for r in first.batch_rows("ingest_ledger").collect()}
+    assert ledger == {"gpu_usage_c00001_20261124_010000.csv": 2, "gpu_usage_c00001_20261124_020000 (1).csv": 0}
+    assert first.facts().count() == 2
+    assert run_csv_ingest(spark, landing_dir, store_dir, clock=CLOCK).batch_id is None

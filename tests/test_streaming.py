@@ -12,7 +12,7 @@ from gpumeter.schemas import LANDING_TABLE_SCHEMA
 from gpumeter.sources import tables
 from gpumeter.sources.store import TableStore
 from gpumeter.streaming import jobs
-from gpumeter.streaming.sources import landing_table_stream
+from gpumeter.streaming.sources import landing_csv_stream, landing_table_stream
 from tests.compare import mismatch
 
 
@@ -71,3 +71,32 @@ def test_quarantine_stream_splits_lines(spark, sf0001, scratch):
     bad = checked.where(F.size("failed_rules") > 0).count()
     assert store.read("quarantine", QUARANTINE_SCHEMA).count() == bad
     assert store.read("usage_fact", FACT_WITH_FILE).count() == fact.count() - bad
+
+
+def test_watermarked_hours_are_written_once(spark, sf0001, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    _stage(spark, sf0001, landing_dir, 0)
+    _stage(spark, sf0001, landing_dir, 1)
+    out = os.path.join(scratch, "hourly")
+    for _ in range(2):
+        jobs.watermarked_hourly(landing_table_stream(spark, landing_dir, 1), out, os.path.join(scratch, "ck"))
+    hours = spark.read.schema(HOURLY_SCHEMA).parquet(out)
+    # Each closed hour is emitted once, even across a restart.
+    assert hours.count() == hours.select("time_period").distinct().count()
+    assert hours.where(F.col("gpu_hours") <= 0).count() == 0
+
+
+def test_csv_landing_stream_keeps_file_names(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    header = "timestamp,node_id,gpu_id,usage_percent,memory_mb,job_id\n"
+    names = ["gpu_usage_c00003_20261124_010000.csv", "gpu_usage_c00003_20261124_010000 (1).csv"]
+    for name in names:
+        with open(os.path.join(landing_dir, name), "w") as f:
+            f.write(header + "2026-11-24T00:30:00+01:00,3,2,81.5,20480,77\n")
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    empty_ledger = spark.createDataFrame([], "file_name string, timestamp timestamp_ntz, records_ingested long")
+    jobs.ingest_stream(landing_csv_stream(spark, landing_dir), empty_ledger, store, os.path.join(scratch, "ck"))
+    rows = store.read("usage_fact", FACT_WITH_FILE).collect()
+    assert sorted(r.file_name for r in rows) == sorted(names)
+    assert {r.timestamp.hour for r in rows} == {23} and {r.usage_category for r in rows} == {"high"}
