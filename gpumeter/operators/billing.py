@@ -7,7 +7,7 @@ unrounded; only the money columns are rounded, each on its own, at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
@@ -109,14 +109,23 @@ def cost_by_user(bills: DataFrame, submissions: DataFrame, cfg: MeterConfig = DE
 
 
 def cost_by_job_type(enriched_bills: DataFrame) -> DataFrame:
-    """Billed cost, job count and cost share per dominant job type."""
+    """Billed cost, job count and cost share per dominant job type.
+
+    Costs are added as whole cents; the grand total is the sum over the at
+    most five type rows, taken with an unpartitioned window over them.
+    """
     per_type = enriched_bills.groupBy("job_type").agg(
         F.count(F.lit(1)).alias("jobs"),
-        F.coalesce(num.exact_sum(F.col("total_cost"), MONEY_UNITS), F.lit(0.0)).alias("total_cost"),
+        F.coalesce(num.scaled_sum(F.col("total_cost"), MONEY_UNITS), F.lit(0)).alias("_cents"),
+    )
+    grand = F.sum("_cents").over(Window.partitionBy())
+    share = F.when(grand != 0, F.lit(100.0) * F.col("_cents").cast("double") / grand.cast("double"))
+    return per_type.select(
+        "job_type",
+        "jobs",
+        (F.col("_cents").cast("double") / F.lit(float(MONEY_UNITS))).alias("total_cost"),
+        share.alias("share_percent"),
     )
-    grand = enriched_bills.select(num.exact_sum(F.col("total_cost"), MONEY_UNITS)).scalar()
-    share = F.when(grand != 0, F.lit(100.0) * F.col("total_cost") / grand)
-    return per_type.select("job_type", "jobs", "total_cost", share.alias("share_percent"))
 
 
 # -- additive per-job state for incremental refresh ------------------------------------------------
@@ -124,13 +133,14 @@ def cost_by_job_type(enriched_bills: DataFrame) -> DataFrame:
 STATE_COLUMNS = ["d_units", "u_units", "u_n", "m_units", "m_n", "gpu_ids"]
 
 
-def bill_state(fact: DataFrame) -> DataFrame:
+def bill_state(fact: DataFrame, keep_null_job: bool = False) -> DataFrame:
     """Additive per-job state from which a bill is priced: exact scaled sums, counts, GPU slot set.
 
     Two states of the same job merge by adding sums and counts and uniting
     the slot sets (a slot set has at most one entry per slot of a node).
     """
-    return fact.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+    rows = fact if keep_null_job else fact.where(F.col("job_id").isNotNull())
+    return rows.groupBy("job_id").agg(
         num.scaled_sum(dur(), D_UNITS).alias("d_units"),
         num.scaled_sum(util(), U_UNITS).alias("u_units"),
         F.count(util()).alias("u_n"),

@@ -9,24 +9,33 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
+from gpumeter.operators import billing
 from gpumeter.operators.billing import MONEY_UNITS
 from gpumeter.operators.quantiles import box_stats
 from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
 
 
-def kpi_headline(fact: DataFrame, bills: DataFrame) -> DataFrame:
-    """Total GPU hours, mean utilization and its gap to 50, total billed cost, distinct jobs."""
-    total_cost = bills.select(F.coalesce(num.exact_sum(F.col("total_cost"), MONEY_UNITS), F.lit(0.0))).scalar()
-    row = fact.agg(
-        (F.coalesce(num.exact_sum(dur(), D_UNITS), F.lit(0.0)) / F.lit(3600.0)).alias("total_gpu_hours"),
-        num.exact_mean(util(), U_UNITS).alias("avg_utilization"),
-        F.count_distinct("job_id").alias("active_jobs"),
+def kpi_headline(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Total GPU hours, mean utilization and its gap to 50, total billed cost, distinct jobs.
+
+    One scan: the per-job bill state (exact sums and counts) is priced per job,
+    and the headline is the sum over jobs, so the hours, the mean and the bills
+    come from the same aggregation.
+    """
+    jobs = billing.bills_from_state(billing.bill_state(fact, keep_null_job=True), cfg)
+    row = jobs.agg(
+        (F.coalesce(F.sum("d_units"), F.lit(0)).cast("double") / F.lit(D_UNITS * 3600.0)).alias("total_gpu_hours"),
+        F.when(
+            F.sum("u_n") > 0, F.sum("u_units").cast("double") / (F.sum("u_n").cast("double") * F.lit(float(U_UNITS)))
+        ).alias("avg_utilization"),
+        F.coalesce(num.exact_sum(F.when(F.col("job_id").isNotNull(), F.col("total_cost")), MONEY_UNITS), F.lit(0.0)).alias("total_cost"),
+        F.count("job_id").alias("active_jobs"),
     )
     return row.select(
         "total_gpu_hours",
         "avg_utilization",
         (F.col("avg_utilization") - F.lit(50.0)).alias("utilization_delta"),
-        total_cost.alias("total_cost"),
+        "total_cost",
         "active_jobs",
     )
 
@@ -140,10 +149,11 @@ def top_jobs(job_rollup: DataFrame, k: int = 10) -> DataFrame:
 def job_duration_histogram(persistence: DataFrame, bins: int = 20) -> DataFrame:
     """Jobs per span bin and dominant type; equal-width bins from the shortest to the longest span."""
     x = F.col("duration_hours")
-    spans = persistence.where(x.isNotNull())
-    bounds = spans.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    # One row per job: checkpoint the spans so the bounds and the bins read them once.
+    spans = persistence.where(x.isNotNull()).select("duration_hours", "job_type").checkpoint(eager=True)
+    bounds = spans.select(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
+    lo = bounds.getField("lo")
+    hi = bounds.getField("hi")
     w = (hi - lo) / F.lit(float(bins))
     raw_bin = F.lit(1) + F.floor((x - lo) / w).cast("int")
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))

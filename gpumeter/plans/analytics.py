@@ -192,8 +192,7 @@ def cost_vs_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = _history(spark, tables_dir)
-    return reports.kpi_headline(history, billing.job_billing(history))
+    return reports.kpi_headline(_history(spark, tables_dir))
 
 
 def kpi_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:

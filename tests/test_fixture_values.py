@@ -95,8 +95,7 @@ def test_dominant_type_and_persistence(fact):
 
 
 def test_kpis(fact):
-    bills = billing.job_billing(fact)
-    head = reports.kpi_headline(fact, bills).first()
+    head = reports.kpi_headline(fact).first()
     assert head.total_gpu_hours == 10.0 and head.active_jobs == 3
     assert head.avg_utilization == pytest.approx(55.49) and head.total_cost == pytest.approx(15.79)
     enriched = facts.enrich_fact(fact)
@@ -111,7 +110,7 @@ def test_empty_input_keeps_schema(spark):
     empty = spark.createDataFrame([], FACT_SCHEMA)
     assert rollups.time_usage(empty, "hourly").count() == 0
     assert billing.job_billing(empty).count() == 0
-    head = reports.kpi_headline(empty, billing.job_billing(empty)).first()
+    head = reports.kpi_headline(empty).first()
     assert (head.total_gpu_hours, head.total_cost, head.active_jobs, head.avg_utilization) == (0.0, 0.0, 0, None)
 
 
