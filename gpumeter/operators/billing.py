@@ -74,6 +74,17 @@ def job_billing(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG, *, with_job_
     return billed.select(*BILLING_COLUMNS, *(["job_type"] if with_job_type else []))
 
 
+def job_billing_from_grain(grain: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``job_billing`` computed from ``rollups.usage_grain`` partials (exact sums add up)."""
+    agg = grain.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+        (F.sum("_sd").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds"),
+        F.when(F.sum("_nu") > 0, F.sum("_su").cast("double") / (F.sum("_nu").cast("double") * F.lit(float(U_UNITS)))).alias("gpu_utilization_percent"),
+        F.when(F.sum("_nm") > 0, F.sum("_sm").cast("double") / (F.sum("_nm").cast("double") * F.lit(float(M_UNITS)))).alias("memory_used_gb"),
+        F.count_distinct("gpu_id").alias("gpu_id"),
+    )
+    return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user)).select(*BILLING_COLUMNS)
+
+
 def user_mapping(bills: DataFrame, submissions: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each billed job's owner from the scheduler export; 'unknown' when unmatched or null.
 

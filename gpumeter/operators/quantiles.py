@@ -64,7 +64,7 @@ def _refine(vals: DataFrame, cells: DataFrame, buckets: int) -> DataFrame:
 
 
 def _members(vals: DataFrame, cells: DataFrame) -> DataFrame:
-    """Values inside each cell's range: ``g``, ``tid``, ``need`` (the cell's wanted rank), ``v``."""
+    """Values inside each cell's range, with the cell's ``tid``, ``_lo``, ``_hi`` and ``need``."""
     side = cells.select(
         F.col("g").alias("_g"), "tid", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), "need"
     )
@@ -91,11 +91,19 @@ def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096, ce
         cells = _settle(_refine(vals, cells, buckets), cell_limit).checkpoint(eager=True)
     single = cells.where(F.col("lo") == F.col("hi")).select("g", "tid", F.col("lo").alias("value"))
     small = cells.where(F.col("lo") < F.col("hi"))
-    members = _members(vals, small).select("g", "tid", "need", "v")
-    # Each remaining cell holds at most cell_limit values.
-    order = Window.partitionBy("g", "tid").orderBy("v")
+    # Cells of one group often share a range (before any pass, all span the
+    # group): rank each distinct range once and pick every wanted rank from it.
+    ranges = small.select("g", "lo", "hi").distinct().withColumn("tid", F.lit(0)).withColumn("need", F.lit(0))
+    members = _members(vals, ranges).select("g", "_lo", "_hi", "v")
+    # Each remaining range holds at most cell_limit values.
+    order = Window.partitionBy("g", "_lo", "_hi").orderBy("v")
     ranked = members.withColumn("_r", F.row_number().over(order) - 1)
-    picked = ranked.where(F.col("_r") == F.col("need")).select("g", "tid", F.col("v").alias("value"))
+    wanted = small.select(F.col("g").alias("_wg"), "tid", F.col("lo").alias("_wlo"), F.col("hi").alias("_whi"), "need")
+    cond = (
+        (F.col("g") == F.col("_wg")) & (F.col("_lo") == F.col("_wlo")) & (F.col("_hi") == F.col("_whi"))
+        & (F.col("_r") == F.col("need"))
+    )
+    picked = ranked.join(F.broadcast(wanted), cond).select("g", "tid", F.col("v").alias("value"))
     return single.unionByName(picked)
 
 

@@ -164,6 +164,29 @@ def usage_rollup(
         key_cond = key_cond & F.col(k).isNotNull()
     grain = list(keys) + [c for c in distinct if c not in keys]
     partial = fact.where(key_cond).groupBy(*grain).agg(*_grain_parts(ratio, memory_hours, enriched, work_share))
+    return rollup_from_grain(partial, keys, distinct, ratio=ratio, memory_hours=memory_hours, enriched=enriched,
+                             work_share=work_share)
+
+
+def rollup_from_grain(
+    partial: DataFrame,
+    keys: Sequence[str],
+    distinct: Sequence[str],
+    *,
+    ratio: bool = True,
+    memory_hours: bool = True,
+    enriched: bool = False,
+    work_share: bool = False,
+) -> DataFrame:
+    """The second rollup level: add up grain partials per key and count distinct values.
+
+    ``partial`` holds the columns of ``_grain_parts`` at any grain that is at
+    least as fine as ``keys`` plus ``distinct`` (see ``usage_grain``).
+    """
+    key_cond = F.lit(True)
+    for k in keys:
+        key_cond = key_cond & F.col(k).isNotNull()
+    partial = partial.where(key_cond)
     present = [col for col in _PARTIAL_ORDER if col in partial.columns]
     totals = partial.groupBy(*keys).agg(*_totals(present, distinct))
     agg = totals.withColumns(_measures(ratio, memory_hours, enriched, work_share))
@@ -235,6 +258,33 @@ def time_usage(fact: DataFrame, interval: str = "hourly", *, work_share: bool =
     return gap_fill(agg, interval, TIME_ZERO_COLUMNS)
 
 
+GRAIN_KEYS = ["time_period", "job_id", "node_id", "gpu_id"]
+
+
+def usage_grain(fact: DataFrame) -> DataFrame:
+    """Additive usage partials per (clock hour, job, node, slot), the shared grain of every rollup.
+
+    Rows without a timestamp land in a null hour, so entity rollups still see
+    them while time rollups skip them. One scan of the fact table feeds the
+    hourly, daily, node, job and billing results from this much smaller table.
+    """
+    ts = F.col("timestamp")
+    return fact.groupBy(tfn.hour_start(ts).alias("time_period"), "job_id", "node_id", "gpu_id").agg(
+        *_grain_parts(ratio=True, memory_hours=True, enriched=False, work_share=False)
+    )
+
+
+def time_usage_from_grain(grain: DataFrame, interval: str = "hourly") -> DataFrame:
+    """``time_usage`` computed from ``usage_grain`` partials."""
+    hours = grain.where(F.col("time_period").isNotNull())
+    bucketed = hours.withColumn("time_period", time_bucket(interval, F.col("time_period")))
+    agg = rollup_from_grain(
+        bucketed.drop("_sr", "_nr", "_smd"), ["time_period"], ["job_id", "node_id", "gpu_id"],
+        ratio=False, memory_hours=False,
+    )
+    return gap_fill(agg, interval, TIME_ZERO_COLUMNS)
+
+
 def hourly_samples(fact: DataFrame) -> DataFrame:
     """Samples per clock hour, every hour from the first to the last one with data."""
     ts = F.col("timestamp")

@@ -225,15 +225,11 @@ def memory_per_utilization_box(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GPU hours of the five results of one aggregation run against the fact rows they cover."""
+    from gpumeter.plans.publishing import run_results
+
     history = _history(spark, tables_dir)
-    results = {
-        "hourly_usage": time_usage(history, "hourly"),
-        "daily_usage": time_usage(history, "daily"),
-        "node_usage": rollups.node_usage(history),
-        "job_usage": rollups.job_usage(history),
-        "billing": billing.job_billing(history),
-    }
-    return reports.rollup_reconciliation(history, results)
+    return reports.rollup_reconciliation(history, run_results(history))
 
 
 # -- landing-file reports ------------------------------------------------------------------------

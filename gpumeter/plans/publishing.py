@@ -26,13 +26,21 @@ RUN_RESULTS = ("hourly_usage", "daily_usage", "node_usage", "job_usage", "billin
 
 
 def run_results(history: DataFrame) -> dict[str, DataFrame]:
-    """The hourly, daily, node, job and billing results over one fact history."""
+    """The hourly, daily, node, job and billing results over one fact history.
+
+    The fact history is scanned once: its (hour, job, node, slot) partials are
+    checkpointed to the shared checkpoint folder, and all five results are
+    computed from that table, which is about sixty times smaller than the
+    per-minute samples.
+    """
+    grain = rollups.usage_grain(history).checkpoint(eager=True)
+    entity = dict(ratio=True, memory_hours=True)
     return {
-        "hourly_usage": time_usage(history, "hourly"),
-        "daily_usage": time_usage(history, "daily"),
-        "node_usage": rollups.node_usage(history),
-        "job_usage": rollups.job_usage(history),
-        "billing": billing.job_billing(history),
+        "hourly_usage": rollups.time_usage_from_grain(grain, "hourly"),
+        "daily_usage": rollups.time_usage_from_grain(grain, "daily"),
+        "node_usage": rollups.rollup_from_grain(grain, ["node_id"], ["job_id", "gpu_id"], **entity),
+        "job_usage": rollups.rollup_from_grain(grain, ["job_id"], ["node_id", "gpu_id"], **entity),
+        "billing": billing.job_billing_from_grain(grain),
     }
 
 
