@@ -310,22 +310,37 @@ def gpu_device_usage(fact: DataFrame) -> DataFrame:
 
 
 def node_hourly_usage(fact: DataFrame) -> DataFrame:
-    """Usage per node per clock hour (no gap filling), the grid behind capacity heat maps."""
+    """Usage per node per clock hour (no gap filling), the grid behind capacity heat maps.
+
+    Two levels like the other rollups: partials per (node, hour, job, slot),
+    then per (node, hour) with the distinct jobs and slots counted over them.
+    """
     ts = F.col("timestamp")
-    agg = (
+    grain = (
         fact.where(ts.isNotNull() & F.col("node_id").isNotNull())
-        .groupBy("node_id", tfn.hour_start(ts).alias("time_period"))
+        .groupBy("node_id", tfn.hour_start(ts).alias("time_period"), "job_id", "gpu_id")
         .agg(
-            F.count(F.lit(1)).alias("samples"),
-            num.mean_r2(util(), U_UNITS).alias("gpu_utilization_percent_mean"),
-            F.max(mem()).alias("memory_used_gb_max"),
-            F.count_distinct("job_id").alias("job_id_nunique"),
-            F.count_distinct("gpu_id").alias("gpu_id_nunique"),
-            (num.exact_sum(dur(), D_UNITS) / F.lit(3600.0)).alias("gpu_hours"),
+            F.count(F.lit(1)).alias("_n"),
+            num.scaled_sum(util(), U_UNITS).alias("_su"),
+            F.count(util()).alias("_nu"),
+            F.max(mem()).alias("_xm"),
+            num.scaled_sum(dur(), D_UNITS).alias("_sd"),
         )
     )
-    return agg.withColumn(
-        "effective_gpu_hours", F.col("gpu_hours") * F.col("gpu_utilization_percent_mean") / F.lit(100.0)
+    agg = grain.groupBy("node_id", "time_period").agg(
+        F.sum("_n").alias("samples"),
+        F.sum("_su").alias("_su"),
+        F.sum("_nu").alias("_nu"),
+        F.max("_xm").alias("memory_used_gb_max"),
+        F.count_distinct("job_id").alias("job_id_nunique"),
+        F.count_distinct("gpu_id").alias("gpu_id_nunique"),
+        (F.sum("_sd").cast("double") / F.lit(D_UNITS * 3600.0)).alias("gpu_hours"),
+    )
+    mean = num.round_half_even_ratio(F.col("_su"), F.col("_nu") * F.lit(U_UNITS))
+    return agg.select(
+        "node_id", "time_period", "samples", mean.alias("gpu_utilization_percent_mean"), "memory_used_gb_max",
+        "job_id_nunique", "gpu_id_nunique", "gpu_hours",
+        (F.col("gpu_hours") * mean / F.lit(100.0)).alias("effective_gpu_hours"),
     )
 
 

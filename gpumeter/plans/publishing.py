@@ -122,13 +122,14 @@ def backfill_fact_history(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Rewrite old and new fact files into one table partitioned by event date; rows per partition.
 
     Partitions are replaced, not appended to, so running the backfill again
-    leaves the counts unchanged. The write is partitioned on ``event_date``
-    first, so each task writes the files of a few dates.
+    leaves the counts unchanged. There is no shuffle before the write: each
+    task sorts its own rows by date and writes one file per date it holds, so
+    a busy day is written by many tasks instead of funnelled into one.
     """
     out = _out(spark, out_dir, "backfill")
     history = tables.fact_history(spark, tables_dir).withColumn("event_date", F.to_date("timestamp"))
     store = TableStore(spark, out)
-    store.overwrite("usage_fact", history.repartition("event_date"), ("event_date",))
+    store.overwrite("usage_fact", history, ("event_date",))
     stored = spark.read.parquet(store.path("usage_fact"))
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
