@@ -135,7 +135,10 @@ class Ingest:
     # -- steps -------------------------------------------------------------------------------
 
     def plan(self, clock: dt.datetime) -> str | None:
-        """Record the batch's files and clock; None when there is nothing new."""
+        """Record the batch's files and clock; None when there is nothing new.
+
+        The clock is stored at microsecond precision, as a replay will read it.
+        """
         new = unprocessed_files(self.landing, self.stored("ingest_ledger"), self.listing)
         batch_id = f"{clock:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         manifest = new.select("file_name", F.lit(clock).cast("timestamp_ntz").alias("clock"))
@@ -149,15 +152,22 @@ class Ingest:
     def clock_of(self, batch_id: str) -> dt.datetime:
         return self.manifest(batch_id).select(F.max("clock")).first()[0]
 
-    def apply(self, batch_id: str) -> dict[str, int]:
-        """Write every output of a batch; safe to repeat after a crash at any point."""
-        clock = self.clock_of(batch_id)
+    def apply(self, batch_id: str, clock: dt.datetime | None = None) -> dict[str, int]:
+        """Write every output of a batch; safe to repeat after a crash at any point.
+
+        Landing lines are parsed once, into the batch's fact partition; the new
+        dimension keys and the ledger counts are read back from that partition
+        (pruned to the batch), not from the landing files again.
+        """
+        clock = clock or self.clock_of(batch_id)
         files = self.manifest(batch_id).select("file_name")
         lines = self.landing.join(files, "file_name", "left_semi")
         counts: dict[str, int] = {}
         fact = build_fact(lines, self.cfg).select(*FACT_WITH_FILE.fieldNames())
         fact = fact.withColumn("event_date", F.to_date("timestamp"))
         counts["usage_fact"] = self.store.write_batch("usage_fact", fact, batch_id, ("event_date",))
+        stored = self.store.read("usage_fact", FACT_WITH_FILE, with_batch=True)
+        lines = stored.where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
         new_nodes = dimensions.insert_if_absent(
             dimensions.nodes_dim(lines, self.cfg), self.stored("node_dim", batch_id), "node_id"
         )
@@ -180,10 +190,11 @@ class Ingest:
         """Finish interrupted batches, then ingest every file the ledger lacks."""
         for pending in self.pending_batches():
             self.apply(pending)
-        batch_id = self.plan(clock or utc_now())
+        clock = clock or utc_now()
+        batch_id = self.plan(clock)
         if batch_id is None:
             return IngestResult(None, self.store, {})
-        return IngestResult(batch_id, self.store, self.apply(batch_id))
+        return IngestResult(batch_id, self.store, self.apply(batch_id, clock))
 
 
 def run_ingest(
