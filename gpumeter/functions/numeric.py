@@ -62,6 +62,11 @@ def exact_mean(c: Column, units: int) -> Column:
     return F.when(n > 0, scaled_sum(c, units).cast("double") / (n.cast("double") * F.lit(float(units))))
 
 
+def mean_from_sums(total: Column, n: Column, units: int) -> Column:
+    """Mean from an exact scaled ``total`` and a count ``n`` (null when ``n`` is 0)."""
+    return F.when(n > 0, total.cast("double") / (n.cast("double") * F.lit(float(units))))
+
+
 def exact_sum(c: Column, units: int) -> Column:
     """Sum of ``c`` from exact scaled integers, as a double; null when no value is present."""
     return scaled_sum(c, units).cast("double") / F.lit(float(units))

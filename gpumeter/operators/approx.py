@@ -38,4 +38,5 @@ def approx_utilization_quantiles(fact: DataFrame, key: str = "node_id", accuracy
     agg = fact.where(util().isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(
         F.count(util()).alias("samples"), q.alias("_q")
     )
-    return agg.select(key, "samples", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+    q = F.col("_q")
+    return agg.select(key, "samples", q[0].alias("p50"), q[1].alias("p90"), q[2].alias("p99"))

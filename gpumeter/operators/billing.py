@@ -78,8 +78,8 @@ def job_billing_from_grain(grain: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG)
     """``job_billing`` computed from ``rollups.usage_grain`` partials (exact sums add up)."""
     agg = grain.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
         (F.sum("_sd").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds"),
-        F.when(F.sum("_nu") > 0, F.sum("_su").cast("double") / (F.sum("_nu").cast("double") * F.lit(float(U_UNITS)))).alias("gpu_utilization_percent"),
-        F.when(F.sum("_nm") > 0, F.sum("_sm").cast("double") / (F.sum("_nm").cast("double") * F.lit(float(M_UNITS)))).alias("memory_used_gb"),
+        num.mean_from_sums(F.sum("_su"), F.sum("_nu"), U_UNITS).alias("gpu_utilization_percent"),
+        num.mean_from_sums(F.sum("_sm"), F.sum("_nm"), M_UNITS).alias("memory_used_gb"),
         F.count_distinct("gpu_id").alias("gpu_id"),
     )
     return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user)).select(*BILLING_COLUMNS)
@@ -188,8 +188,8 @@ def bills_from_state(state: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Dat
         "job_id",
         *STATE_COLUMNS,
         (F.col("d_units").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds"),
-        F.when(F.col("u_n") > 0, F.col("u_units").cast("double") / (F.col("u_n").cast("double") * F.lit(float(U_UNITS)))).alias("gpu_utilization_percent"),
-        F.when(F.col("m_n") > 0, F.col("m_units").cast("double") / (F.col("m_n").cast("double") * F.lit(float(M_UNITS)))).alias("memory_used_gb"),
+        num.mean_from_sums(F.col("u_units"), F.col("u_n"), U_UNITS).alias("gpu_utilization_percent"),
+        num.mean_from_sums(F.col("m_units"), F.col("m_n"), M_UNITS).alias("memory_used_gb"),
         F.size("gpu_ids").cast("long").alias("gpu_id"),
     )
     return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))
@@ -226,7 +226,9 @@ def low_utilization_jobs(fact: DataFrame, threshold: float = 5.0, cfg: MeterConf
     low = u.isNull() | (u < threshold)
     agg = fact.where(F.col("job_id").isNotNull() & (F.col("job_id") != F.lit(cfg.idle_job_id))).groupBy("job_id").agg(
         (num.exact_sum(dur(), D_UNITS) / F.lit(3600.0)).alias("gpu_hours"),
-        (F.coalesce(num.exact_sum(F.when(low, dur()), D_UNITS), F.lit(0.0)) / F.lit(3600.0)).alias("low_utilization_gpu_hours"),
+        (F.coalesce(num.exact_sum(F.when(low, dur()), D_UNITS), F.lit(0.0)) / F.lit(3600.0)).alias(
+            "low_utilization_gpu_hours"
+        ),
     )
     return agg.withColumn(
         "low_utilization_percent", F.try_divide(F.lit(100.0) * F.col("low_utilization_gpu_hours"), F.col("gpu_hours"))

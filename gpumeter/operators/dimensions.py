@@ -12,7 +12,8 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 
 def nodes_dim(landing: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per node id: ``Node-<id>`` in the default cluster."""
-    ids = landing.select(F.col("node_id").cast("string").alias("node_id")).where(F.col("node_id").isNotNull()).distinct()
+    ids = landing.select(F.col("node_id").cast("string").alias("node_id"))
+    ids = ids.where(F.col("node_id").isNotNull()).distinct()
     return ids.select(
         "node_id",
         F.concat(F.lit("Node-"), F.col("node_id")).alias("node_name"),

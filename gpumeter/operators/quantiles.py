@@ -60,7 +60,8 @@ def _refine(vals: DataFrame, cells: DataFrame, buckets: int) -> DataFrame:
         (F.col("need") - F.col("before")).alias("need"),
         F.col("c").alias("n"),
     )
-    return cells.where(F.col("settled")).unionByName(narrowed.withColumn("settled", F.lit(False)), allowMissingColumns=True)
+    narrowed = narrowed.withColumn("settled", F.lit(False))
+    return cells.where(F.col("settled")).unionByName(narrowed, allowMissingColumns=True)
 
 
 def _members(vals: DataFrame, cells: DataFrame) -> DataFrame:

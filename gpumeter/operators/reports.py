@@ -23,12 +23,11 @@ def kpi_headline(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFram
     come from the same aggregation.
     """
     jobs = billing.bills_from_state(billing.bill_state(fact, keep_null_job=True), cfg)
+    billed = F.col("job_id").isNotNull()
     row = jobs.agg(
         (F.coalesce(F.sum("d_units"), F.lit(0)).cast("double") / F.lit(D_UNITS * 3600.0)).alias("total_gpu_hours"),
-        F.when(
-            F.sum("u_n") > 0, F.sum("u_units").cast("double") / (F.sum("u_n").cast("double") * F.lit(float(U_UNITS)))
-        ).alias("avg_utilization"),
-        F.coalesce(num.exact_sum(F.when(F.col("job_id").isNotNull(), F.col("total_cost")), MONEY_UNITS), F.lit(0.0)).alias("total_cost"),
+        num.mean_from_sums(F.sum("u_units"), F.sum("u_n"), U_UNITS).alias("avg_utilization"),
+        F.coalesce(num.exact_sum(F.when(billed, F.col("total_cost")), MONEY_UNITS), F.lit(0.0)).alias("total_cost"),
         F.count("job_id").alias("active_jobs"),
     )
     return row.select(
@@ -45,7 +44,9 @@ def kpi_patterns(enriched: DataFrame, persistence: DataFrame) -> DataFrame:
     span = persistence.select(F.avg("duration_hours")).scalar()
     row = enriched.agg(
         num.exact_mean(F.when(F.col("is_work_hours"), util()), U_UNITS).alias("work_hours_utilization"),
-        F.try_divide(F.lit(100.0) * F.count_if(F.col("job_type") == "Training"), F.count(F.lit(1)).cast("double")).alias("training_percent"),
+        F.try_divide(
+            F.lit(100.0) * F.count_if(F.col("job_type") == "Training"), F.count(F.lit(1)).cast("double")
+        ).alias("training_percent"),
         F.avg("memory_per_utilization").alias("avg_memory_per_utilization"),
     )
     return row.select(
@@ -107,14 +108,14 @@ def memory_vs_utilization(enriched: DataFrame) -> DataFrame:
 def filter_options(enriched: DataFrame) -> DataFrame:
     """(dimension, value) rows offered by the report filters."""
     ts = F.col("timestamp")
-    dates = enriched.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("first_date").alias("dimension"), F.date_format(F.to_date("lo"), "yyyy-MM-dd").alias("value")),
-                F.struct(F.lit("last_date").alias("dimension"), F.date_format(F.to_date("hi"), "yyyy-MM-dd").alias("value")),
-            )
-        ).alias("o")
-    ).select("o.dimension", "o.value")
+
+    def option(name: str, column: str) -> Column:
+        day = F.date_format(F.to_date(column), "yyyy-MM-dd")
+        return F.struct(F.lit(name).alias("dimension"), day.alias("value"))
+
+    bounds = enriched.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"))
+    dates = bounds.select(F.explode(F.array(option("first_date", "lo"), option("last_date", "hi"))).alias("o"))
+    dates = dates.select("o.dimension", "o.value")
     types = enriched.select(F.lit("job_type").alias("dimension"), F.col("job_type").alias("value")).distinct()
     nodes = (
         enriched.where(F.col("node_id").isNotNull())
@@ -142,7 +143,9 @@ def top_jobs(job_rollup: DataFrame, k: int = 10) -> DataFrame:
         F.col("gpu_hours").desc(), F.col("job_id").try_cast("long").asc_nulls_last(), F.col("job_id")
     ).limit(k)
     # At most k rows remain, so ranking them in one partition is bounded.
-    order = Window.orderBy(F.col("gpu_hours").desc(), F.col("job_id").try_cast("long").asc_nulls_last(), F.col("job_id"))
+    order = Window.orderBy(
+        F.col("gpu_hours").desc(), F.col("job_id").try_cast("long").asc_nulls_last(), F.col("job_id")
+    )
     return ranked.select(F.row_number().over(order).alias("rank"), "job_id", "gpu_hours", "job_type")
 
 
@@ -177,7 +180,9 @@ def memory_per_utilization_box(enriched: DataFrame) -> DataFrame:
 
 def cost_vs_utilization(enriched_bills: DataFrame) -> DataFrame:
     """Per-job points for the cost-against-utilization chart."""
-    return enriched_bills.select("job_id", "gpu_utilization_percent", "total_cost", "gpu_hours", "memory_used_gb", "job_type")
+    return enriched_bills.select(
+        "job_id", "gpu_utilization_percent", "total_cost", "gpu_hours", "memory_used_gb", "job_type"
+    )
 
 
 def declared_vs_observed(dominant: DataFrame, submissions: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -198,7 +203,7 @@ def raw_batch_summary(landing: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) ->
     return landing.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         num.exact_mean(u, U_UNITS).alias("avg_utilization"),
-        F.count_distinct(F.when(F.col("job_id").cast("string") != F.lit(cfg.idle_job_id), F.col("job_id"))).alias("active_jobs"),
+        F.count_distinct(F.when(F.col("job_id") != F.lit(cfg.idle_job_id), F.col("job_id"))).alias("active_jobs"),
         F.min(ts).alias("first_timestamp"),
         F.max(ts).alias("last_timestamp"),
     )
@@ -234,7 +239,9 @@ def rollup_reconciliation(fact: DataFrame, results: dict[str, DataFrame]) -> Dat
     """Sum of each result's ``gpu_hours`` against the fact rows it covers; agreement within 1e-6."""
     expected = fact.agg(
         (F.coalesce(F.sum(dur()), F.lit(0.0)) / F.lit(3600.0)).alias("all_rows"),
-        (F.coalesce(F.sum(F.when(F.col("timestamp").isNotNull(), dur())), F.lit(0.0)) / F.lit(3600.0)).alias("timed_rows"),
+        (F.coalesce(F.sum(F.when(F.col("timestamp").isNotNull(), dur())), F.lit(0.0)) / F.lit(3600.0)).alias(
+            "timed_rows"
+        ),
     )
     rows = None
     for name, df in results.items():

@@ -229,7 +229,8 @@ def gap_fill(agg: DataFrame, interval: str, zero_columns: Sequence[str]) -> Data
     bounds = agg.agg(F.min("time_period").alias("lo"), F.max("time_period").alias("hi"))
     cal = calendar(bounds, interval)
     filled = cal.join(agg, "time_period", "left")
-    return filled.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(agg.schema[c].dataType)) for c in zero_columns}).select(*agg.columns)
+    zeros = {c: F.coalesce(F.col(c), F.lit(0).cast(agg.schema[c].dataType)) for c in zero_columns}
+    return filled.withColumns(zeros).select(*agg.columns)
 
 
 TIME_ZERO_COLUMNS = [

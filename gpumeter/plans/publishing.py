@@ -75,7 +75,9 @@ def snapshot_counts(spark: SparkSession, out_dir: str, names=RUN_RESULTS) -> Dat
     return out
 
 
-def aggregation_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def aggregation_run(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Compute, snapshot and export the five results; report rows per result and the billed total.
 
     Each result is computed once: it is written to its ``<result>_agg``

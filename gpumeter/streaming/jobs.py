@@ -92,7 +92,8 @@ def quarantine_stream(lines: DataFrame, store: TableStore, checkpoint: str,
             good = batch.where(F.size("failed_rules") == 0).select(
                 *[F.col(f"_f_{n}").alias(n) for n in FACT_COLUMNS], "file_name"
             )
-            store.write_batch("usage_fact", good.withColumn("event_date", F.to_date("timestamp")), part, ("event_date",))
+            good = good.withColumn("event_date", F.to_date("timestamp"))
+            store.write_batch("usage_fact", good, part, ("event_date",))
         finally:
             batch.unpersist()
 
@@ -160,9 +161,8 @@ def _hourly_measures() -> list:
 
 def _with_hours(df: DataFrame) -> DataFrame:
     gpu_hours = F.col("duration_seconds_sum") / F.lit(3600.0)
-    return df.withColumns(
-        {"gpu_hours": gpu_hours, "effective_gpu_hours": gpu_hours * (F.col("gpu_utilization_percent_mean") / F.lit(100.0))}
-    )
+    effective = gpu_hours * (F.col("gpu_utilization_percent_mean") / F.lit(100.0))
+    return df.withColumns({"gpu_hours": gpu_hours, "effective_gpu_hours": effective})
 
 
 def running_hourly_usage(lines: DataFrame, store: TableStore, checkpoint: str,
