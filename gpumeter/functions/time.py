@@ -6,6 +6,8 @@ offset arithmetic is done on ``timestamp_ntz`` values, which carry no zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,17 @@ def parse_timestamp(raw: Column) -> Column:
     )
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime (or a date at midnight), free of any time zone.
+
+    A Python datetime handed to ``lit`` may be read in the driver's local zone;
+    going through its ISO text keeps the wall clock exactly.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_start(ts: Column) -> Column:
     """The start of the clock hour holding ``ts``."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

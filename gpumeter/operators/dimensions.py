@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
+from gpumeter.functions import time as tfn
 
 
 def nodes_dim(landing: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -28,7 +29,7 @@ def jobs_dim(landing: DataFrame, clock: dt.datetime, cfg: MeterConfig = DEFAULT_
         "job_id",
         F.lit(cfg.default_user).alias("user"),
         F.lit(cfg.default_job_type).alias("job_type"),
-        F.lit(clock).cast("timestamp_ntz").alias("submission_time"),
+        tfn.ntz_literal(clock).alias("submission_time"),
     )
 
 

@@ -130,13 +130,13 @@ def filter_fact(
     cond = F.lit(True)
     if first_date is not None:
         lo = dt.date.fromisoformat(str(first_date))
-        cond = cond & (ts >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (ts >= tfn.ntz_literal(lo))
         if partitioned:
             cond = cond & (F.col("event_date") >= F.lit(lo))
     if last_date is not None:
         last = dt.date.fromisoformat(str(last_date))
         hi = last + dt.timedelta(days=1)
-        cond = cond & (ts < F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (ts < tfn.ntz_literal(hi))
         if partitioned:
             cond = cond & (F.col("event_date") <= F.lit(last))
     if job_types:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
+from gpumeter.functions import time as tfn
 from gpumeter.operators import dimensions
 from gpumeter.operators.facts import build_fact
 from gpumeter.schemas import (
@@ -76,7 +77,7 @@ def ledger_rows(lines: DataFrame, clock: dt.datetime, files: DataFrame | None =
         counts = files.join(counts, "file_name", "left").select(
             "file_name", F.coalesce(F.col("records_ingested"), F.lit(0)).cast("long").alias("records_ingested")
         )
-    return counts.select("file_name", F.lit(clock).cast("timestamp_ntz").alias("timestamp"), "records_ingested")
+    return counts.select("file_name", tfn.ntz_literal(clock).alias("timestamp"), "records_ingested")
 
 
 @dataclass
@@ -141,7 +142,7 @@ class Ingest:
         """
         new = unprocessed_files(self.landing, self.stored("ingest_ledger"), self.listing)
         batch_id = f"{clock:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        manifest = new.select("file_name", F.lit(clock).cast("timestamp_ntz").alias("clock"))
+        manifest = new.select("file_name", tfn.ntz_literal(clock).alias("clock"))
         written = self.store.write_batch("_batches", manifest, batch_id)
         return batch_id if written else None
 

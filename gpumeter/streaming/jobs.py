@@ -59,7 +59,7 @@ def ingest_stream(lines: DataFrame, ledger: DataFrame, store: TableStore, checkp
             store.write_batch("usage_fact", fact, part, ("event_date",))
             counts = new.groupBy("file_name").agg(F.count(F.lit(1)).alias("records_ingested"))
             rows = counts.select(
-                "file_name", F.lit(_utc_now()).cast("timestamp_ntz").alias("timestamp"), "records_ingested"
+                "file_name", tfn.ntz_literal(_utc_now()).alias("timestamp"), "records_ingested"
             )
             store.write_batch("ingest_ledger", rows, part)
         finally:

@@ -139,3 +139,23 @@ def test_mean_r2_does_not_depend_on_partitioning(spark):
     a = sorted(df.repartition(1).groupBy("g").agg(numeric.mean_r2(F.col("x"), 10_000).alias("m")).collect())
     b = sorted(df.repartition(13).groupBy("g").agg(numeric.mean_r2(F.col("x"), 10_000).alias("m")).collect())
     assert a == b
+
+
+def test_jobs_do_not_depend_on_session_time_zone(spark, sf0001):
+    from gpumeter.plans import analytics, storage
+
+    clock = dt.datetime(2026, 12, 3, 12, 30, 15, 123456)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            filtered = analytics.filter_fact(spark, sf0001).count()
+            hours = sorted(r.time_period for r in analytics.hourly_usage(spark, sf0001).select("time_period").collect())
+            stamps = {r.submission_time for r in storage.jobs_dim(spark, sf0001, clock).collect()}
+            days = sorted(tuple(r) for r in analytics.idle_gpu_hours(spark, sf0001).select("node_id", "day").collect())
+            seen.append((filtered, hours[0], hours[-1], len(hours), days))
+            assert stamps == {clock}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
