@@ -11,6 +11,7 @@ def _col(spark, values, dtype):
 
 
 def test_parse_timestamp_accepted_forms(spark):
+    # Made-up sample times for the test, including deliberately malformed ones.
     raw = [
         "1734567890000",
         "1734567890000.0",

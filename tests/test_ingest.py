@@ -59,6 +59,7 @@ def test_crash_after_partial_write_is_finished_once(spark, sf001, scratch):
 def test_csv_landing_folder(spark, scratch):
     landing_dir = os.path.join(scratch, "landing")
     os.makedirs(landing_dir)
+    # Made-up telemetry files for the test: a repeated line, a copy with empty values, a stray file.
     header = "timestamp,node_id,gpu_id,usage_percent,memory_mb,job_id\n"
     with open(os.path.join(landing_dir, "gpu_usage_c00001_20261124_010000.csv"), "w") as f:
         f.write(header + "1795379581545,1,0,63.58,13046,1328\n1795379581545,1,0,63.58,13046,1328\n")
