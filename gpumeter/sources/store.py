@@ -49,14 +49,19 @@ def new_location(spark: SparkSession, label: str) -> str:
 
 
 class TableStore:
-    """Named Parquet tables under one root folder."""
+    """Named Parquet tables under one root folder.
+
+    The layout matches a tables folder, so every job in ``gpumeter.plans`` can
+    read a store directly (for example, rollups over the facts an ingest stored).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Tables are stored as ``<root>/<name>.parquet``, so a store folder is also a tables folder."""
+        return f"{self.root}/{name}.parquet"
 
     def read(self, name: str, schema: T.StructType, *, with_batch: bool = False) -> DataFrame:
         """The table's rows with the declared columns (and ``batch_id`` if asked); empty if absent."""

@@ -91,3 +91,13 @@ def test_csv_ingest_records_header_only_files(spark, scratch):
     assert ledger == {"gpu_usage_c00001_20261124_010000.csv": 2, "gpu_usage_c00001_20261124_020000 (1).csv": 0}
     assert first.facts().count() == 2
     assert run_csv_ingest(spark, landing_dir, store_dir, clock=CLOCK).batch_id is None
+
+
+def test_jobs_read_a_store_as_a_tables_folder(spark, sf0001, scratch):
+    from gpumeter.operators import billing
+    from gpumeter.plans import analytics
+
+    result = run_ingest(spark, sf0001, scratch, CLOCK)
+    from_store = analytics.job_billing(spark, scratch)
+    expected = billing.job_billing(result.facts().drop("file_name"))
+    _same_rows(from_store, expected)
