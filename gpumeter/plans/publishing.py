@@ -65,11 +65,12 @@ def write_snapshots(spark: SparkSession, results: dict[str, DataFrame], out_dir:
         exports.publish_snapshot(df, f"{out_dir}/{name}_agg", run_id)
 
 
-def snapshot_counts(spark: SparkSession, out_dir: str, names=RUN_RESULTS) -> DataFrame:
+def snapshot_counts(spark: SparkSession, out_dir: str, results: dict[str, DataFrame]) -> DataFrame:
     """Rows per (snapshot table, run id) as stored."""
     out = None
-    for name in names:
-        df = spark.read.parquet(f"{out_dir}/{name}_agg").groupBy(exports.RUN).agg(F.count(F.lit(1)).alias("rows"))
+    for name, result in results.items():
+        stored = exports.read_snapshot(spark, f"{out_dir}/{name}_agg", result.schema)
+        df = stored.groupBy(exports.RUN).agg(F.count(F.lit(1)).alias("rows"))
         one = df.select(F.lit(f"{name}_agg").alias("table_name"), exports.RUN, "rows")
         out = one if out is None else out.unionByName(one)
     return out
@@ -94,7 +95,7 @@ def aggregation_run(
     for name, df in results.items():
         snapshot = f"{out}/{name}_agg"
         exports.publish_snapshot(df, snapshot, run)
-        stored = spark.read.parquet(snapshot).where(F.col(exports.RUN) == F.lit(run)).drop(exports.RUN)
+        stored = exports.read_snapshot(spark, snapshot, df.schema, run).drop(exports.RUN)
         exports.export_csv(stored.select(*df.columns), f"{out}/exports/{name}")
         cost = num.exact_sum(F.col("total_cost"), 100) if name == "billing" else F.lit(None).cast("double")
         one = stored.agg(F.count(F.lit(1)).alias("records"), cost.alias("total_cost")).select(
@@ -117,7 +118,7 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None
     results = run_results(tables.fact_history(spark, tables_dir))
     for run in run_ids:
         write_snapshots(spark, results, out, run)
-    return snapshot_counts(spark, out)
+    return snapshot_counts(spark, out, results)
 
 
 def backfill_fact_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,3 +35,14 @@ def publish_snapshot(df: DataFrame, path: str, run_id: str) -> None:
         .partitionBy(RUN)
         .parquet(path)
     )
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, run_id: str | None = None) -> DataFrame:
+    """A snapshot table read with the result's schema plus ``run_id``; empty when nothing was published.
+
+    Reading with a declared schema also works when every publish so far was
+    empty and the folder holds no data file.
+    """
+    full = T.StructType([f for f in schema.fields if f.name != RUN] + [T.StructField(RUN, T.StringType())])
+    df = spark.read.schema(full).parquet(path)
+    return df if run_id is None else df.where(F.col(RUN) == F.lit(run_id))

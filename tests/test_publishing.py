@@ -56,3 +56,12 @@ def test_dedupe_rerun_is_stable(spark, sf0001, scratch):
     once = publishing.dedupe_fact(spark, sf0001, scratch).count()
     again = publishing.dedupe_fact(spark, sf0001, scratch).count()
     assert once == again == tables.fact_history(spark, sf0001).distinct().count()
+
+
+def test_empty_history_reports_zero_records(spark, scratch):
+    empty_tables = os.path.join(scratch, "tables")
+    os.makedirs(empty_tables)
+    rows = publishing.aggregation_run(spark, empty_tables, os.path.join(scratch, "out"), "r0").collect()
+    assert sorted((r.result_name, r.records, r.total_cost) for r in rows) == sorted(
+        (name, 0, None) for name in publishing.RUN_RESULTS
+    )
