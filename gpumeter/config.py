@@ -33,9 +33,11 @@ class MeterConfig:
     inference_threshold: float = 20.0
     data_processing_threshold: float = 5.0
 
-    # Work hours: Monday to Friday, whole hours first..last inclusive.
+    # Work hours: Monday to Friday, whole hours first..last inclusive, on the
+    # wall clock of report_time_zone (UTC unless a site zone is given).
     work_hour_first: int = 9
     work_hour_last: int = 18
+    report_time_zone: str = "UTC"
 
     # Owners used by billing when no scheduler mapping exists / a job is unmatched.
     default_user: str = "demo_user"

@@ -79,6 +79,13 @@ def ntz_literal(value: dt.datetime | dt.date) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def local_clock(ts: Column, zone: str | None) -> Column:
+    """The wall clock in ``zone`` of a UTC ``timestamp_ntz`` (unchanged for UTC or None)."""
+    if zone in (None, "", "UTC", "Z"):
+        return ts
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+
+
 def hour_start(ts: Column) -> Column:
     """The start of the clock hour holding ``ts``."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -95,8 +95,13 @@ def rule_counts(checked: DataFrame, rules_col: str = "failed_rules") -> DataFram
 
 
 def enrich_fact(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Fact rows plus workload type, work-hours flag, hour, weekday name and memory per utilization point."""
-    ts = F.col("timestamp")
+    """Fact rows plus workload type, work-hours flag, hour, weekday name and memory per utilization point.
+
+    Work hours, hour of day and weekday are judged on the UTC clock, or on the
+    wall clock of ``cfg.report_time_zone`` when one is set (for a site whose
+    working day is not UTC); the stored timestamp is never changed.
+    """
+    ts = tfn.local_clock(F.col("timestamp"), cfg.report_time_zone)
     u = F.col("gpu_utilization_percent")
     return fact.withColumns(
         {

@@ -160,3 +160,20 @@ def test_jobs_do_not_depend_on_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert seen[0] == seen[1] == seen[2]
+
+
+def test_work_hours_in_a_site_time_zone(spark):
+    from gpumeter.config import MeterConfig
+    from gpumeter.operators.facts import enrich_fact
+    from gpumeter.schemas import FACT_SCHEMA
+
+    # 2024-12-20 07:30 UTC is 08:30 in Berlin (before work) and 13:00 in Kolkata (work hours).
+    row = (dt.datetime(2024, 12, 20, 7, 30), "1", "0", "7", 50.0, 1.0, 24.0, 60.0, "medium", 1 / 24, 0.5)
+    fact = spark.createDataFrame([row], FACT_SCHEMA)
+    utc = enrich_fact(fact).first()
+    berlin = enrich_fact(fact, MeterConfig(report_time_zone="Europe/Berlin")).first()
+    kolkata = enrich_fact(fact, MeterConfig(report_time_zone="Asia/Kolkata")).first()
+    assert (utc.is_work_hours, utc.hour_of_day) == (False, 7)
+    assert (berlin.is_work_hours, berlin.hour_of_day) == (False, 8)
+    assert (kolkata.is_work_hours, kolkata.hour_of_day, kolkata.day_of_week) == (True, 13, "Friday")
+    assert kolkata.timestamp == dt.datetime(2024, 12, 20, 7, 30)
