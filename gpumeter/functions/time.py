@@ -19,7 +19,7 @@ def epoch() -> Column:
 
 
 # Accepted raw forms after trimming white space.
-_EPOCH_MS = r"^[0-9]+(\.[0-9]*)?$"
+_EPOCH_MS = r"^[0-9]+(\.[0-9]+)?$"
 _ISO = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?"
     r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"

@@ -350,7 +350,7 @@ WHERE d.job_id <> '0' GROUP BY 1, 2"""
 
 # -- landing lines -------------------------------------------------------------------------
 
-_EPOCH_RE = r"^[0-9]+(\.[0-9]*)?$"
+_EPOCH_RE = r"^[0-9]+(\.[0-9]+)?$"
 _ISO_RE = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
