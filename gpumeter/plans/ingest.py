@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,11 +102,14 @@ class Ingest:
     """Exactly-once ingest of landing lines into a ``TableStore``."""
 
     def __init__(self, spark: SparkSession, landing: DataFrame, store: TableStore, cfg: MeterConfig = DEFAULT_CONFIG,
-                 base_dir: str | None = None, listing: DataFrame | None = None):
+                 base_dir: str | None = None, listing: DataFrame | None = None,
+                 lines_for: Callable[[DataFrame], DataFrame] | None = None):
         """``base_dir``: a tables folder whose ledger and dimensions count as stored, read-only.
 
         ``listing``: the landing folder's file names, so files without lines are
-        recorded in the ledger with a count of 0.
+        recorded in the ledger with a count of 0. ``lines_for``: reads the lines
+        of just the given files (one ``file_name`` per row), so a run scans only
+        its batch's files instead of the whole landing folder.
         """
         self.spark = spark
         self.landing = landing
@@ -113,6 +117,7 @@ class Ingest:
         self.cfg = cfg
         self.base_dir = base_dir
         self.listing = listing
+        self.lines_for = lines_for
 
     # -- state -------------------------------------------------------------------------------
 
@@ -162,7 +167,10 @@ class Ingest:
         """
         clock = clock or self.clock_of(batch_id)
         files = self.manifest(batch_id).select("file_name")
-        lines = self.landing.join(files, "file_name", "left_semi")
+        if self.lines_for is not None:
+            lines = self.lines_for(files)
+        else:
+            lines = self.landing.join(files, "file_name", "left_semi")
         counts: dict[str, int] = {}
         fact = build_fact(lines, self.cfg).select(*FACT_WITH_FILE.fieldNames())
         fact = fact.withColumn("event_date", F.to_date("timestamp"))
@@ -218,8 +226,26 @@ def run_csv_ingest(
     clock: dt.datetime | None = None,
     cfg: MeterConfig = DEFAULT_CONFIG,
 ) -> IngestResult:
-    """Ingest a landing folder of CSV files; header-only files get a ledger row with 0 lines."""
+    """Ingest a landing folder of CSV files; header-only files get a ledger row with 0 lines.
+
+    Only the files of the batch are read: their names (one run's new files, a
+    short list like the one Spark's own file listing builds) are turned into
+    paths, so the cost of a run follows the new files, not the folder's history.
+    """
     lines = tables.read_landing_csv(spark, landing_dir)
     listing = tables.list_landing_csv(spark, landing_dir)
-    job = Ingest(spark, lines, TableStore(spark, store_dir), cfg, base_dir=base_dir, listing=listing)
+
+    def lines_for(files: DataFrame) -> DataFrame:
+        names = sorted(r.file_name for r in files.collect())
+        if not names:
+            return lines.limit(0)
+        return tables.read_landing_csv(spark, [f"{landing_dir.rstrip('/')}/{glob_escape(n)}" for n in names])
+
+    job = Ingest(spark, lines, TableStore(spark, store_dir), cfg, base_dir=base_dir, listing=listing,
+                 lines_for=lines_for)
     return job.run(clock)
+
+
+def glob_escape(name: str) -> str:
+    """A file name with the characters Hadoop path globbing treats specially escaped."""
+    return "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in name)

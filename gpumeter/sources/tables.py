@@ -74,8 +74,8 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return landing_lines(read_parquet(spark, path, LANDING_TABLE_SCHEMA, missing_ok=False))
 
 
-def read_landing_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """All ``*.csv`` files of one landing folder (not recursive), with each line's file name.
+def read_landing_csv(spark: SparkSession, landing_dir: str | list[str]) -> DataFrame:
+    """All ``*.csv`` files of one landing folder (not recursive), or the listed files, with each line's file name.
 
     Files are read with the declared raw schema and ``enforceSchema=False``, so
     Spark checks every file's header against the schema's column names and

@@ -91,6 +91,14 @@ def test_csv_ingest_records_header_only_files(spark, scratch):
     assert ledger == {"gpu_usage_c00001_20261124_010000.csv": 2, "gpu_usage_c00001_20261124_020000 (1).csv": 0}
     assert first.facts().count() == 2
     assert run_csv_ingest(spark, landing_dir, store_dir, clock=CLOCK).batch_id is None
+    # A new file, with characters that path globbing would otherwise interpret, is picked up alone.
+    with open(os.path.join(landing_dir, "gpu_usage_c00001_20261124_030000 [2].csv"), "w") as f:
+        f.write(header + "1795379581545,1,2,10.0,1024,1329\n")
+    third = run_csv_ingest(spark, landing_dir, store_dir, clock=CLOCK)
+    assert [r.file_name for r in third.batch_rows("ingest_ledger").collect()] == [
+        "gpu_usage_c00001_20261124_030000 [2].csv"
+    ]
+    assert third.facts().count() == 1
 
 
 def test_jobs_read_a_store_as_a_tables_folder(spark, sf0001, scratch):
