@@ -74,15 +74,24 @@ def job_billing(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG, *, with_job_
     return billed.select(*BILLING_COLUMNS, *(["job_type"] if with_job_type else []))
 
 
-def job_billing_from_grain(grain: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``job_billing`` computed from ``rollups.usage_grain`` partials (exact sums add up)."""
-    agg = grain.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+def job_billing_from_grain(grain: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG, *,
+                           with_job_type: bool = False) -> DataFrame:
+    """``job_billing`` computed from ``rollups.usage_grain`` partials (exact sums add up).
+
+    ``with_job_type`` needs an enriched grain (per-type counts).
+    """
+    aggs = [
         (F.sum("_sd").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds"),
         num.mean_from_sums(F.sum("_su"), F.sum("_nu"), U_UNITS).alias("gpu_utilization_percent"),
         num.mean_from_sums(F.sum("_sm"), F.sum("_nm"), M_UNITS).alias("memory_used_gb"),
         F.count_distinct("gpu_id").alias("gpu_id"),
-    )
-    return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user)).select(*BILLING_COLUMNS)
+    ]
+    if with_job_type:
+        counts = [F.sum(f"_t{i}") for i in range(len(classify.JOB_TYPES))]
+        aggs.append(classify.dominant_from_counts(counts).alias("job_type"))
+    agg = grain.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(*aggs)
+    billed = price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))
+    return billed.select(*BILLING_COLUMNS, *(["job_type"] if with_job_type else []))
 
 
 def user_mapping(bills: DataFrame, submissions: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -58,3 +58,17 @@ def job_persistence(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataF
         F.count_distinct("gpu_id").alias("gpu_id_nunique"),
     )
     return agg.withColumn("duration_hours", tfn.hours_between(F.col("timestamp_min"), F.col("timestamp_max")))
+
+
+def job_persistence_from_grain(grain: DataFrame) -> DataFrame:
+    """``job_persistence`` computed from an enriched ``rollups.usage_grain``."""
+    agg = grain.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+        F.min("_first").alias("timestamp_min"),
+        F.max("_last").alias("timestamp_max"),
+        num.round_half_even_ratio(F.sum("_su"), F.sum("_nu") * F.lit(U_UNITS)).alias("gpu_utilization_percent_mean"),
+        num.round_half_even_ratio(F.sum("_sm"), F.sum("_nm") * F.lit(M_UNITS)).alias("memory_used_gb_mean"),
+        classify.dominant_from_counts([F.sum(f"_t{i}") for i in range(len(classify.JOB_TYPES))]).alias("job_type"),
+        F.count_distinct("node_id").alias("node_id_nunique"),
+        F.count_distinct("gpu_id").alias("gpu_id_nunique"),
+    )
+    return agg.withColumn("duration_hours", tfn.hours_between(F.col("timestamp_min"), F.col("timestamp_max")))

@@ -262,26 +262,33 @@ def time_usage(fact: DataFrame, interval: str = "hourly", *, work_share: bool =
 GRAIN_KEYS = ["time_period", "job_id", "node_id", "gpu_id"]
 
 
-def usage_grain(fact: DataFrame) -> DataFrame:
+def usage_grain(fact: DataFrame, *, enriched: bool = False) -> DataFrame:
     """Additive usage partials per (clock hour, job, node, slot), the shared grain of every rollup.
 
     Rows without a timestamp land in a null hour, so entity rollups still see
     them while time rollups skip them. One scan of the fact table feeds the
     hourly, daily, node, job and billing results from this much smaller table.
+    With ``enriched`` (input from ``facts.enrich_fact``) the grain also keeps
+    per-type counts, work-hour counts, memory-per-utilization sums and the
+    first and last sample time, which the dashboard's results need.
     """
     ts = F.col("timestamp")
-    return fact.groupBy(tfn.hour_start(ts).alias("time_period"), "job_id", "node_id", "gpu_id").agg(
-        *_grain_parts(ratio=True, memory_hours=True, enriched=False, work_share=False)
-    )
+    parts = _grain_parts(ratio=True, memory_hours=True, enriched=enriched, work_share=enriched)
+    if enriched:
+        parts += [F.min(ts).alias("_first"), F.max(ts).alias("_last")]
+    return fact.groupBy(tfn.hour_start(ts).alias("time_period"), "job_id", "node_id", "gpu_id").agg(*parts)
 
 
-def time_usage_from_grain(grain: DataFrame, interval: str = "hourly") -> DataFrame:
+def time_usage_from_grain(grain: DataFrame, interval: str = "hourly", *, work_share: bool = False) -> DataFrame:
     """``time_usage`` computed from ``usage_grain`` partials."""
     hours = grain.where(F.col("time_period").isNotNull())
     bucketed = hours.withColumn("time_period", time_bucket(interval, F.col("time_period")))
+    keep = ["_sr", "_nr", "_smd", "_smpu", "_nmpu", "_t0", "_t1", "_t2", "_t3", "_first", "_last"]
+    if not work_share:
+        keep += ["_nwh", "_n"]
     agg = rollup_from_grain(
-        bucketed.drop("_sr", "_nr", "_smd"), ["time_period"], ["job_id", "node_id", "gpu_id"],
-        ratio=False, memory_hours=False,
+        bucketed.drop(*[c for c in keep if c in bucketed.columns]), ["time_period"], ["job_id", "node_id", "gpu_id"],
+        ratio=False, memory_hours=False, work_share=work_share,
     )
     return gap_fill(agg, interval, TIME_ZERO_COLUMNS)
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gpumeter.functions import numeric as num
 from gpumeter.operators import billing, facts, profiles, rollups
-from gpumeter.operators.rollups import time_usage
 from gpumeter.schemas import FACT_SCHEMA
 from gpumeter.sources import exports, tables
 from gpumeter.sources.store import TableStore, new_location
@@ -146,19 +145,24 @@ def dedupe_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def report_frames(history: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's result sets over one fact history."""
+    """The dashboard's result sets over one fact history.
+
+    Besides the enriched rows themselves, every member is derived from one
+    enriched (hour, job, node, slot) grain, computed in one scan and
+    checkpointed to the shared checkpoint folder, the way a dashboard refresh
+    would serve all its charts from one pass over the history.
+    """
     enriched = facts.enrich_fact(history)
-    time_parts = [
-        time_usage(enriched, interval, work_share=True) for interval in ("hourly", "daily")
-    ]
+    grain = rollups.usage_grain(enriched, enriched=True).checkpoint(eager=True)
+    entity = dict(ratio=True, memory_hours=True, enriched=True)
     return {
         "fact": enriched,
-        "hourly": time_parts[0],
-        "daily": time_parts[1],
-        "nodes": rollups.node_usage(enriched, enriched=True),
-        "jobs": rollups.job_usage(enriched, enriched=True),
-        "billing": billing.job_billing(history, with_job_type=True),
-        "job_persistence": profiles.job_persistence(history),
+        "hourly": rollups.time_usage_from_grain(grain, "hourly", work_share=True),
+        "daily": rollups.time_usage_from_grain(grain, "daily", work_share=True),
+        "nodes": rollups.rollup_from_grain(grain.drop("_nwh", "_n"), ["node_id"], ["job_id", "gpu_id"], **entity),
+        "jobs": rollups.rollup_from_grain(grain, ["job_id"], ["node_id", "gpu_id"], work_share=True, **entity),
+        "billing": billing.job_billing_from_grain(grain, with_job_type=True),
+        "job_persistence": profiles.job_persistence_from_grain(grain),
     }
 
 

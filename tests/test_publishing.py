@@ -65,3 +65,26 @@ def test_empty_history_reports_zero_records(spark, scratch):
     assert sorted((r.result_name, r.records, r.total_cost) for r in rows) == sorted(
         (name, 0, None) for name in publishing.RUN_RESULTS
     )
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_report_members_equal_the_single_jobs(spark, data_root, scale):
+    sf0001 = os.path.join(data_root, scale)
+    from pyspark.sql import functions as F
+
+    from tests.compare import mismatch
+
+    members = publishing.report_frames(tables.fact_history(spark, sf0001))
+    time_rows = analytics.time_usage_enriched(spark, sf0001)
+    singles = {
+        "hourly": time_rows.where(F.col("interval") == "hourly").drop("interval"),
+        "daily": time_rows.where(F.col("interval") == "daily").drop("interval"),
+        "nodes": analytics.node_usage_enriched(spark, sf0001),
+        "jobs": analytics.job_usage_enriched(spark, sf0001),
+        "billing": analytics.job_billing_enriched(spark, sf0001),
+        "job_persistence": analytics.job_persistence(spark, sf0001),
+    }
+    for name, single in singles.items():
+        got = members[name].select(*single.columns).toPandas()
+        problem = mismatch(got, single.toPandas())
+        assert problem is None, (name, problem)
