@@ -143,3 +143,22 @@ def test_evolve_schema_fills_missing_ratio(spark, fact):
     both = facts.evolve_schema(old, fact)
     assert both.count() == 13
     assert both.where(F.col("gpu_efficiency_ratio").isNull()).count() == 3
+
+
+def test_zero_utilization_has_no_memory_per_point(spark):
+    rows = [
+        (dt.datetime(2024, 12, 19, 10), "1", "0", "5", 0.0, 2.0, 24.0, 60.0, "low", 2 / 24, 0.0),
+        (dt.datetime(2024, 12, 19, 10), "1", "0", "5", 50.0, 2.0, 24.0, 60.0, "medium", 2 / 24, 0.5),
+    ]
+    enriched = facts.enrich_fact(spark.createDataFrame(rows, FACT_SCHEMA))
+    assert sorted(r.memory_per_utilization or -1 for r in enriched.collect()) == [-1, 4.0]
+    (node,) = rollups.node_usage(enriched, enriched=True).collect()
+    assert node.memory_per_utilization_mean == 4.0
+
+
+def test_dedupe_keeps_rows_differing_by_a_null(spark):
+    # Made-up rows for the test: an exact copy, a copy with a null, and a copy of that.
+    base = (dt.datetime(2024, 12, 19, 10), "1", "0", "5", 10.0, 2.0, 24.0, 60.0, "low", 2 / 24, 0.1)
+    with_null = base[:10] + (None,)
+    df = spark.createDataFrame([base, base, with_null, with_null], FACT_SCHEMA)
+    assert facts.dedupe_fact(df).count() == 2
