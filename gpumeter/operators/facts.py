@@ -102,7 +102,7 @@ def enrich_fact(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame
     working day is not UTC); the stored timestamp is never changed.
     """
     ts = tfn.local_clock(F.col("timestamp"), cfg.report_time_zone)
-    u = F.col("gpu_utilization_percent")
+    u = classify.nan_to_null(F.col("gpu_utilization_percent"))
     return fact.withColumns(
         {
             "job_type": classify.job_type(u, cfg),

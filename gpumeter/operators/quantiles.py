@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 
 
 def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    width = (hi - lo) / F.lit(float(buckets))
-    raw = F.floor((v - lo) / width).cast("int")
-    return F.when(hi > lo, F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))).otherwise(F.lit(0))
+    """Equal-width bucket of ``v`` in ``[lo, hi]``, monotone in ``v`` and clamped to the bucket range."""
+    raw = F.floor(F.try_divide((v - lo) * F.lit(float(buckets)), hi - lo))
+    clamped = F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
+    return F.when(hi > lo, clamped).otherwise(F.lit(0))
 
 
 def _refine(vals: DataFrame, cells: DataFrame, buckets: int) -> DataFrame:
@@ -116,7 +117,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     aggregate (one value per job, say), ``materialize`` checkpoints the values
     once so the aggregation is not recomputed on every pass.
     """
-    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    v = F.col(value).cast("double")
+    vals = df.select(F.col(group).alias("g"), F.when(~F.isnan(v), v).alias("v")).where(F.col("v").isNotNull())
     if materialize:
         vals = vals.checkpoint(eager=True)
     stats = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))

@@ -20,18 +20,18 @@ from gpumeter.functions import time as tfn
 
 
 def util() -> Column:
-    """The utilization column."""
-    return F.col("gpu_utilization_percent")
+    """The utilization column; a NaN reading counts as missing."""
+    return classify.nan_to_null(F.col("gpu_utilization_percent"))
 
 
 def mem() -> Column:
-    """The memory-in-use column (GB)."""
-    return F.col("memory_used_gb")
+    """The memory-in-use column (GB); a NaN reading counts as missing."""
+    return classify.nan_to_null(F.col("memory_used_gb"))
 
 
 def dur() -> Column:
-    """The sample duration column (seconds)."""
-    return F.col("duration_seconds")
+    """The sample duration column (seconds); a NaN reading counts as missing."""
+    return classify.nan_to_null(F.col("duration_seconds"))
 
 
 # Units at which sums are exact: percent to 1e-4, GB to 1/25600 (covers both
@@ -78,7 +78,7 @@ def _grain_parts(ratio: bool, memory_hours: bool, enriched: bool, work_share: bo
         num.scaled_sum(dur(), D_UNITS).alias("_sd"),
     ]
     if ratio:
-        ratio_col = F.col("gpu_efficiency_ratio")
+        ratio_col = classify.nan_to_null(F.col("gpu_efficiency_ratio"))
         parts += [num.scaled_sum(ratio_col, RATIO_UNITS).alias("_sr"), F.count(ratio_col).alias("_nr")]
     if enriched:
         mpu = F.col("memory_per_utilization")
