@@ -162,3 +162,18 @@ def test_dedupe_keeps_rows_differing_by_a_null(spark):
     with_null = base[:10] + (None,)
     df = spark.createDataFrame([base, base, with_null, with_null], FACT_SCHEMA)
     assert facts.dedupe_fact(df).count() == 2
+
+
+def test_nan_readings_count_as_missing(spark):
+    # Made-up rows for the test: one sample carries NaN readings.
+    rows = [
+        (dt.datetime(2024, 12, 19, 10), "1", "0", "5", float("nan"), float("nan"), 24.0, 60.0, "high", None, None),
+        (dt.datetime(2024, 12, 19, 10, 1), "1", "0", "5", 40.0, 2.0, 24.0, 60.0, "medium", 2 / 24, 0.4),
+    ]
+    fact = spark.createDataFrame(rows, FACT_SCHEMA)
+    (bill,) = billing.job_billing(fact).collect()
+    assert bill.gpu_utilization_percent == 40.0 and bill.memory_used_gb == 2.0 and bill.duration_seconds == 120.0
+    (hour,) = rollups.time_usage(fact, "hourly").collect()
+    assert hour.gpu_utilization_percent_mean == 40.0 and hour.gpu_utilization_percent_max == 40.0
+    types = {r.job_type for r in facts.enrich_fact(fact).collect()}
+    assert types == {"Idle", "Inference"}
