@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gpumeter.session import materialize
+
 
 def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
     """Equal-width bucket of ``v`` in ``[lo, hi]``, monotone in ``v`` and clamped to the bucket range."""
@@ -86,11 +88,11 @@ def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096, ce
     ``need`` (the rank), ``lo``/``hi`` (the group's minimum and maximum) and ``n``.
     Returns ``g``, ``tid`` and ``value``.
     """
-    cells = _settle(targets.select("g", "tid", "lo", "hi", "need", "n"), cell_limit).checkpoint(eager=True)
+    cells = materialize(_settle(targets.select("g", "tid", "lo", "hi", "need", "n"), cell_limit))
     for _ in range(max_passes):
         if cells.where(~F.col("settled") & (F.col("lo") < F.col("hi"))).isEmpty():
             break
-        cells = _settle(_refine(vals, cells, buckets), cell_limit).checkpoint(eager=True)
+        cells = materialize(_settle(_refine(vals, cells, buckets), cell_limit))
     single = cells.where(F.col("lo") == F.col("hi")).select("g", "tid", F.col("lo").alias("value"))
     small = cells.where(F.col("lo") < F.col("hi"))
     # Cells of one group often share a range (before any pass, all span the
@@ -120,7 +122,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     v = F.col(value).cast("double")
     vals = df.select(F.col(group).alias("g"), F.when(~F.isnan(v), v).alias("v")).where(F.col("v").isNotNull())
     if materialize:
-        vals = vals.checkpoint(eager=True)
+        vals = materialize(vals)
     stats = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     n1 = F.col("n") - 1
     wanted = []
@@ -147,7 +149,7 @@ def box_stats(df: DataFrame, group: str, value: str, count_name: str, *, materia
               **tuning) -> DataFrame:
     """Box-plot statistics per group: extremes, quartiles, 1.5 x IQR whiskers and outlier count."""
     if materialize:
-        df = df.select(group, value).checkpoint(eager=True)
+        df = materialize(df.select(group, value))
     q = exact_quantiles(df, group, value, (0.25, 0.5, 0.75), **tuning).select(
         group,
         F.col("n").alias(count_name),

@@ -13,6 +13,7 @@ from gpumeter.operators import billing
 from gpumeter.operators.billing import MONEY_UNITS
 from gpumeter.operators.quantiles import box_stats
 from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
+from gpumeter.session import materialize
 
 
 def kpi_headline(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -153,7 +154,7 @@ def job_duration_histogram(persistence: DataFrame, bins: int = 20) -> DataFrame:
     """Jobs per span bin and dominant type; equal-width bins from the shortest to the longest span."""
     x = F.col("duration_hours")
     # One row per job: checkpoint the spans so the bounds and the bins read them once.
-    spans = persistence.where(x.isNotNull()).select("duration_hours", "job_type").checkpoint(eager=True)
+    spans = materialize(persistence.where(x.isNotNull()).select("duration_hours", "job_type"))
     bounds = spans.select(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
     lo = bounds.getField("lo")
     hi = bounds.getField("hi")

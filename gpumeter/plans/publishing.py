@@ -19,6 +19,7 @@ from gpumeter.operators import billing, facts, profiles, rollups
 from gpumeter.schemas import FACT_SCHEMA
 from gpumeter.sources import exports, tables
 from gpumeter.sources.store import TableStore, new_location
+from gpumeter.session import materialize
 
 # The five results of a scheduled aggregation run, by export name.
 RUN_RESULTS = ("hourly_usage", "daily_usage", "node_usage", "job_usage", "billing")
@@ -32,7 +33,7 @@ def run_results(history: DataFrame) -> dict[str, DataFrame]:
     computed from that table, which is about sixty times smaller than the
     per-minute samples.
     """
-    grain = rollups.usage_grain(history).checkpoint(eager=True)
+    grain = materialize(rollups.usage_grain(history))
     entity = dict(ratio=True, memory_hours=True)
     return {
         "hourly_usage": rollups.time_usage_from_grain(grain, "hourly"),
@@ -153,7 +154,7 @@ def report_frames(history: DataFrame) -> dict[str, DataFrame]:
     would serve all its charts from one pass over the history.
     """
     enriched = facts.enrich_fact(history)
-    grain = rollups.usage_grain(enriched, enriched=True).checkpoint(eager=True)
+    grain = materialize(rollups.usage_grain(enriched, enriched=True))
     entity = dict(ratio=True, memory_hours=True, enriched=True)
     return {
         "fact": enriched,

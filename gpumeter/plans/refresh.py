@@ -26,6 +26,7 @@ from gpumeter.plans.ingest import unprocessed_files
 from gpumeter.schemas import BILLING_COLUMNS
 from gpumeter.sources import tables
 from gpumeter.sources.store import BATCH, TableStore, new_location
+from gpumeter.session import materialize
 
 VERSIONS_SCHEMA = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampNTZType())]
@@ -74,7 +75,7 @@ class BillingTable:
         """Apply lines of landing files that neither the ledger nor an earlier refresh covers."""
         current = self.current_version()
         new_files = unprocessed_files(landing, ledger).join(self.applied_files(current), "file_name", "left_anti")
-        new_files = new_files.checkpoint()
+        new_files = materialize(new_files)
         if new_files.isEmpty():
             return current
         lines = landing.join(new_files, "file_name", "left_semi")

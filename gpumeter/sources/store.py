@@ -10,39 +10,18 @@ overwrite; writing the same batch again replaces it instead of adding copies.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gpumeter.session import shared_root
 from gpumeter.sources.tables import read_parquet
 
 BATCH = "batch_id"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    On a local master with no checkpoint folder set, a fresh temporary folder
-    is created and registered; on a cluster the setting is required, because a
-    machine-local folder is not visible to the executors.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        conf = sc.getConf().get("spark.checkpoint.dir")
-        if conf:
-            sc.setCheckpointDir(conf)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="gpumeter-"))
-        else:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the job's tables")
-        root = sc.getCheckpointDir()
-    return root
-
-
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one job's tables."""
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
