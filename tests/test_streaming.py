@@ -1,6 +1,7 @@
 """Streaming jobs: restarts from the checkpoint neither lose nor repeat lines, results equal batch."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,29 @@ def test_csv_landing_stream_keeps_file_names(spark, scratch):
     rows = store.read("usage_fact", FACT_WITH_FILE).collect()
     assert sorted(r.file_name for r in rows) == sorted(names)
     assert {r.timestamp.hour for r in rows} == {23} and {r.usage_category for r in rows} == {"high"}
+
+
+def test_watermark_drops_lines_after_their_hour_closed(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+
+    def line(name, stamp, usage):
+        return (name, stamp, 1, 0, usage, 2048, 7)
+
+    # Made-up landing files for the test, delivered one per micro-batch.
+    files = [
+        [line("a.csv", "2026-11-24T09:10:00Z", 10.0), line("a.csv", "2026-11-24T12:50:00Z", 20.0)],
+        [line("b.csv", "2026-11-24T16:00:00Z", 30.0)],
+        [line("c.csv", "2026-11-24T09:40:00Z", 90.0), line("c.csv", "2026-11-24T20:00:00Z", 40.0)],
+    ]
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, LANDING_TABLE_SCHEMA)
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing_dir, f"part={i}"))
+        time.sleep(1.1)  # distinct modification times keep the files in arrival order
+    out = os.path.join(scratch, "hourly")
+    jobs.watermarked_hourly(
+        landing_table_stream(spark, os.path.join(landing_dir, "part=*"), 1), out, os.path.join(scratch, "ck"), "2 hours"
+    )
+    hours = {r.time_period.hour: r for r in spark.read.schema(HOURLY_SCHEMA).parquet(out).collect()}
+    # Hour 9 closed once the watermark (12:50 - 2 h) passed 10:00; the 09:40 line came later and is dropped.
+    assert hours[9].duration_seconds_sum == 60.0 and hours[9].gpu_utilization_percent_mean == 10.0
+    assert 12 in hours and 16 in hours and 20 not in hours
