@@ -204,21 +204,25 @@ def bills_from_state(state: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Dat
     return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))
 
 
-def cost_by_node(fact: DataFrame, bills: DataFrame) -> DataFrame:
-    """Billed cost allocated to nodes by each job's share of its GPU hours on the node.
+def cost_by_node(fact: DataFrame, bills: DataFrame, *, by_day: bool = False) -> DataFrame:
+    """Billed cost allocated to nodes (or node-days) by each job's share of its GPU hours there.
 
     A job's rounded total is split over the nodes it ran on in proportion to its
-    sample duration there, so node totals add up to the billed total. The
-    per-(job, node) partial sums are small; joining them to the bills (one row
-    per job) is left to the optimizer.
+    sample duration there, so the allocations add up to the billed total. With
+    ``by_day`` the split is per node and UTC day; samples without a timestamp
+    form a day of their own (null), so nothing is lost. The per-(job, node, day)
+    partial sums are small; joining them to the bills (one row per job) is left
+    to the optimizer.
     """
-    per_node = fact.where(F.col("job_id").isNotNull() & F.col("node_id").isNotNull()).groupBy("job_id", "node_id").agg(
-        num.scaled_sum(dur(), D_UNITS).alias("_d")
-    )
-    job_total = per_node.groupBy("job_id").agg(F.sum("_d").alias("_dj"))
-    shares = per_node.join(job_total, "job_id").join(bills.select("job_id", "total_cost"), "job_id")
-    allocated = F.when(F.col("_dj") > 0, F.col("total_cost") * F.col("_d").cast("double") / F.col("_dj").cast("double"))
-    return shares.groupBy("node_id").agg(
+    place = ["node_id"] + ([F.to_date("timestamp").alias("day")] if by_day else [])
+    keys = ["node_id"] + (["day"] if by_day else [])
+    rows = fact.where(F.col("job_id").isNotNull() & F.col("node_id").isNotNull())
+    per_place = rows.groupBy("job_id", *place).agg(num.scaled_sum(dur(), D_UNITS).alias("_d"))
+    job_total = per_place.groupBy("job_id").agg(F.sum("_d").alias("_dj"))
+    shares = per_place.join(job_total, "job_id").join(bills.select("job_id", "total_cost"), "job_id")
+    share = F.col("_d").cast("double") / F.col("_dj").cast("double")
+    allocated = F.when(F.col("_dj") > 0, F.col("total_cost") * share)
+    return shares.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("jobs"),
         (F.sum("_d").cast("double") / F.lit(D_UNITS * 3600.0)).alias("gpu_hours"),
         F.sum(allocated).alias("allocated_cost"),

@@ -349,6 +349,12 @@ def cost_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.cost_by_node(history, billing.job_billing(history))
 
 
+def cost_by_node_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed cost per node and UTC day, each job's bill split by its GPU hours there."""
+    history = _history(spark, tables_dir)
+    return billing.cost_by_node(history, billing.job_billing(history), by_day=True)
+
+
 def low_utilization_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GPU hours each job spent below 5% utilization, against all its GPU hours."""
     return billing.low_utilization_jobs(_history(spark, tables_dir))

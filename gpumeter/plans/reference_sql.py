@@ -545,7 +545,7 @@ COST_BY_NODE_SQL = f"""WITH {HISTORY},
 per_node AS (SELECT job_id, node_id, {_scaled_sum(D, D_UNITS)} AS d FROM history GROUP BY 1, 2),
 job_total AS (SELECT job_id, sum(d) AS dj FROM per_node GROUP BY 1)
 SELECT node_id, count(*) AS jobs, CAST(sum(d) AS DOUBLE) / ({D_UNITS} * 3600.0) AS gpu_hours,
-  sum(CASE WHEN dj > 0 THEN b.total_cost * CAST(d AS DOUBLE) / CAST(dj AS DOUBLE) END) AS allocated_cost
+  sum(CASE WHEN dj > 0 THEN b.total_cost * (CAST(d AS DOUBLE) / CAST(dj AS DOUBLE)) END) AS allocated_cost
 FROM per_node JOIN job_total USING (job_id) JOIN bills b USING (job_id)
 GROUP BY node_id"""
 
@@ -556,3 +556,13 @@ SELECT job_id, {_exact_sum(D, D_UNITS)} / 3600.0 AS gpu_hours,
   CASE WHEN {_exact_sum(D, D_UNITS)} <> 0 THEN 100.0 * (coalesce({_exact_sum(f'CASE WHEN {U} IS NULL OR {U} < 5.0 THEN {D} END', D_UNITS)}, 0.0) / 3600.0)
     / ({_exact_sum(D, D_UNITS)} / 3600.0) END AS low_utilization_percent
 FROM history WHERE job_id <> '0' GROUP BY job_id"""
+
+COST_BY_NODE_DAY_SQL = f"""WITH {HISTORY},
+{BILLS},
+per_place AS (SELECT job_id, node_id, CAST(timestamp AS DATE) AS day, {_scaled_sum(D, D_UNITS)} AS d
+              FROM history GROUP BY 1, 2, 3),
+job_total AS (SELECT job_id, sum(d) AS dj FROM per_place GROUP BY 1)
+SELECT node_id, day, count(*) AS jobs, CAST(sum(d) AS DOUBLE) / ({D_UNITS} * 3600.0) AS gpu_hours,
+  sum(CASE WHEN dj > 0 THEN b.total_cost * (CAST(d AS DOUBLE) / CAST(dj AS DOUBLE)) END) AS allocated_cost
+FROM per_place JOIN job_total USING (job_id) JOIN bills b USING (job_id)
+GROUP BY node_id, day"""
