@@ -566,3 +566,17 @@ SELECT node_id, day, count(*) AS jobs, CAST(sum(d) AS DOUBLE) / ({D_UNITS} * 360
   sum(CASE WHEN dj > 0 THEN b.total_cost * (CAST(d AS DOUBLE) / CAST(dj AS DOUBLE)) END) AS allocated_cost
 FROM per_place JOIN job_total USING (job_id) JOIN bills b USING (job_id)
 GROUP BY node_id, day"""
+
+QUARANTINE_STREAM_SQL = f"""WITH {LANDING},
+checked AS (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN ts IS NULL THEN 'missing_timestamp' END,
+      CASE WHEN usage_percent IS NULL THEN 'missing_utilization' END,
+      CASE WHEN memory_mb IS NULL THEN 'missing_memory' END,
+      CASE WHEN usage_percent < 0 OR usage_percent > 100 THEN 'utilization_out_of_range' END,
+      CASE WHEN memory_mb / 1024.0 < 0 OR memory_mb / 1024.0 > 24.0 THEN 'memory_out_of_range' END
+    ], lambda x: x IS NOT NULL)) AS failed_rules
+  FROM landing
+)
+SELECT file_name, raw_timestamp, node_id, gpu_id, job_id, usage_percent, memory_mb, failed_rules
+FROM checked WHERE len(failed_rules) > 0"""
