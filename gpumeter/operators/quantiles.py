@@ -111,17 +111,17 @@ def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096, ce
     return single.unionByName(picked)
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], *, materialize: bool = False,
-                    **tuning) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], *,
+                    checkpoint_input: bool = False, **tuning) -> DataFrame:
     """Per group: ``n``, ``min``, ``max`` and ``q<i>`` for each p, linear interpolation at p*(n-1).
 
     Every refinement pass reads ``df`` again. When ``df`` is itself an
-    aggregate (one value per job, say), ``materialize`` checkpoints the values
-    once so the aggregation is not recomputed on every pass.
+    aggregate (one value per job, say), ``checkpoint_input`` checkpoints the
+    values once so the aggregation is not recomputed on every pass.
     """
     v = F.col(value).cast("double")
     vals = df.select(F.col(group).alias("g"), F.when(~F.isnan(v), v).alias("v")).where(F.col("v").isNotNull())
-    if materialize:
+    if checkpoint_input:
         vals = materialize(vals)
     stats = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     n1 = F.col("n") - 1
@@ -145,10 +145,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     return out.select(*cols)
 
 
-def box_stats(df: DataFrame, group: str, value: str, count_name: str, *, materialize: bool = False,
+def box_stats(df: DataFrame, group: str, value: str, count_name: str, *, checkpoint_input: bool = False,
               **tuning) -> DataFrame:
     """Box-plot statistics per group: extremes, quartiles, 1.5 x IQR whiskers and outlier count."""
-    if materialize:
+    if checkpoint_input:
         df = materialize(df.select(group, value))
     q = exact_quantiles(df, group, value, (0.25, 0.5, 0.75), **tuning).select(
         group,

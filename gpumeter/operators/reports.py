@@ -171,7 +171,7 @@ def job_duration_histogram(persistence: DataFrame, bins: int = 20) -> DataFrame:
 def job_duration_box(persistence: DataFrame) -> DataFrame:
     """Box-plot statistics of job span per dominant type."""
     # One value per job: checkpoint the spans once rather than re-aggregating the fact per pass.
-    return box_stats(persistence, "job_type", "duration_hours", "jobs", materialize=True)
+    return box_stats(persistence, "job_type", "duration_hours", "jobs", checkpoint_input=True)
 
 
 def memory_per_utilization_box(enriched: DataFrame) -> DataFrame:
