@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gpumeter.config import DEFAULT_CONFIG
 from gpumeter.operators import approx, billing, facts, profiles, reports, rollups, workloads
 from gpumeter.operators.rollups import time_usage
+from gpumeter.session import materialize
 from gpumeter.sources import tables
 
 
@@ -87,10 +88,16 @@ def monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_usage_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly and daily usage with the share of work-hour samples, tagged by interval."""
-    enriched = _enriched(spark, tables_dir)
+    """Hourly and daily usage with the share of work-hour samples, tagged by interval.
+
+    Both intervals come from one scan: the (hour, job, node, slot) grain is
+    checkpointed once and rolled up to hours and to days.
+    """
+    grain = materialize(rollups.usage_grain(_enriched(spark, tables_dir), enriched=True))
     parts = [
-        time_usage(enriched, interval, work_share=True).select(F.lit(interval).alias("interval"), "*")
+        rollups.time_usage_from_grain(grain, interval, work_share=True).select(
+            F.lit(interval).alias("interval"), "*"
+        )
         for interval in ("hourly", "daily")
     ]
     out = parts[0].unionByName(parts[1])
