@@ -11,6 +11,9 @@ Layout:
 * ``operators``  -- DataFrame -> DataFrame building blocks (facts, rollups, billing, reports).
 * ``plans``      -- named end-to-end jobs over a folder of tables, ``f(spark, tables_dir)``.
 * ``streaming``  -- Structured Streaming versions of the ingest and the running rollups.
+* ``session``    -- recommended session settings and the shared checkpoint folder.
+
+``python -m gpumeter <job> <tables_dir> <output>`` runs any job from the command line.
 """
 
 from gpumeter.config import MeterConfig, DEFAULT_CONFIG
