@@ -580,3 +580,12 @@ checked AS (
 )
 SELECT file_name, raw_timestamp, node_id, gpu_id, job_id, usage_percent, memory_mb, failed_rules
 FROM checked WHERE len(failed_rules) > 0"""
+
+_PROFILED = ("gpu_telemetry", "usage_fact", "usage_fact_v1", "ingest_ledger", "node_dim", "job_dim", "job_submissions")
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count,
+  (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+   WHERE table_name = '{t}') AS columns"""
+    for t in _PROFILED
+)
