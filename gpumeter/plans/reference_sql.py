@@ -589,3 +589,48 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
    WHERE table_name = '{t}') AS columns"""
     for t in _PROFILED
 )
+
+_RUN_COUNTS = f"""{HISTORY},
+{BILLS},
+span AS (SELECT min(timestamp) AS lo, max(timestamp) AS hi FROM history),
+counts AS (
+  SELECT 'hourly_usage' AS result_name,
+    coalesce((SELECT CAST(date_diff('hour', date_trunc('hour', lo), date_trunc('hour', hi)) + 1 AS BIGINT) FROM span), 0)
+      AS records
+  UNION ALL SELECT 'daily_usage',
+    coalesce((SELECT CAST(date_diff('day', CAST(lo AS DATE), CAST(hi AS DATE)) + 1 AS BIGINT) FROM span), 0)
+  UNION ALL SELECT 'node_usage', (SELECT count(DISTINCT node_id) FROM history)
+  UNION ALL SELECT 'job_usage', (SELECT count(DISTINCT job_id) FROM history)
+  UNION ALL SELECT 'billing', (SELECT count(*) FROM bills)
+)"""
+
+AGGREGATION_RUN_SQL = f"""WITH {_RUN_COUNTS}
+SELECT result_name, records,
+  CASE WHEN result_name = 'billing' THEN (SELECT {_exact_sum('total_cost', 100)} FROM bills) END AS total_cost
+FROM counts"""
+
+EXPORT_CSV_SQL = f"WITH {_RUN_COUNTS}\nSELECT result_name, records AS rows_written FROM counts"
+
+PUBLISH_SNAPSHOTS_SQL = f"""WITH {_RUN_COUNTS}
+SELECT result_name || '_agg' AS table_name, r.run_id, records AS rows
+FROM counts, (VALUES ('r1'), ('r2')) AS r(run_id)
+WHERE records > 0"""
+
+REPORT_BUNDLE_SQL = f"""WITH {_RUN_COUNTS}
+SELECT 'fact' AS member, (SELECT count(*) FROM history) AS records
+UNION ALL SELECT 'hourly', records FROM counts WHERE result_name = 'hourly_usage'
+UNION ALL SELECT 'daily', records FROM counts WHERE result_name = 'daily_usage'
+UNION ALL SELECT 'nodes', records FROM counts WHERE result_name = 'node_usage'
+UNION ALL SELECT 'jobs', records FROM counts WHERE result_name = 'job_usage'
+UNION ALL SELECT 'billing', records FROM counts WHERE result_name = 'billing'
+UNION ALL SELECT 'job_persistence', records FROM counts WHERE result_name = 'job_usage'"""
+
+BACKFILL_FACT_HISTORY_SQL = f"""WITH {HISTORY}
+SELECT CAST(timestamp AS DATE) AS event_date, count(*) AS rows FROM history GROUP BY 1"""
+
+APPEND_TABLE_SQL = f"""WITH {LANDING}
+SELECT timestamp, node_id, gpu_id, job_id, gpu_utilization_percent, memory_used_gb, memory_total_gb,
+  duration_seconds, usage_category, memory_efficiency, gpu_efficiency_ratio FROM usage_fact
+UNION ALL
+SELECT timestamp, node_id, gpu_id, job_id, gpu_utilization_percent, memory_used_gb, memory_total_gb,
+  duration_seconds, usage_category, memory_efficiency, gpu_efficiency_ratio FROM ({FACT_FORM})"""
