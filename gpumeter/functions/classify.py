@@ -45,10 +45,10 @@ def job_type_predicate(u: Column, types: Iterable[str], cfg: MeterConfig = DEFAU
     filters, where a predicate on the derived label would not.
     """
     ranges = {
-        "Training": u >= cfg.training_threshold,
+        "Training": (u >= cfg.training_threshold) & ~F.isnan(u),
         "Inference": (u >= cfg.inference_threshold) & (u < cfg.training_threshold),
         "Data Processing": (u >= cfg.data_processing_threshold) & (u < cfg.inference_threshold),
-        "Idle": u.isNull() | (u < cfg.data_processing_threshold),
+        "Idle": u.isNull() | (u < cfg.data_processing_threshold) | F.isnan(u),
     }
     preds = [ranges[t] for t in types if t in ranges]
     if not preds:
@@ -73,5 +73,5 @@ def dominant_from_counts(counts: Sequence[Column]) -> Column:
 
 
 def dominant(c: Column) -> Column:
-    """Aggregate: the most frequent value, ties to the smallest; 'Unknown' for an empty group."""
-    return F.coalesce(F.mode(c, deterministic=True), F.lit(UNKNOWN_JOB_TYPE))
+    """Aggregate: the most frequent type of ``JOB_TYPES``, ties to the smallest; 'Unknown' for an empty group."""
+    return dominant_from_counts([F.count_if(c == t) for t in JOB_TYPES])

@@ -22,7 +22,7 @@ def epoch() -> Column:
 _EPOCH_MS = r"^[0-9]+(\.[0-9]+)?$"
 _ISO = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-](?:0[0-9]|1[0-4]):[0-5][0-9])?$"
 )
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the representable range.
 _MIN_MS = -62135596800000
@@ -39,7 +39,7 @@ def parse_timestamp(raw: Column) -> Column:
     Anything else, including impossible dates, gives null. Each row is judged
     on its own value only.
     """
-    s = F.trim(raw)
+    s = F.regexp_replace(raw, r"^\s+|\s+$", "")
     # Epoch milliseconds: the integer part, so '1795526473126.0' -> 1795526473126.
     ms = F.when(s.rlike(_EPOCH_MS), F.regexp_extract(s, r"^([0-9]+)", 1).try_cast("long"))
     ms_ok = ms.between(_MIN_MS, _MAX_MS)
@@ -86,6 +86,16 @@ def local_clock(ts: Column, zone: str | None) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
 
 
+def to_instant(ts: Column) -> Column:
+    """The instant of a UTC ``timestamp_ntz``, whatever the session time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch(), ts))
+
+
+def from_instant(instant: Column) -> Column:
+    """The UTC wall clock of an instant, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
+
+
 def hour_start(ts: Column) -> Column:
     """The start of the clock hour holding ``ts``."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

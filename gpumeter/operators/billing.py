@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
+from gpumeter.functions import time as tfn
 from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
 from gpumeter.schemas import BILLING_COLUMNS
 
@@ -81,9 +82,9 @@ def job_billing_from_grain(grain: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG,
     ``with_job_type`` needs an enriched grain (per-type counts).
     """
     aggs = [
-        (F.sum("_sd").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds"),
-        num.mean_from_sums(F.sum("_su"), F.sum("_nu"), U_UNITS).alias("gpu_utilization_percent"),
-        num.mean_from_sums(F.sum("_sm"), F.sum("_nm"), M_UNITS).alias("memory_used_gb"),
+        num.value(num.add_up("_sd"), D_UNITS).alias("duration_seconds"),
+        num.mean_from_sums(num.add_up("_su"), F.sum("_nu"), U_UNITS).alias("gpu_utilization_percent"),
+        num.mean_from_sums(num.add_up("_sm"), F.sum("_nm"), M_UNITS).alias("memory_used_gb"),
         F.count_distinct("gpu_id").alias("gpu_id"),
     ]
     if with_job_type:
@@ -102,19 +103,22 @@ def user_mapping(bills: DataFrame, submissions: DataFrame, cfg: MeterConfig = DE
     strategy (broadcast or shuffle) is left to the optimizer and adaptive
     execution, which measure the export's size.
     """
+    return _with_owner(bills.select("job_id"), submissions, cfg)
+
+
+def _with_owner(jobs: DataFrame, submissions: DataFrame, cfg: MeterConfig) -> DataFrame:
     subs = submissions.select(
         F.col("job_id").cast("string").alias("job_id"), F.col("user_id").alias("_owner")
     )
     has_rows = subs.select(F.count(F.lit(1)) > 0).scalar()
-    joined = bills.select("job_id").join(subs, "job_id", "left")
+    joined = jobs.join(subs, "job_id", "left")
     owner = F.when(has_rows, F.coalesce(F.col("_owner"), F.lit(cfg.unknown_user))).otherwise(F.lit(cfg.default_user))
-    return joined.select("job_id", owner.alias("user_id"))
+    return joined.select(*jobs.columns, owner.alias("user_id"))
 
 
 def bills_with_owner(bills: DataFrame, submissions: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
     """The bills with ``user_id`` replaced by the mapped owner."""
-    mapping = user_mapping(bills, submissions, cfg)
-    return bills.drop("user_id").join(mapping, "job_id", "left")
+    return _with_owner(bills.drop("user_id"), submissions, cfg)
 
 
 def cost_by_user(bills: DataFrame, submissions: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -136,7 +140,7 @@ def cost_by_job_type(enriched_bills: DataFrame) -> DataFrame:
     """
     per_type = enriched_bills.groupBy("job_type").agg(
         F.count(F.lit(1)).alias("jobs"),
-        F.coalesce(num.scaled_sum(F.col("total_cost"), MONEY_UNITS), F.lit(0)).alias("_cents"),
+        F.coalesce(num.value(num.scaled_sum(F.col("total_cost"), MONEY_UNITS), 1), F.lit(0.0)).alias("_cents"),
     )
     grand = F.sum("_cents").over(Window.partitionBy())
     share = F.when(grand != 0, F.lit(100.0) * F.col("_cents").cast("double") / grand.cast("double"))
@@ -178,15 +182,18 @@ def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
     def add(c: str) -> Column:
         return (F.coalesce(F.col(f"x.{c}"), F.lit(0)) + F.coalesce(F.col(f"y.{c}"), F.lit(0))).alias(c)
 
-    def add_nullable(c: str) -> Column:
-        both = F.col(f"x.{c}") + F.col(f"y.{c}")
-        return F.coalesce(both, F.col(f"x.{c}"), F.col(f"y.{c}")).alias(c)
+    def add_sums(c: str) -> Column:
+        def field(name: str) -> Column:
+            x, y = F.col(f"x.{c}.{name}"), F.col(f"y.{c}.{name}")
+            return F.coalesce(x + y, x, y).alias(name)
+
+        return F.struct(field("units"), field("rest")).alias(c)
 
     slots = F.array_sort(
         F.array_union(F.coalesce(F.col("x.gpu_ids"), F.array()), F.coalesce(F.col("y.gpu_ids"), F.array()))
     )
     return joined.select(
-        "job_id", add_nullable("d_units"), add_nullable("u_units"), add("u_n"), add_nullable("m_units"), add("m_n"),
+        "job_id", add_sums("d_units"), add_sums("u_units"), add("u_n"), add_sums("m_units"), add("m_n"),
         slots.alias("gpu_ids"),
     )
 
@@ -196,7 +203,7 @@ def bills_from_state(state: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Dat
     agg = state.select(
         "job_id",
         *STATE_COLUMNS,
-        (F.col("d_units").cast("double") / F.lit(float(D_UNITS))).alias("duration_seconds"),
+        num.value(F.col("d_units"), D_UNITS).alias("duration_seconds"),
         num.mean_from_sums(F.col("u_units"), F.col("u_n"), U_UNITS).alias("gpu_utilization_percent"),
         num.mean_from_sums(F.col("m_units"), F.col("m_n"), M_UNITS).alias("memory_used_gb"),
         F.size("gpu_ids").cast("long").alias("gpu_id"),
@@ -204,7 +211,7 @@ def bills_from_state(state: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> Dat
     return price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))
 
 
-def cost_by_node(fact: DataFrame, bills: DataFrame, *, by_day: bool = False) -> DataFrame:
+def cost_by_node(grain: DataFrame, bills: DataFrame, *, by_day: bool = False) -> DataFrame:
     """Billed cost allocated to nodes (or node-days) by each job's share of its GPU hours there.
 
     A job's rounded total is split over the nodes it ran on in proportion to its
@@ -212,19 +219,19 @@ def cost_by_node(fact: DataFrame, bills: DataFrame, *, by_day: bool = False) ->
     ``by_day`` the split is per node and UTC day; samples without a timestamp
     form a day of their own (null), so nothing is lost. The per-(job, node, day)
     partial sums are small; joining them to the bills (one row per job) is left
-    to the optimizer.
+    to the optimizer. ``grain`` is a stored ``rollups.usage_grain``, from which the
+    bills can be computed too.
     """
-    place = ["node_id"] + ([F.to_date("timestamp").alias("day")] if by_day else [])
+    place = ["node_id"] + ([F.to_date("time_period").alias("day")] if by_day else [])
     keys = ["node_id"] + (["day"] if by_day else [])
-    rows = fact.where(F.col("job_id").isNotNull() & F.col("node_id").isNotNull())
-    per_place = rows.groupBy("job_id", *place).agg(num.scaled_sum(dur(), D_UNITS).alias("_d"))
+    rows = grain.where(F.col("job_id").isNotNull() & F.col("node_id").isNotNull())
+    per_place = rows.groupBy("job_id", *place).agg(num.value(num.add_up("_sd"), D_UNITS).alias("_d"))
     job_total = per_place.groupBy("job_id").agg(F.sum("_d").alias("_dj"))
     shares = per_place.join(job_total, "job_id").join(bills.select("job_id", "total_cost"), "job_id")
-    share = F.col("_d").cast("double") / F.col("_dj").cast("double")
-    allocated = F.when(F.col("_dj") > 0, F.col("total_cost") * share)
+    allocated = F.when(F.col("_dj") > 0, F.col("total_cost") * (F.col("_d") / F.col("_dj")))
     return shares.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("jobs"),
-        (F.sum("_d").cast("double") / F.lit(D_UNITS * 3600.0)).alias("gpu_hours"),
+        (F.sum("_d") / F.lit(3600.0)).alias("gpu_hours"),
         F.sum(allocated).alias("allocated_cost"),
     )
 
@@ -246,3 +253,21 @@ def low_utilization_jobs(fact: DataFrame, threshold: float = 5.0, cfg: MeterConf
     return agg.withColumn(
         "low_utilization_percent", F.try_divide(F.lit(100.0) * F.col("low_utilization_gpu_hours"), F.col("gpu_hours"))
     )
+
+
+def cost_by_cluster_month(grain: DataFrame, bills: DataFrame, inventory: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Billed cost per cluster and calendar month, each job's bill split by its GPU hours there.
+
+    ``grain`` is a stored ``rollups.usage_grain``. Nodes that the inventory lacks, or
+    that have no cluster, form the cluster 'unknown'; samples without a time form a
+    month of their own (null). The costs add up to the sum of all bills.
+    """
+    month = tfn.month_label(F.col("time_period")).alias("month")
+    places = grain.groupBy("job_id", "node_id", month).agg(num.value(num.add_up("_sd"), D_UNITS).alias("seconds"))
+    totals = places.groupBy("job_id").agg(F.sum("seconds").alias("job_seconds")).join(bills.select("job_id", "total_cost"), "job_id")
+    clusters = inventory.select(F.col("node_id").cast("string").alias("node_id"), "cluster")
+    rows = places.join(totals, "job_id", "left").join(clusters, "node_id", "left")
+    share = F.try_divide(F.col("total_cost") * F.col("seconds"), F.col("job_seconds"))
+    return rows.groupBy(F.coalesce("cluster", F.lit(cfg.unknown_user)).alias("cluster"), F.col("month").alias("time_period")).agg(
+        (F.sum("seconds") / F.lit(3600.0)).alias("gpu_hours"), F.coalesce(F.sum(share), F.lit(0.0)).alias("total_cost")
+    )

@@ -15,9 +15,8 @@ from gpumeter.operators.rollups import M_UNITS, U_UNITS, mem, util
 def dominant_job_type(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each job's most frequent per-sample workload type; ties go to the alphabetically first.
 
-    ``mode`` keeps a tiny map (at most four types) per job and merges it across
-    partitions, so even a job holding a third of all rows is a cheap partial
-    aggregate.
+    One count per type and job is merged across partitions, so even a job holding
+    a third of all rows is a cheap partial aggregate.
     """
     return (
         fact.where(F.col("job_id").isNotNull())
@@ -51,8 +50,8 @@ def job_persistence(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataF
     agg = grain.groupBy("job_id").agg(
         F.min("_first").alias("timestamp_min"),
         F.max("_last").alias("timestamp_max"),
-        num.round_half_even_ratio(F.sum("_su"), F.sum("_nu") * F.lit(U_UNITS)).alias("gpu_utilization_percent_mean"),
-        num.round_half_even_ratio(F.sum("_sm"), F.sum("_nm") * F.lit(M_UNITS)).alias("memory_used_gb_mean"),
+        num.rounded_mean(num.add_up("_su"), F.sum("_nu"), U_UNITS).alias("gpu_utilization_percent_mean"),
+        num.rounded_mean(num.add_up("_sm"), F.sum("_nm"), M_UNITS).alias("memory_used_gb_mean"),
         classify.dominant_from_counts([F.sum(f"_t{i}") for i in range(len(classify.JOB_TYPES))]).alias("job_type"),
         F.count_distinct("node_id").alias("node_id_nunique"),
         F.count_distinct("gpu_id").alias("gpu_id_nunique"),
@@ -65,8 +64,8 @@ def job_persistence_from_grain(grain: DataFrame) -> DataFrame:
     agg = grain.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
         F.min("_first").alias("timestamp_min"),
         F.max("_last").alias("timestamp_max"),
-        num.round_half_even_ratio(F.sum("_su"), F.sum("_nu") * F.lit(U_UNITS)).alias("gpu_utilization_percent_mean"),
-        num.round_half_even_ratio(F.sum("_sm"), F.sum("_nm") * F.lit(M_UNITS)).alias("memory_used_gb_mean"),
+        num.rounded_mean(num.add_up("_su"), F.sum("_nu"), U_UNITS).alias("gpu_utilization_percent_mean"),
+        num.rounded_mean(num.add_up("_sm"), F.sum("_nm"), M_UNITS).alias("memory_used_gb_mean"),
         classify.dominant_from_counts([F.sum(f"_t{i}") for i in range(len(classify.JOB_TYPES))]).alias("job_type"),
         F.count_distinct("node_id").alias("node_id_nunique"),
         F.count_distinct("gpu_id").alias("gpu_id_nunique"),

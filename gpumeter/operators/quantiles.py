@@ -8,18 +8,16 @@ need the values at a few ranks, so they are found by refinement instead:
 
 1. one aggregation gives each group's count, minimum and maximum, and so the
    ranks each quantile needs (``floor`` and ``ceil`` of ``p * (n - 1)``);
-2. a *cell* is a closed value range ``[lo, hi]`` holding the wanted rank; each
-   pass splits every open cell into ``buckets`` equal-width buckets, counts the
-   values per bucket with a partial-aggregating ``groupBy`` (so a large group is
-   counted by all tasks at once), and narrows the cell to the bucket holding the
-   rank, with that bucket's actual smallest and largest value as its new range;
-3. a cell is settled when its range is a single value, or when it holds at most
-   ``cell_limit`` values, which are then ranked with a window bounded by that
-   limit.
+2. each wanted rank lies in a closed value range ``[lo, hi]``; a pass splits every
+   distinct range into ``buckets`` equal-width buckets, counts the values per
+   bucket with a partial-aggregating ``groupBy`` (so a large group is counted by
+   all tasks at once), and narrows the range to the bucket holding the rank, with
+   that bucket's actual smallest and largest value as its new ends;
+3. a rank is found when its range is a single value.
 
 Bucketing is monotone in the value, so a bucket's values are exactly those
-between its smallest and largest value: cell membership is a plain range test.
-The cell table has one row per (group, wanted rank) and is broadcast; it is
+between its smallest and largest value: membership is a plain range test.
+The ranges, at most one per group and wanted rank, are broadcast; the search is
 meant for grouping by a label with few values, such as the workload type.
 """
 
@@ -40,75 +38,37 @@ def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
     return F.when(hi > lo, clamped).otherwise(F.lit(0))
 
 
-def _refine(vals: DataFrame, cells: DataFrame, buckets: int) -> DataFrame:
-    """One pass: narrow every open cell to the bucket holding its wanted rank."""
-    open_cells = cells.where(~F.col("settled"))
-    joined = _members(vals, open_cells).select(
-        "g", "tid", "v", _bucket(F.col("v"), F.col("_lo"), F.col("_hi"), buckets).alias("b")
-    )
-    hist = joined.groupBy("g", "tid", "b").agg(
+def _refine(vals: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
+    """One pass: narrow the range of every wanted rank to the bucket holding it."""
+    ranges = wanted.select(F.col("g").alias("_g"), "lo", "hi").distinct()
+    inside = (F.col("g") == F.col("_g")) & F.col("v").between(F.col("lo"), F.col("hi"))
+    members = vals.select("g", "v").join(F.broadcast(ranges), inside)
+    bucket = _bucket(F.col("v"), F.col("lo"), F.col("hi"), buckets)
+    counts = members.groupBy("g", "lo", "hi", bucket.alias("b")).agg(
         F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
     )
-    # At most (cells x buckets) rows, one cell's buckets per window partition.
-    before = Window.partitionBy("g", "tid").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("before", F.coalesce(F.sum("c").over(before), F.lit(0)))
-    chosen = hist.join(open_cells.select("g", "tid", "need"), ["g", "tid"]).where(
-        (F.col("need") >= F.col("before")) & (F.col("need") < F.col("before") + F.col("c"))
-    )
-    narrowed = chosen.select(
-        "g",
-        "tid",
-        F.col("bmin").alias("lo"),
-        F.col("bmax").alias("hi"),
-        (F.col("need") - F.col("before")).alias("need"),
-        F.col("c").alias("n"),
-    )
-    narrowed = narrowed.withColumn("settled", F.lit(False))
-    return cells.where(F.col("settled")).unionByName(narrowed, allowMissingColumns=True)
-
-
-def _members(vals: DataFrame, cells: DataFrame) -> DataFrame:
-    """Values inside each cell's range, with the cell's ``tid``, ``_lo``, ``_hi`` and ``need``."""
-    side = cells.select(
-        F.col("g").alias("_g"), "tid", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), "need"
+    # At most (ranges x buckets) rows, one range's buckets per window partition.
+    before = Window.partitionBy("g", "lo", "hi").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("c").over(before), F.lit(0)))
+    holding = (F.col("need") >= F.col("before")) & (F.col("need") < F.col("before") + F.col("c"))
+    return counts.join(wanted, ["g", "lo", "hi"]).where(holding).select(
+        "g", "tid", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"), (F.col("need") - F.col("before")).alias("need")
     )
-    cond = (F.col("g") == F.col("_g")) & F.col("v").between(F.col("_lo"), F.col("_hi"))
-    return vals.select("g", "v").join(F.broadcast(side), cond).drop("_g")
-
 
-def _settle(cells: DataFrame, cell_limit: int) -> DataFrame:
-    return cells.withColumn("settled", (F.col("lo") == F.col("hi")) | (F.col("n") <= cell_limit))
 
-
-def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096, cell_limit: int = 1_000_000,
-                 max_passes: int = 16) -> DataFrame:
+def select_ranks(vals: DataFrame, targets: DataFrame, *, buckets: int = 4096) -> DataFrame:
     """The value at each wanted 0-based rank.
 
     ``vals``: columns ``g`` and non-null double ``v``. ``targets``: ``g``, ``tid``,
-    ``need`` (the rank), ``lo``/``hi`` (the group's minimum and maximum) and ``n``.
-    Returns ``g``, ``tid`` and ``value``.
+    ``need`` (the rank) and ``lo``/``hi`` (the group's minimum and maximum).
+    Returns ``g``, ``tid`` and ``value``. A range's smallest and largest value
+    never share a bucket, so every pass narrows it and the search ends.
     """
-    cells = materialize(_settle(targets.select("g", "tid", "lo", "hi", "need", "n"), cell_limit))
-    for _ in range(max_passes):
-        if cells.where(~F.col("settled") & (F.col("lo") < F.col("hi"))).isEmpty():
-            break
-        cells = materialize(_settle(_refine(vals, cells, buckets), cell_limit))
-    single = cells.where(F.col("lo") == F.col("hi")).select("g", "tid", F.col("lo").alias("value"))
-    small = cells.where(F.col("lo") < F.col("hi"))
-    # Cells of one group often share a range (before any pass, all span the
-    # group): rank each distinct range once and pick every wanted rank from it.
-    ranges = small.select("g", "lo", "hi").distinct().withColumn("tid", F.lit(0)).withColumn("need", F.lit(0))
-    members = _members(vals, ranges).select("g", "_lo", "_hi", "v")
-    # Each remaining range holds at most cell_limit values.
-    order = Window.partitionBy("g", "_lo", "_hi").orderBy("v")
-    ranked = members.withColumn("_r", F.row_number().over(order) - 1)
-    wanted = small.select(F.col("g").alias("_wg"), "tid", F.col("lo").alias("_wlo"), F.col("hi").alias("_whi"), "need")
-    cond = (
-        (F.col("g") == F.col("_wg")) & (F.col("_lo") == F.col("_wlo")) & (F.col("_hi") == F.col("_whi"))
-        & (F.col("_r") == F.col("need"))
-    )
-    picked = ranked.join(F.broadcast(wanted), cond).select("g", "tid", F.col("v").alias("value"))
-    return single.unionByName(picked)
+    wanted = materialize(targets.select("g", "tid", "lo", "hi", "need"))
+    while not (left := wanted.where(F.col("lo") < F.col("hi"))).isEmpty():
+        found = wanted.where(F.col("lo") == F.col("hi"))
+        wanted = materialize(found.unionByName(_refine(vals, left, buckets)))
+    return wanted.select("g", "tid", F.col("lo").alias("value"))
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], *,

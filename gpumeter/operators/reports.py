@@ -26,8 +26,8 @@ def kpi_headline(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFram
     jobs = billing.bills_from_state(billing.bill_state(fact, keep_null_job=True), cfg)
     billed = F.col("job_id").isNotNull()
     row = jobs.agg(
-        (F.coalesce(F.sum("d_units"), F.lit(0)).cast("double") / F.lit(D_UNITS * 3600.0)).alias("total_gpu_hours"),
-        num.mean_from_sums(F.sum("u_units"), F.sum("u_n"), U_UNITS).alias("avg_utilization"),
+        F.coalesce(num.value(num.add_up("d_units"), D_UNITS * 3600.0), F.lit(0.0)).alias("total_gpu_hours"),
+        num.mean_from_sums(num.add_up("u_units"), F.sum("u_n"), U_UNITS).alias("avg_utilization"),
         F.coalesce(num.exact_sum(F.when(billed, F.col("total_cost")), MONEY_UNITS), F.lit(0.0)).alias("total_cost"),
         F.count("job_id").alias("active_jobs"),
     )
@@ -40,15 +40,28 @@ def kpi_headline(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFram
     )
 
 
-def kpi_patterns(enriched: DataFrame, persistence: DataFrame) -> DataFrame:
-    """Work-hours utilization, Training share of samples, mean memory per utilization point, mean job span."""
-    span = persistence.select(F.avg("duration_hours")).scalar()
-    row = enriched.agg(
-        num.exact_mean(F.when(F.col("is_work_hours"), util()), U_UNITS).alias("work_hours_utilization"),
-        F.try_divide(
-            F.lit(100.0) * F.count_if(F.col("job_type") == "Training"), F.count(F.lit(1)).cast("double")
-        ).alias("training_percent"),
-        F.avg("memory_per_utilization").alias("avg_memory_per_utilization"),
+def kpi_patterns(enriched: DataFrame) -> DataFrame:
+    """Work-hours utilization, Training share of samples, mean memory per utilization point, mean job span.
+
+    One scan: each job's sums and first and last sample are stored, and both the
+    means and the spans come from them.
+    """
+    ts, at_work = F.col("timestamp"), F.when(F.col("is_work_hours"), util())
+    jobs = enriched.groupBy("job_id").agg(
+        num.scaled_sum(at_work, U_UNITS).alias("work_units"),
+        F.count(at_work).alias("work_n"),
+        F.count_if(F.col("job_type") == "Training").alias("training"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("memory_per_utilization").alias("mpu"),
+        F.count("memory_per_utilization").alias("mpu_n"),
+        tfn.hours_between(F.min(ts), F.max(ts)).alias("hours"),
+    )
+    jobs = materialize(jobs)
+    span = jobs.where(F.col("job_id").isNotNull()).select(F.avg("hours")).scalar()
+    row = jobs.agg(
+        num.mean_from_sums(num.add_up("work_units"), F.sum("work_n"), U_UNITS).alias("work_hours_utilization"),
+        F.try_divide(F.lit(100.0) * F.sum("training"), F.sum("n").cast("double")).alias("training_percent"),
+        F.try_divide(F.sum("mpu"), F.sum("mpu_n").cast("double")).alias("avg_memory_per_utilization"),
     )
     return row.select(
         "work_hours_utilization", "training_percent", "avg_memory_per_utilization", span.alias("avg_job_duration_hours")
@@ -107,19 +120,20 @@ def memory_vs_utilization(enriched: DataFrame) -> DataFrame:
 
 
 def filter_options(enriched: DataFrame) -> DataFrame:
-    """(dimension, value) rows offered by the report filters."""
+    """(dimension, value) rows offered by the report filters, all from one row per node and job type."""
     ts = F.col("timestamp")
+    groups = materialize(enriched.groupBy("job_type", "node_id").agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")))
 
     def option(name: str, column: str) -> Column:
         day = F.date_format(F.to_date(column), "yyyy-MM-dd")
         return F.struct(F.lit(name).alias("dimension"), day.alias("value"))
 
-    bounds = enriched.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"))
+    bounds = groups.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     dates = bounds.select(F.explode(F.array(option("first_date", "lo"), option("last_date", "hi"))).alias("o"))
     dates = dates.select("o.dimension", "o.value")
-    types = enriched.select(F.lit("job_type").alias("dimension"), F.col("job_type").alias("value")).distinct()
+    types = groups.select(F.lit("job_type").alias("dimension"), F.col("job_type").alias("value")).distinct()
     nodes = (
-        enriched.where(F.col("node_id").isNotNull())
+        groups.where(F.col("node_id").isNotNull())
         .select(F.lit("node_id").alias("dimension"), F.col("node_id").alias("value"))
         .distinct()
     )
@@ -217,7 +231,9 @@ FILE_TIME_PATTERN = r"_([0-9]{8})_([0-9]{6})(?: \([0-9]+\))?\.csv$"
 def file_write_time(name: Column) -> Column:
     """The write time (UTC) encoded in a landing file name, or null."""
     stamp = F.concat(F.regexp_extract(name, FILE_TIME_PATTERN, 1), F.regexp_extract(name, FILE_TIME_PATTERN, 2))
-    return F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
+    digits = F.when(stamp != "", stamp)
+    parts = [F.substring(digits, at, n).cast("int") for at, n in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))]
+    return F.try_make_timestamp_ntz(*parts, F.substring(digits, 13, 2).cast("decimal(8,6)"))
 
 
 def late_sample_report(landing: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ measure is rounded to two places before the hour metrics use it.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import classify
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
+from gpumeter.session import materialize
 
 
 
@@ -55,7 +57,9 @@ BASE_MEASURES = [
 
 
 def time_bucket(interval: str, ts: Column) -> Column:
-    """The label of the bucket holding ``ts``; an unknown interval means hourly."""
+    """The label of the bucket holding ``ts``; an unknown interval means hourly, with a warning."""
+    if interval not in INTERVALS:
+        warnings.warn(f"unknown interval {interval!r}: using hourly", stacklevel=2)
     if interval == "daily":
         return tfn.day_start(ts)
     if interval == "weekly":
@@ -93,8 +97,8 @@ def _grain_parts(ratio: bool, memory_hours: bool, enriched: bool, work_share: bo
 
 def _totals(partials: Sequence[str], distinct: Sequence[str]) -> list[Column]:
     """Second-level aggregates: every partial added up (or its extreme taken) once, plus distinct counts."""
-    extremes = {"_xu": F.max, "_iu": F.min, "_xm": F.max}
-    aggs = [extremes.get(c, F.sum)(F.col(c)).alias(c) for c in partials]
+    how = {"_xu": F.max, "_iu": F.min, "_xm": F.max} | dict.fromkeys(("_su", "_sm", "_sd", "_sr"), num.add_up)
+    aggs = [how.get(c, F.sum)(F.col(c)).alias(c) for c in partials]
     return aggs + [F.count_distinct(F.col(c)).alias(f"{c}_nunique") for c in distinct]
 
 
@@ -107,16 +111,16 @@ def _measures(ratio: bool, memory_hours: bool, enriched: bool, work_share: bool)
     """Final measures as a projection over the added-up partials (each aggregate computed once)."""
     c = F.col
     out = {
-        "gpu_utilization_percent_mean": num.round_half_even_ratio(c("_su"), c("_nu") * F.lit(U_UNITS)),
+        "gpu_utilization_percent_mean": num.rounded_mean(c("_su"), c("_nu"), U_UNITS),
         "gpu_utilization_percent_max": num.r2(c("_xu")),
         "gpu_utilization_percent_min": num.r2(c("_iu")),
-        "memory_used_gb_mean": num.round_half_even_ratio(c("_sm"), c("_nm") * F.lit(M_UNITS)),
+        "memory_used_gb_mean": num.rounded_mean(c("_sm"), c("_nm"), M_UNITS),
         "memory_used_gb_max": num.r2(c("_xm")),
-        "memory_used_gb_sum": num.r2(c("_sm").cast("double") / F.lit(float(M_UNITS))),
-        "duration_seconds_sum": num.r2(c("_sd").cast("double") / F.lit(float(D_UNITS))),
+        "memory_used_gb_sum": num.r2(num.value(c("_sm"), M_UNITS)),
+        "duration_seconds_sum": num.r2(num.value(c("_sd"), D_UNITS)),
     }
     if ratio:
-        out["gpu_efficiency_ratio_mean"] = num.round_half_even_ratio(c("_sr"), c("_nr") * F.lit(RATIO_UNITS))
+        out["gpu_efficiency_ratio_mean"] = num.rounded_mean(c("_sr"), c("_nr"), RATIO_UNITS)
     if enriched:
         out["memory_per_utilization_mean"] = num.r2(F.try_divide(c("_smpu"), c("_nmpu").cast("double")))
         out["job_type"] = classify.dominant_from_counts([c(f"_t{i}") for i in range(len(classify.JOB_TYPES))])
@@ -207,25 +211,30 @@ def rollup_from_grain(
 def calendar(bounds: DataFrame, interval: str) -> DataFrame:
     """Every bucket label from ``lo`` to ``hi`` (columns of the one-row ``bounds``), inclusive.
 
-    The calendar has one row per bucket of the span the data covers (about
-    8,800 rows per year of hours), generated from the one-row bounds.
+    Hours are generated day by day, so that one corrupt date far away does not
+    build an array of every hour up to it.
     """
     lo, hi = F.col("lo"), F.col("hi")
     if interval == "monthly":
         start, stop, step = F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("interval 1 month")
         labels = bounds.select(F.explode(F.sequence(start, stop, step)).alias("m"))
         return labels.select(F.last_day("m").cast("timestamp_ntz").alias("time_period"))
-    step = {"daily": "interval 1 day", "weekly": "interval 7 days"}.get(interval, "interval 1 hour")
-    labels = bounds.select(F.explode(F.sequence(lo, hi, F.expr(step))).alias("t"))
-    return labels.select(F.col("t").cast("timestamp_ntz").alias("time_period"))
+    step = F.expr("interval 7 days" if interval == "weekly" else "interval 1 day")
+    days = bounds.select("lo", "hi", F.explode(F.sequence(tfn.day_start(lo), tfn.day_start(hi), step)).alias("time_period"))
+    if interval in ("daily", "weekly"):
+        return days.select("time_period")
+    hours = F.sequence(F.col("time_period"), F.timestamp_add("HOUR", F.lit(23), F.col("time_period")), F.expr("interval 1 hour"))
+    return days.select("lo", "hi", F.explode(hours).alias("time_period")).where(F.col("time_period").between(lo, hi)).select("time_period")
 
 
 def gap_fill(agg: DataFrame, interval: str, zero_columns: Sequence[str]) -> DataFrame:
     """Left-join the bucket calendar to ``agg`` (keyed by ``time_period``) so empty buckets appear.
 
-    Empty buckets get 0 in ``zero_columns`` and null elsewhere. Bounds come from
-    the aggregate, which has one row per non-empty bucket.
+    Empty buckets get 0 in ``zero_columns`` and null elsewhere. The aggregate, one
+    row per non-empty bucket, is stored first: both the bounds and the join read
+    it, and the rows it summarizes are read once.
     """
+    agg = materialize(agg)
     bounds = agg.agg(F.min("time_period").alias("lo"), F.max("time_period").alias("hi"))
     cal = calendar(bounds, interval)
     filled = cal.join(agg, "time_period", "left")
@@ -337,14 +346,14 @@ def node_hourly_usage(fact: DataFrame) -> DataFrame:
     )
     agg = grain.groupBy("node_id", "time_period").agg(
         F.sum("_n").alias("samples"),
-        F.sum("_su").alias("_su"),
+        num.add_up("_su").alias("_su"),
         F.sum("_nu").alias("_nu"),
         F.max("_xm").alias("memory_used_gb_max"),
         F.count_distinct("job_id").alias("job_id_nunique"),
         F.count_distinct("gpu_id").alias("gpu_id_nunique"),
-        (F.sum("_sd").cast("double") / F.lit(D_UNITS * 3600.0)).alias("gpu_hours"),
+        num.value(num.add_up("_sd"), D_UNITS * 3600.0).alias("gpu_hours"),
     )
-    mean = num.round_half_even_ratio(F.col("_su"), F.col("_nu") * F.lit(U_UNITS))
+    mean = num.rounded_mean(F.col("_su"), F.col("_nu"), U_UNITS)
     return agg.select(
         "node_id", "time_period", "samples", mean.alias("gpu_utilization_percent_mean"), "memory_used_gb_max",
         "job_id_nunique", "gpu_id_nunique", "gpu_hours",

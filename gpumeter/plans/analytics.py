@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG
-from gpumeter.operators import approx, billing, facts, profiles, reports, rollups, workloads
+from gpumeter.operators import approx, billing, capacity, facts, profiles, reports, rollups, workloads
 from gpumeter.operators.rollups import time_usage
 from gpumeter.session import materialize
 from gpumeter.sources import tables
@@ -37,11 +37,6 @@ def evolve_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history(spark, tables_dir)
 
 
-def dedupe_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One copy of each distinct row of the fact history."""
-    return facts.dedupe_fact(_history(spark, tables_dir))
-
-
 def enrich_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact history rows with workload type, work-hours flag and calendar parts."""
     return _enriched(spark, tables_dir)
@@ -203,8 +198,7 @@ def kpi_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = _history(spark, tables_dir)
-    return reports.kpi_patterns(facts.enrich_fact(history), profiles.job_persistence(history))
+    return reports.kpi_patterns(_enriched(spark, tables_dir))
 
 
 def job_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,13 +310,6 @@ def late_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_sample_report(tables.landing(spark, tables_dir))
 
 
-def validate_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failures per validation rule over the landing lines in fact form, plus the valid count."""
-    fact = facts.build_fact(tables.landing(spark, tables_dir))
-    checked = fact.select(facts.validation_rules().alias("failed_rules"))
-    return facts.rule_counts(checked)
-
-
 # -- approximate aggregates -------------------------------------------------------------------
 
 
@@ -352,16 +339,33 @@ def workload_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cost_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billed cost per node, each job's bill split by its GPU hours on the node."""
-    history = _history(spark, tables_dir)
-    return billing.cost_by_node(history, billing.job_billing(history))
+    grain = materialize(rollups.usage_grain(_history(spark, tables_dir)))
+    return billing.cost_by_node(grain, billing.job_billing_from_grain(grain))
 
 
 def cost_by_node_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billed cost per node and UTC day, each job's bill split by its GPU hours there."""
-    history = _history(spark, tables_dir)
-    return billing.cost_by_node(history, billing.job_billing(history), by_day=True)
+    grain = materialize(rollups.usage_grain(_history(spark, tables_dir)))
+    return billing.cost_by_node(grain, billing.job_billing_from_grain(grain), by_day=True)
 
 
 def low_utilization_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GPU hours each job spent below 5% utilization, against all its GPU hours."""
     return billing.low_utilization_jobs(_history(spark, tables_dir))
+
+
+def cost_by_cluster_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed cost per cluster and month, by the cluster names of the node inventory."""
+    grain = materialize(rollups.usage_grain(_history(spark, tables_dir)))
+    inventory = tables.read_table(spark, tables_dir, "node_inventory")
+    return billing.cost_by_cluster_month(grain, billing.job_billing_from_grain(grain), inventory)
+
+
+def peak_gpu_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most GPUs busy at the same time on each day, and when."""
+    return capacity.peak_gpu_demand(_history(spark, tables_dir))
+
+
+def queue_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long jobs wait between submission and their first GPU sample, per declared workload."""
+    return capacity.queue_wait_report(_history(spark, tables_dir), tables.read_table(spark, tables_dir, "job_submissions"))

@@ -54,6 +54,10 @@ STORED = {
 }
 
 
+# Batch of the audit rows of the latest run without new files.
+IDLE = "idle"
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -95,7 +99,7 @@ class IngestResult:
     def batch_rows(self, name: str) -> DataFrame:
         schema = AUDIT_SCHEMA if name == "commit_audit" else STORED[name]
         df = self.store.read(name, schema, with_batch=True)
-        return df.where(F.col(BATCH) == F.lit(self.batch_id or "")).drop(BATCH)
+        return df.where(F.col(BATCH) == F.lit(self.batch_id or IDLE)).drop(BATCH)
 
 
 class Ingest:
@@ -195,6 +199,13 @@ class Ingest:
         self.store.write_batch("_commits", commit, batch_id)
         return counts
 
+    def record_idle_run(self, clock: dt.datetime) -> dict[str, int]:
+        """Audit rows of a run that found nothing new: no rows appended to any table."""
+        counts = dict.fromkeys(("usage_fact", *STORED), 0)
+        audit = self.spark.createDataFrame([(name, 0, clock) for name in counts], AUDIT_SCHEMA)
+        self.store.write_batch("commit_audit", audit, IDLE)
+        return counts
+
     def run(self, clock: dt.datetime | None = None) -> IngestResult:
         """Finish interrupted batches, then ingest every file the ledger lacks."""
         for pending in self.pending_batches():
@@ -202,7 +213,7 @@ class Ingest:
         clock = clock or utc_now()
         batch_id = self.plan(clock)
         if batch_id is None:
-            return IngestResult(None, self.store, {})
+            return IngestResult(None, self.store, self.record_idle_run(clock))
         return IngestResult(batch_id, self.store, self.apply(batch_id, clock))
 
 

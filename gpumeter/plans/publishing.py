@@ -81,12 +81,10 @@ def aggregation_run(
 ) -> DataFrame:
     """Compute, snapshot and export the five results; report rows per result and the billed total.
 
-    Each result is computed once: it is written to its ``<result>_agg``
-    snapshot under the run id (replacing an earlier publish of that run), and
-    the CSV export is written from the stored snapshot. Each result is its own
-    scan-aggregate plan over the Parquet fact files reading only the columns it
-    needs; the history is not cached, since at full scale five column-pruned
-    scans are cheaper than materializing the whole history.
+    The history is scanned once, into the grain that all five results share.
+    Each result is written to its ``<result>_agg`` snapshot under the run id
+    (replacing an earlier publish of that run), and the CSV export is written
+    from the stored snapshot.
     """
     out = _out(spark, out_dir, "aggregation")
     run = run_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
@@ -124,15 +122,15 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None
 def backfill_fact_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite old and new fact files into one table partitioned by event date; rows per partition.
 
-    Partitions are replaced, not appended to, so running the backfill again
-    leaves the counts unchanged. There is no shuffle before the write: each
-    task sorts its own rows by date and writes one file per date it holds, so
-    a busy day is written by many tasks instead of funnelled into one.
+    The whole table is replaced, so running the backfill again leaves the counts
+    unchanged, and a date that is gone from the source is gone from the table.
+    Rows are first dealt out by date into partitions of even size: most dates
+    get one file, and a busy one is still written by many tasks.
     """
     out = _out(spark, out_dir, "backfill")
     history = tables.fact_history(spark, tables_dir).withColumn("event_date", F.to_date("timestamp"))
     store = TableStore(spark, out)
-    store.overwrite("usage_fact", history, ("event_date",))
+    store.overwrite("usage_fact", history.hint("rebalance", "event_date"), ("event_date",))
     stored = spark.read.parquet(store.path("usage_fact"))
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from gpumeter.config import DEFAULT_CONFIG
 from gpumeter.operators import dimensions
-from gpumeter.operators.facts import build_fact
+from gpumeter.operators.facts import build_fact, rule_counts, validation_rules
 from gpumeter.plans.ingest import Ingest, run_ingest, unprocessed_files as _unprocessed, utc_now
 from gpumeter.schemas import FACT_COLUMNS, FACT_SCHEMA, JOB_DIM_SCHEMA
 from gpumeter.sources import tables
@@ -76,6 +76,22 @@ def upsert_dimension(spark: SparkSession, tables_dir: str, store_dir: str | None
     return inserted.where(F.col("batch_id") == F.lit(batch)).drop("batch_id")
 
 
+def validate_fact(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Separate landing lines into a fact table and a quarantine table; lines per failed rule, and valid lines.
+
+    Lines that break a rule go to ``quarantine`` with the rules they broke, all
+    others to ``usage_fact``. Both tables are replaced, so a rerun adds nothing,
+    and the counts are read back from them.
+    """
+    store = TableStore(spark, store_dir or new_location(spark, "validated"))
+    checked = build_fact(tables.landing(spark, tables_dir), DEFAULT_CONFIG).withColumn("failed_rules", validation_rules())
+    store.overwrite("quarantine", checked.where(F.size("failed_rules") > 0))
+    store.overwrite("usage_fact", checked.where(F.size("failed_rules") == 0).drop("failed_rules"))
+    failed = spark.read.schema(checked.schema).parquet(store.path("quarantine")).select("failed_rules")
+    valid = store.read("usage_fact", FACT_SCHEMA).select(F.array().cast("array<string>").alias("failed_rules"))
+    return rule_counts(failed.unionByName(valid))
+
+
 def append_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Copy ``usage_fact`` to a table, append the fact form of every landing line, read it back."""
     store = TableStore(spark, store_dir or new_location(spark, "append"))

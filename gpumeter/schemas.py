@@ -133,3 +133,7 @@ BILLING_COLUMNS = [
     "total_cost",
     "user_id",
 ]
+
+NODE_INVENTORY_SCHEMA = T.StructType(
+    [T.StructField("node_id", T.LongType()), T.StructField("node_name", T.StringType()), T.StructField("cluster", T.StringType())]
+)

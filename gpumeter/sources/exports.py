@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,14 +29,12 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def publish_snapshot(df: DataFrame, path: str, run_id: str) -> None:
-    """Store a result under ``run_id`` in its snapshot table, replacing an earlier publish of that run."""
-    (
-        df.withColumn(RUN, F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN)
-        .parquet(path)
-    )
+    """Store a result under ``run_id`` in its snapshot table, replacing an earlier publish of that run.
+
+    The run's partition folder is overwritten as a whole, so that an empty result
+    replaces earlier rows too.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{RUN}={quote(run_id, safe='')}")
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, run_id: str | None = None) -> DataFrame:

@@ -71,8 +71,8 @@ class TableStore:
         return int(obs.get["rows"])
 
     def overwrite(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Replace the whole table (or, with ``partition_by``, the partitions present in ``df``)."""
-        writer = df.write.mode("overwrite")
+        """Replace the whole table; partitions that ``df`` lacks are gone afterwards."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

@@ -23,7 +23,7 @@ from gpumeter.schemas import (
     LANDING_TABLE_SCHEMA,
     LEDGER_SCHEMA,
     NODE_DIM_SCHEMA,
-    RAW_SCHEMA,
+    NODE_INVENTORY_SCHEMA,
 )
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -34,6 +34,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "node_dim": NODE_DIM_SCHEMA,
     "job_dim": JOB_DIM_SCHEMA,
     "job_submissions": JOB_SUBMISSIONS_SCHEMA,
+    "node_inventory": NODE_INVENTORY_SCHEMA,
 }
 
 
@@ -74,23 +75,46 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return landing_lines(read_parquet(spark, path, LANDING_TABLE_SCHEMA, missing_ok=False))
 
 
-def read_landing_csv(spark: SparkSession, landing_dir: str | list[str]) -> DataFrame:
-    """All ``*.csv`` files of one landing folder (not recursive), or the listed files, with each line's file name.
+def delivered_lines(files: DataFrame) -> DataFrame:
+    """Landing lines of whole CSV files (``file_name``, ``content``), each read by its own header.
 
-    Files are read with the declared raw schema and ``enforceSchema=False``, so
-    Spark checks every file's header against the schema's column names and
-    fails on a file whose columns are renamed or reordered instead of binding
-    them by position. The base name comes from the file metadata.
+    Columns may stand in any order, and columns without a place in the raw schema
+    are ignored; a raw column that a file lacks is null. Empty fields are null, and
+    whole numbers may be written as decimals (``13046.0``). Fields are plain
+    values, quoted or not, without commas inside. Blank lines are no lines.
     """
-    df = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("pathGlobFilter", "*.csv")
-        .option("mode", "PERMISSIVE")
-        .csv(landing_dir)
+    rows = F.split(F.regexp_replace("content", "[\\r\"\ufeff]", ""), "\n")
+    header = F.transform(F.split(F.element_at(rows, 1), ","), lambda name: F.trim(name))
+    lines = files.select("file_name", header.alias("header"), F.explode(F.slice(rows, 2, F.size(rows))).alias("line"))
+    lines = lines.where(F.trim("line") != "").select("file_name", "header", F.split("line", ",").alias("fields"))
+
+    def field(name: str) -> Column:
+        place = F.array_position("header", F.lit(name)).cast("int")
+        text = F.when(place > 0, F.try_element_at("fields", place))
+        return F.when(F.trim(text) != "", text)
+
+    def whole(name: str) -> Column:
+        return F.regexp_replace(F.trim(field(name)), r"\.0*$", "")
+
+    return lines.select(
+        F.col("file_name").cast("string"),
+        field("timestamp").alias("timestamp"),
+        whole("node_id").alias("node_id"),
+        whole("gpu_id").alias("gpu_id"),
+        field("usage_percent").try_cast("double").alias("usage_percent"),
+        field("memory_mb").try_cast("double").try_cast("long").alias("memory_mb"),
+        whole("job_id").alias("job_id"),
     )
-    return landing_lines(df.withColumn("file_name", file_base_name()))
+
+
+def read_landing_csv(spark: SparkSession, landing_dir: str | list[str]) -> DataFrame:
+    """Lines of all ``*.csv`` files of one landing folder (not recursive), or of the listed files.
+
+    A file holds one node's samples of an hour, so whole files are read and each
+    is parsed by its own header.
+    """
+    files = spark.read.option("pathGlobFilter", "*.csv").text(landing_dir, wholetext=True)
+    return delivered_lines(files.select(file_base_name().alias("file_name"), F.col("value").alias("content")))
 
 
 def _decoded(name: Column) -> Column:

@@ -19,6 +19,7 @@ from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
 from gpumeter.operators import billing, facts
+from gpumeter.operators.reports import file_write_time
 from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
 from gpumeter.schemas import BILLING_COLUMNS, FACT_COLUMNS
 from gpumeter.sources.store import BATCH, TableStore
@@ -188,12 +189,19 @@ def watermarked_hourly(lines: DataFrame, path: str, checkpoint: str, lateness: s
 
     Lines arriving after their hour closed are dropped by the watermark; the
     state holds only the hours still open, so it stays bounded on an endless
-    stream. Written in append mode to a Parquet folder.
+    stream. Written in append mode to a Parquet folder. A line dated more than a
+    day after its file was written (or after now, where the file's name has no
+    time) would close all hours up to it; such lines go to ``<path>-quarantine``.
     """
     fact = facts.build_fact(lines, cfg).where(F.col("timestamp").isNotNull())
-    event = fact.withColumn("event_time", F.col("timestamp").cast("timestamp")).withWatermark("event_time", lateness)
+    now = tfn.from_instant(F.current_timestamp())
+    written = F.coalesce(file_write_time(F.col("file_name")), now)
+    ahead = F.col("timestamp") > F.timestamp_add("DAY", F.lit(1), written)
+    future = fact.where(ahead).writeStream.outputMode("append").format("parquet").option("path", f"{path}-quarantine")
+    _run(future, f"{checkpoint}-quarantine", available_now)
+    event = fact.where(~ahead).withColumn("event_time", tfn.to_instant(F.col("timestamp"))).withWatermark("event_time", lateness)
     hourly = event.groupBy(F.window("event_time", "1 hour").alias("w")).agg(*_hourly_measures())
-    out = _with_hours(hourly.withColumn("time_period", F.col("w.start").cast("timestamp_ntz"))).select(
+    out = _with_hours(hourly.withColumn("time_period", tfn.from_instant(F.col("w.start")))).select(
         *HOURLY_STREAM_COLUMNS
     )
     return _run(out.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint, available_now)

@@ -6,9 +6,10 @@ import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gpumeter.schemas import LANDING_TABLE_SCHEMA, RAW_SCHEMA
-from gpumeter.sources.tables import file_base_name, landing_lines
+from gpumeter.schemas import LANDING_TABLE_SCHEMA
+from gpumeter.sources.tables import delivered_lines, file_base_name, landing_lines
 
 
 def stream_location(path: str) -> str:
@@ -34,13 +35,8 @@ def landing_table_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 def landing_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder of CSV files as a stream, each line with its file's base name."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("pathGlobFilter", "*.csv")
-    )
+    reader = spark.readStream.option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.csv(landing_dir)
-    return landing_lines(df.withColumn("file_name", file_base_name()))
+    files = reader.text(landing_dir, wholetext=True)
+    return delivered_lines(files.select(file_base_name().alias("file_name"), F.col("value").alias("content")))

@@ -99,7 +99,7 @@ def test_kpis(fact):
     assert head.total_gpu_hours == 10.0 and head.active_jobs == 3
     assert head.avg_utilization == pytest.approx(55.49) and head.total_cost == pytest.approx(15.79)
     enriched = facts.enrich_fact(fact)
-    pat = reports.kpi_patterns(enriched, profiles.job_persistence(fact)).first()
+    pat = reports.kpi_patterns(enriched).first()
     assert pat.work_hours_utilization == pytest.approx(53.7889, abs=1e-4)
     assert pat.training_percent == pytest.approx(20.0)
     assert pat.avg_memory_per_utilization == pytest.approx(32.1473, abs=1e-4)

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from gpumeter.operators.facts import build_fact
+from gpumeter.plans import storage
 from gpumeter.plans.ingest import Ingest, run_csv_ingest, run_ingest
 from gpumeter.sources import tables
 from gpumeter.sources.store import TableStore
@@ -109,3 +110,28 @@ def test_jobs_read_a_store_as_a_tables_folder(spark, sf0001, scratch):
     from_store = analytics.job_billing(spark, scratch)
     expected = billing.job_billing(result.facts().drop("file_name"))
     _same_rows(from_store, expected)
+
+
+def test_run_without_new_files_is_audited(spark, sf0001, scratch):
+    run_ingest(spark, sf0001, scratch, CLOCK)
+    idle = run_ingest(spark, sf0001, scratch, CLOCK + dt.timedelta(hours=1))
+    rows = {r.table_name: r.records_appended for r in idle.batch_rows("commit_audit").collect()}
+    assert rows == dict.fromkeys(("usage_fact", "ingest_ledger", "node_dim", "job_dim"), 0)
+
+
+def test_dimension_upsert_inserts_each_new_job_once(spark, sf0001, scratch):
+    stored = tables.read_table(spark, sf0001, "job_dim").select("job_id")
+    new = tables.landing(spark, sf0001).select("job_id").distinct().join(stored, "job_id", "left_anti")
+    first = storage.upsert_dimension(spark, sf0001, scratch, CLOCK)
+    assert sorted(r.job_id for r in first.collect()) == sorted(r.job_id for r in new.collect())
+    assert storage.upsert_dimension(spark, sf0001, scratch, CLOCK + dt.timedelta(hours=1)).count() == 0
+
+
+def test_validation_separates_lines(spark, sf0001, scratch):
+    for _ in range(2):
+        counts = {r.rule: r.rows for r in storage.validate_fact(spark, sf0001, scratch).collect()}
+    store = TableStore(spark, scratch)
+    good = store.read("usage_fact", tables.TABLE_SCHEMAS["usage_fact"])
+    bad = spark.read.parquet(store.path("quarantine"))
+    assert good.count() == counts["valid"] and good.where("timestamp IS NULL OR gpu_utilization_percent > 100").isEmpty()
+    assert good.count() + bad.count() == tables.landing(spark, sf0001).count()

@@ -28,9 +28,9 @@ def test_quantiles_match_numpy(values):
 
 
 def test_refinement_passes_match_numpy(values):
-    # Tiny cells and few buckets force several refinement passes.
+    # Few buckets force several refinement passes.
     df, rows = values
-    got = {r.g: r for r in exact_quantiles(df, "g", "v", (0.1, 0.5, 0.99), buckets=4, cell_limit=3).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", (0.1, 0.5, 0.99), buckets=4).collect()}
     for g in ("hot", "small", "one", "tied"):
         xs = np.array([v for k, v in rows if k == g and v is not None])
         q = np.quantile(xs, [0.1, 0.5, 0.99])
