@@ -140,9 +140,12 @@ class Index:
 
     items: list[int]
     item_words: list[np.ndarray]
+    item_terms: list[frozenset[int]]
     vocabulary: Vocabulary
     weighted: np.ndarray
-    """Latent vector of each word, times its inverse document frequency; zeros for common words."""
+    """Latent vector of each word, times its inverse document frequency."""
+    useful: np.ndarray
+    """False for common words, whose vectors are zeros."""
     passages: np.ndarray
     """Unit vectors of the passages, one column each."""
     passage_item: np.ndarray
@@ -151,29 +154,37 @@ class Index:
         """Row, item position and overlap of every leak in a group of texts."""
         starts = np.searchsorted(row, np.arange(n_rows + 1))
         at, term = self.vocabulary.find(hashes)
-        useful = self.weighted[term].any(axis=1)
+        all_at, all_terms, margin = at, term, max(map(len, self.item_words))
+        useful = self.useful[term]
         at, term = at[useful], term[useful]
-        if not len(at):
-            return
         # A word lies in the window that starts in its half, and in the one before.
         half = WINDOW_WORDS // 2
         place = at - starts[row[at]]
-        stride = int(np.diff(starts).max()) // half + 2
+        stride = int(np.diff(starts).max(initial=0)) // half + 2
         window = np.concatenate([row[at] * stride + place // half + 1, row[at] * stride + place // half])
         order = np.argsort(window, kind="stable")
         window, term = window[order], np.concatenate([term, term])[order]
+        # One word alone is no passage.
+        alone = np.diff(window, prepend=-1) != 0
+        alone &= np.append(alone[1:], True)
+        window, term = window[~alone], term[~alone]
         first = np.flatnonzero(np.diff(window, prepend=-1))
-        first = first[np.diff(np.append(first, len(window))) > 1]
-        for group in np.array_split(first, len(first) // 4096 + 1):
-            if not len(group):
-                continue
-            ends = np.searchsorted(window, window[group], "right")
-            use = np.concatenate([np.arange(a, b) for a, b in zip(group, ends, strict=True)])
-            vectors = np.add.reduceat(self.weighted[term[use]], np.cumsum(ends - group) - (ends - group))
+        for i in range(0, len(first), 4096):
+            group = first[i : i + 4096]
+            end = first[i + 4096] if i + 4096 < len(first) else len(window)
+            vectors = np.add.reduceat(self.weighted[term[group[0] : end]], group - group[0])
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             hit, passage = np.nonzero(vectors @ self.passages >= LEAST_COSINE)
-            for w, item in set(zip(window[group][hit].tolist(), self.passage_item[passage].tolist(), strict=True)):
+            seen, last = frozenset(), -1
+            for w, item in sorted(set(zip(window[group][hit].tolist(), self.passage_item[passage].tolist(), strict=True))):
                 r, begin = w // stride, (w % stride - 1) * half
+                if w != last:
+                    around = np.searchsorted(all_at, [max(starts[r], starts[r] + begin - margin), min(starts[r + 1], starts[r] + begin + WINDOW_WORDS + margin)])
+                    seen, last = frozenset(all_terms[slice(*around)].tolist()), w
+                # Every word that is missing altogether is missing from the common subsequence too.
+                terms = self.item_terms[item]
+                if len(self.item_words[item]) - len(terms) + len(terms & seen) < PARAPHRASE * len(self.item_words[item]):
+                    continue
                 own = self.item_words[item]
                 near = slice(max(starts[r], starts[r] + begin - len(own)), min(starts[r + 1], starts[r] + begin + WINDOW_WORDS + len(own)))
                 overlap = common_subsequence(own, hashes[near]) / len(own)
@@ -205,7 +216,7 @@ def build_index(spark: SparkSession, docs: DataFrame, items: pa.Table) -> Index
     weighted = latent_space(spark, passages, idf) * idf[:, None]
     vectors = np.array([weighted[p].sum(axis=0) for p in passages])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Index(ids, texts, vocabulary, weighted, vectors.T.copy(), np.array(owner))
+    return Index(ids, texts, [frozenset(vocabulary.find(own)[1].tolist()) for own in texts], vocabulary, weighted, idf > 0, vectors.T.copy(), np.array(owner))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
