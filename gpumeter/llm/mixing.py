@@ -29,7 +29,7 @@ LIMIT = 3
 TOLERANCE = 1e-6
 
 #: About so many documents of a source are rounded by one task.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
