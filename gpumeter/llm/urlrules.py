@@ -96,5 +96,6 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path, the rule that decides about it (null: none) and the verdict."""
     host, path = host_and_path(F.col("url"))
     pages = read_table(spark, tables_dir, "pages").select("page_id", host.alias("host"), path.alias("path"))
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    rows = [F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict")) for host, path, verdict in RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     return pages.join(match(pages, rules), ["host", "path"], "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(DEFAULT)).alias("verdict"))
