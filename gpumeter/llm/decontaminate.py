@@ -5,7 +5,7 @@ vectors, found by a randomised decomposition of their TF-IDF matrix; document
 frequencies come from the whole corpus. Every document is cut into overlapping
 windows, which are projected into the same space and compared with all passages.
 Close pairs are then checked word by word: the longest common subsequence with
-the item must cover most of it, or half of it and its answer (its last words).
+the item must cover most of it, or half of it and its answer (its last uncommon words).
 
 Only words of the benchmark matter for a match, so that the model's size depends
 on the benchmark alone. A large benchmark is searched in blocks of items.
@@ -42,7 +42,7 @@ LEAST_COSINE = 0.35
 #: Least share of an item's words, in order, in a leaked copy and in a paraphrase with the same answer.
 VERBATIM, PARAPHRASE = 0.8, 0.5
 
-#: Last words of an item that count as its answer, and the share of them that must be there.
+#: Last words of an item, without common ones, that count as its answer, and the share of them that must be there.
 ANSWER_WORDS, ANSWER_SHARE = 6, 0.6
 
 
@@ -141,6 +141,7 @@ class Index:
     items: list[int]
     item_words: list[np.ndarray]
     item_terms: list[frozenset[int]]
+    answers: list[np.ndarray]
     vocabulary: Vocabulary
     weighted: np.ndarray
     """Latent vector of each word, times its inverse document frequency."""
@@ -188,8 +189,8 @@ class Index:
                 own = self.item_words[item]
                 near = slice(max(starts[r], starts[r] + begin - len(own)), min(starts[r + 1], starts[r] + begin + WINDOW_WORDS + len(own)))
                 overlap = common_subsequence(own, hashes[near]) / len(own)
-                answer = own[-ANSWER_WORDS:]
-                if overlap >= VERBATIM or overlap >= PARAPHRASE and common_subsequence(answer, hashes[near]) >= ANSWER_SHARE * len(answer):
+                answer = self.answers[item]
+                if overlap >= VERBATIM or overlap >= PARAPHRASE and len(answer) and common_subsequence(answer, hashes[near]) >= ANSWER_SHARE * len(answer):
                     yield r, item, overlap
 
 
@@ -216,7 +217,9 @@ def build_index(spark: SparkSession, docs: DataFrame, items: pa.Table) -> Index
     weighted = latent_space(spark, passages, idf) * idf[:, None]
     vectors = np.array([weighted[p].sum(axis=0) for p in passages])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Index(ids, texts, [frozenset(vocabulary.find(own)[1].tolist()) for own in texts], vocabulary, weighted, idf > 0, vectors.T.copy(), np.array(owner))
+    terms = [vocabulary.find(own)[1] for own in texts]
+    answers = [own[idf[t] > 0][-ANSWER_WORDS:] for own, t in zip(texts, terms, strict=True)]
+    return Index(ids, texts, [frozenset(t.tolist()) for t in terms], answers, vocabulary, weighted, idf > 0, vectors.T.copy(), np.array(owner))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
