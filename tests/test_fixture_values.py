@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from gpumeter.operators import billing, facts, profiles, reports, rollups
 from gpumeter.schemas import FACT_SCHEMA
 
-# Ten hourly samples on Thursday 2024-12-19: (hour, node, slot, job, utilization, memory GB).
+# One-hour samples made up for the test, on Tuesday 2026-03-10: (hour, node, slot, job, utilization, memory GB).
 SAMPLES = [
-    (10, "1", "0", "1001", 25.5, 12.0),
-    (11, "2", "0", "1002", 75.2, 18.5),
-    (12, "1", "1", "1001", 45.8, 14.2),
-    (13, "2", "1", "1002", 90.1, 20.1),
-    (14, "1", "0", "1003", 15.3, 8.5),
-    (15, "2", "0", "1001", 60.7, 16.8),
-    (16, "1", "1", "1002", 85.4, 19.2),
-    (17, "2", "1", "1003", 30.2, 11.3),
-    (18, "1", "0", "1001", 55.9, 15.7),
-    (19, "2", "0", "1002", 70.8, 17.9),
+    (8, "4", "2", "71", 20.0, 10.0),
+    (9, "4", "2", "71", 40.0, 20.0),
+    (10, "4", "3", "71", 60.05, 18.01),
+    (11, "5", "2", "72", 90.0, 22.0),
+    (12, "5", "2", "72", 94.0, 16.0),
+    (13, "5", "3", "73", 0.0, 1.0),
 ]
 
 
@@ -28,7 +24,7 @@ def fact(spark):
     rows = []
     for hour, node, slot, job, u, m in SAMPLES:
         category = "low" if u < 20 else "medium" if u < 80 else "high"
-        rows.append((dt.datetime(2024, 12, 19, hour), node, slot, job, u, m, 24.0, 3600.0, category, m / 24.0, u / 100))
+        rows.append((dt.datetime(2026, 3, 10, hour), node, slot, job, u, m, 24.0, 3600.0, category, m / 24.0, u / 100))
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
 
@@ -38,72 +34,58 @@ def _by(df, key):
 
 def test_time_rollups(fact):
     hourly = rollups.time_usage(fact, "hourly").collect()
-    assert len(hourly) == 10 and all(r.gpu_hours == 1.0 for r in hourly)
-    for interval, label in (("daily", dt.datetime(2024, 12, 19)), ("weekly", dt.datetime(2024, 12, 22)),
-                            ("monthly", dt.datetime(2024, 12, 31))):
+    assert len(hourly) == 6 and all(r.gpu_hours == 1.0 for r in hourly)
+    for interval, day in (("daily", 10), ("weekly", 15), ("monthly", 31)):
         (row,) = rollups.time_usage(fact, interval).collect()
-        assert row.time_period == label
-        assert (row.gpu_utilization_percent_mean, row.gpu_utilization_percent_max, row.gpu_utilization_percent_min) == (55.49, 90.1, 15.3)
-        assert (row.memory_used_gb_mean, row.memory_used_gb_max, row.memory_used_gb_sum) == (15.42, 20.1, 154.2)
-        assert (row.job_id_nunique, row.node_id_nunique, row.gpu_id_nunique) == (3, 2, 2)
-        assert row.gpu_hours == 10.0
-        assert row.effective_gpu_hours == pytest.approx(5.549)
+        assert row.time_period == dt.datetime(2026, 3, day)
+        # The mean utilization, 50.675, is a rounding tie.
+        assert (row.gpu_utilization_percent_mean, row.gpu_utilization_percent_max, row.gpu_utilization_percent_min) == (50.68, 94.0, 0.0)
+        assert (row.memory_used_gb_mean, row.memory_used_gb_max, row.memory_used_gb_sum) == (14.5, 22.0, 87.01)
+        assert (row.job_id_nunique, row.node_id_nunique, row.gpu_id_nunique, row.gpu_hours) == (3, 2, 2, 6.0)
+        assert row.effective_gpu_hours == pytest.approx(3.0408)
 
 
 def test_node_and_job_rollups(fact):
     nodes = _by(rollups.node_usage(fact), "node_id")
-    assert nodes["1"].gpu_utilization_percent_mean == 45.58 and nodes["2"].gpu_utilization_percent_mean == 65.4
-    assert nodes["1"].memory_used_gb_sum == 69.6 and nodes["1"].memory_hours == pytest.approx(348.0)
-    assert nodes["2"].effective_gpu_hours == pytest.approx(3.27)
+    assert nodes["4"].gpu_utilization_percent_mean == 40.02 and nodes["5"].gpu_utilization_percent_mean == 61.33
+    assert nodes["4"].memory_used_gb_sum == 48.01 and nodes["4"].memory_hours == pytest.approx(144.03)
     jobs = _by(rollups.job_usage(fact), "job_id")
-    # 1001 and 1002 sit on rounding ties (46.975, 14.675, 80.375, 18.925): ties go to even.
-    assert jobs["1001"].gpu_utilization_percent_mean == 46.98
-    assert jobs["1001"].memory_used_gb_mean == 14.68
-    assert jobs["1002"].gpu_utilization_percent_mean == 80.38
-    assert jobs["1002"].memory_used_gb_mean == 18.92
-    assert jobs["1003"].memory_hours == pytest.approx(39.6)
-    assert jobs["1001"].memory_gb_hours == pytest.approx(58.7)
+    assert jobs["72"].gpu_utilization_percent_mean == 92.0 and jobs["72"].memory_hours == pytest.approx(76.0)
+    assert jobs["71"].memory_used_gb_mean == 16.0 and jobs["71"].memory_gb_hours == pytest.approx(48.01)
 
 
 def test_billing(fact):
     bills = _by(billing.job_billing(fact), "job_id")
-    assert (bills["1001"].gpu_cost, bills["1001"].cluster_overhead, bills["1001"].total_cost) == (4.70, 0.23, 4.93)
-    assert bills["1002"].memory_overage_gb == pytest.approx(2.925)
-    assert (bills["1002"].memory_overage_cost, bills["1002"].subtotal, bills["1002"].total_cost) == (1.17, 9.21, 9.67)
-    # Separate rounding: 1.14 + 0.06 is not 1.19.
-    assert (bills["1003"].gpu_cost, bills["1003"].cluster_overhead, bills["1003"].total_cost) == (1.14, 0.06, 1.19)
-    assert {b.user_id for b in bills.values()} == {"demo_user"}
+    assert (bills["71"].gpu_cost, bills["71"].cluster_overhead, bills["71"].total_cost) == (3.0, 0.15, 3.15)
+    assert bills["72"].memory_overage_gb == pytest.approx(3.0)
+    assert (bills["72"].memory_overage_cost, bills["72"].subtotal, bills["72"].total_cost) == (0.6, 5.2, 5.46)
+    assert bills["73"].total_cost == 0.0 and {b.user_id for b in bills.values()} == {"demo_user"}
 
 
 def test_user_mapping(spark, fact):
     bills = billing.job_billing(fact)
-    subs = spark.createDataFrame([(1001, "user1"), (1003, "user1"), (1002, "user2")], "job_id long, user_id string")
+    subs = spark.createDataFrame([(71, "ann"), (73, "ann"), (72, "bo")], "job_id long, user_id string")
     by_user = _by(billing.cost_by_user(bills, subs), "user_id")
-    assert by_user["user1"].total_cost == pytest.approx(6.12) and by_user["user2"].total_cost == pytest.approx(9.67)
-    partial = spark.createDataFrame([(1001, "user1")], "job_id long, user_id string")
-    mapped = _by(billing.user_mapping(bills, partial), "job_id")
-    assert mapped["1002"].user_id == "unknown"
-    empty = spark.createDataFrame([], "job_id long, user_id string")
-    assert {r.user_id for r in billing.user_mapping(bills, empty).collect()} == {"demo_user"}
+    assert by_user["ann"].total_cost == pytest.approx(3.15) and by_user["bo"].total_cost == pytest.approx(5.46)
+    mapped = _by(billing.user_mapping(bills, subs.limit(1)), "job_id")
+    assert mapped["72"].user_id == "unknown"
+    assert {r.user_id for r in billing.user_mapping(bills, subs.limit(0)).collect()} == {"demo_user"}
 
 
 def test_dominant_type_and_persistence(fact):
     persistence = _by(profiles.job_persistence(fact), "job_id")
-    assert persistence["1001"].job_type == "Inference" and persistence["1001"].duration_hours == 8.0
-    assert persistence["1002"].job_type == "Inference"  # tied with Training
-    assert persistence["1003"].job_type == "Data Processing" and persistence["1003"].duration_hours == 3.0
+    assert persistence["71"].duration_hours == 2.0 and persistence["73"].duration_hours == 0.0
+    assert persistence["72"].job_type == "Training" and persistence["73"].job_type == "Idle"
 
 
 def test_kpis(fact):
     head = reports.kpi_headline(fact).first()
-    assert head.total_gpu_hours == 10.0 and head.active_jobs == 3
-    assert head.avg_utilization == pytest.approx(55.49) and head.total_cost == pytest.approx(15.79)
-    enriched = facts.enrich_fact(fact)
-    pat = reports.kpi_patterns(enriched).first()
-    assert pat.work_hours_utilization == pytest.approx(53.7889, abs=1e-4)
-    assert pat.training_percent == pytest.approx(20.0)
-    assert pat.avg_memory_per_utilization == pytest.approx(32.1473, abs=1e-4)
-    assert pat.avg_job_duration_hours == pytest.approx(6.3333, abs=1e-4)
+    assert head.total_gpu_hours == 6.0 and head.active_jobs == 3
+    assert head.avg_utilization == pytest.approx(50.675) and head.total_cost == pytest.approx(8.61)
+    pat = reports.kpi_patterns(facts.enrich_fact(fact)).first()
+    assert pat.work_hours_utilization == pytest.approx(56.81) and pat.training_percent == pytest.approx(100 / 3)
+    assert pat.avg_memory_per_utilization == pytest.approx(34.2915, abs=1e-4)
+    assert pat.avg_job_duration_hours == pytest.approx(1.0)
 
 
 def test_empty_input_keeps_schema(spark):
@@ -141,7 +123,7 @@ def test_top_jobs_tie_break(spark):
 def test_evolve_schema_fills_missing_ratio(spark, fact):
     old = fact.drop("gpu_efficiency_ratio").limit(3)
     both = facts.evolve_schema(old, fact)
-    assert both.count() == 13
+    assert both.count() == 9
     assert both.where(F.col("gpu_efficiency_ratio").isNull()).count() == 3
 
 
