@@ -1,6 +1,5 @@
 """Corpus operators against brute-force versions on small made-up texts, odd rows included."""
 
-import hashlib
 import random
 import re
 
@@ -21,7 +20,7 @@ def _text(n):
     return " ".join(_word() for _ in range(n))
 
 
-def _docs(spark, texts, **columns):
+def _docs(spark, texts):
     """Documents numbered from 0, with columns whose names clash with those the operators use."""
     rows = [(i, t, "x", "y") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id bigint, text string, class_id string, node string")
