@@ -75,6 +75,14 @@ def job_billing(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG, *, with_job_
     return billed.select(*BILLING_COLUMNS, *(["job_type"] if with_job_type else []))
 
 
+def monthly_bills(fact: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One bill per job and calendar month (``time_period``: midnight of its last day), from that month's rows alone."""
+    month = tfn.month_label(F.col("timestamp")).alias("time_period")
+    agg = fact.where(F.col("job_id").isNotNull() & F.col("timestamp").isNotNull()).groupBy("job_id", month).agg(*job_bill_aggs())
+    billed = price(agg, cfg).withColumn("user_id", F.lit(cfg.default_user))
+    return billed.select("time_period", *BILLING_COLUMNS)
+
+
 def job_billing_from_grain(grain: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG, *,
                            with_job_type: bool = False) -> DataFrame:
     """``job_billing`` computed from ``rollups.usage_grain`` partials (exact sums add up).

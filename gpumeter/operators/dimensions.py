@@ -44,6 +44,23 @@ def first_per_key(candidates: DataFrame, key: str) -> DataFrame:
     return picked.select(key, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
+def with_scheduler_records(job_dim: DataFrame, submissions: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per job of ``job_dim``, with owner, workload and submission time from the scheduler's export.
+
+    What the export lacks is 'unknown'; a job without a record keeps its earliest
+    stored submission time. Submitted jobs that ``job_dim`` lacks add no rows.
+    """
+    jobs = job_dim.groupBy("job_id").agg(F.min("submission_time").alias("stored_time"))
+    records = submissions.select(F.col("job_id").cast("string").alias("job_id"), "user_id", "workload", "submitted_at")
+    unknown = F.lit(cfg.unknown_user)
+    return jobs.join(records, "job_id", "left").select(
+        "job_id",
+        F.coalesce("user_id", unknown).alias("user"),
+        F.coalesce("workload", unknown).alias("job_type"),
+        F.coalesce("submitted_at", "stored_time").alias("submission_time"),
+    )
+
+
 def insert_if_absent(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Candidate rows whose key the stored table lacks, one per key. Stored rows are never changed."""
     return first_per_key(candidates.where(F.col(key).isNotNull()), key).join(

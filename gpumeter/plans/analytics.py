@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG
-from gpumeter.operators import approx, billing, capacity, facts, profiles, reports, rollups, workloads
+from gpumeter.operators import approx, billing, capacity, facts, forecast, occupancy, profiles, reports, rollups, workloads
 from gpumeter.operators.rollups import time_usage
 from gpumeter.session import materialize
 from gpumeter.sources import tables
@@ -366,6 +366,16 @@ def peak_gpu_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capacity.peak_gpu_demand(_history(spark, tables_dir))
 
 
+def gpu_occupancy_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which job held which GPU from when to when, idle spells included."""
+    return occupancy.gpu_occupancy_log(_history(spark, tables_dir))
+
+
+def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy GPU hours per hour of the coming week, with a backtest on the last one; logs the backtest's error."""
+    return forecast.capacity_forecast(_history(spark, tables_dir))
+
+
 def queue_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long jobs wait between submission and their first GPU sample, per declared workload."""
     return capacity.queue_wait_report(_history(spark, tables_dir), tables.read_table(spark, tables_dir, "job_submissions"))

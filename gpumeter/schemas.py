@@ -134,6 +134,9 @@ BILLING_COLUMNS = [
     "user_id",
 ]
 
-NODE_INVENTORY_SCHEMA = T.StructType(
+# Landing files as delivered: the whole text of each.
+LANDING_FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("content", T.StringType())])
+
+NODE_INVENTORY_SCHEMA =T.StructType(
     [T.StructField("node_id", T.LongType()), T.StructField("node_name", T.StringType()), T.StructField("cluster", T.StringType())]
 )

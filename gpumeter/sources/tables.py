@@ -75,11 +75,12 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return landing_lines(read_parquet(spark, path, LANDING_TABLE_SCHEMA, missing_ok=False))
 
 
-def delivered_lines(files: DataFrame) -> DataFrame:
+def delivered_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Landing lines of whole CSV files (``file_name``, ``content``), each read by its own header.
 
     Columns may stand in any order, and columns without a place in the raw schema
-    are ignored; a raw column that a file lacks is null. Empty fields are null, and
+    are ignored, except for the measurements named in ``extra``; a column that a
+    file lacks is null. Empty fields are null, and
     whole numbers may be written as decimals (``13046.0``). Fields are plain
     values, quoted or not, without commas inside. Blank lines are no lines.
     """
@@ -104,6 +105,7 @@ def delivered_lines(files: DataFrame) -> DataFrame:
         field("usage_percent").try_cast("double").alias("usage_percent"),
         field("memory_mb").try_cast("double").try_cast("long").alias("memory_mb"),
         whole("job_id").alias("job_id"),
+        *[field(name).try_cast("double").alias(name) for name in extra],
     )
 
 
