@@ -23,13 +23,14 @@ def connected(edges: DataFrame) -> DataFrame:
         # Larger neighbours, and the node itself, move to the smallest neighbour.
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         own = least.where("least < a").select("a", F.col("least").alias("b"))
-        star = larger.unionByName(own).distinct()
+        star = larger.unionByName(own)
         # Then each node keeps its smallest parent, and its other parents move there too.
         lowest = star.groupBy("a").agg(F.min("b").alias("least"))
         parents = star.join(lowest, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         after = materialize(lowest.select("a", F.col("least").alias("b")).unionByName(parents).distinct())
-        roots = after.select("b").distinct()
         # Done once every node has one parent and no parent has a parent.
-        if after.join(roots.withColumnRenamed("b", "a"), "a", "left_semi").isEmpty():
+        ends = after.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("child")), F.struct(F.col("b").alias("node"), F.lit(0).alias("child")))).alias("end"))
+        if ends.groupBy("end.node").agg(F.min("end.child").alias("low"), F.max("end.child").alias("high")).where("low < high").isEmpty():
+            roots = after.select("b").distinct()
             return after.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots.select(F.col("b").alias("node"), F.col("b").alias("root")))
         edges = after

@@ -32,7 +32,7 @@ def few(df: DataFrame) -> DataFrame:
 
     The rows are counted first; a larger table is left to a shuffled join.
     """
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def bounded_sample(df: DataFrame, key: str, bound: int) -> DataFrame:
