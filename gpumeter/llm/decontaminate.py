@@ -5,7 +5,10 @@ vectors, found by a randomised decomposition of their TF-IDF matrix; document
 frequencies come from the whole corpus. Every document is cut into overlapping
 windows, which are projected into the same space and compared with all passages.
 Close pairs are then checked word by word: the longest common subsequence with
-the item must cover most of it, or half of it and its answer (its last uncommon words).
+the item must cover most of it, or half of it and its answer (the last of its less common words).
+
+Every word has a weight, however common: copies of a passage in many documents make
+its words common, and the passage must still be found.
 
 Only words of the benchmark matter for a match, so that the model's size depends
 on the benchmark alone. A large benchmark is searched in blocks of items.
@@ -33,16 +36,13 @@ PASSAGE_WORDS, WINDOW_WORDS = 48, 96
 #: Dimensions of the latent space, and passes that sharpen it.
 DIMENSIONS, POWER_STEPS = 96, 2
 
-#: Words in a larger share of the documents say nothing about a passage.
-COMMON = 0.05
-
-#: Least cosine of a window and a passage that are compared word by word.
-LEAST_COSINE = 0.35
+#: Least share of a passage's vector that a window compared word by word holds. Other words of the window don't lower it, as they would a cosine.
+LEAST_HELD = 0.35
 
 #: Least share of an item's words, in order, in a leaked copy and in a paraphrase with the same answer.
 VERBATIM, PARAPHRASE = 0.8, 0.5
 
-#: Last words of an item, without common ones, that count as its answer, and the share of them that must be there.
+#: Last words of an item, out of the less common half of its words, that count as its answer, and the share of them that must be there.
 ANSWER_WORDS, ANSWER_SHARE = 6, 0.6
 
 
@@ -134,21 +134,45 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each ``begin`` up to its ``end``, and the position of the range that each comes from."""
+    size = end - begin
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size), owner
+
+
+@dataclass
+class Terms:
+    """The word numbers of several texts, one after the other."""
+
+    terms: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray]) -> Terms:
+        return cls(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+
+    def share_in(self, text: np.ndarray, seen: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Share of the words of each ``text`` that row ``place`` of ``seen`` (places by words) has."""
+        at, pair = _ranges(self.ends[text], self.ends[text + 1])
+        found = np.bincount(pair, seen[place[pair], self.terms[at]], len(text))
+        return found / (self.ends[text + 1] - self.ends[text])
+
+
 @dataclass
 class Index:
     """All that is needed to find a block of items in a document."""
 
     items: list[int]
     item_words: list[np.ndarray]
-    item_terms: list[frozenset[int]]
+    item_terms: Terms
     answers: list[np.ndarray]
+    answer_terms: Terms
     vocabulary: Vocabulary
     weighted: np.ndarray
     """Latent vector of each word, times its inverse document frequency."""
-    useful: np.ndarray
-    """False for common words, whose vectors are zeros."""
     passages: np.ndarray
-    """Unit vectors of the passages, one column each."""
+    """Vectors of the passages over their squared lengths, one column each: times a window's vector, the share that it holds."""
     passage_item: np.ndarray
 
     def search(self, row: np.ndarray, hashes: np.ndarray, n_rows: int) -> Iterator[tuple[int, int, float]]:
@@ -156,8 +180,6 @@ class Index:
         starts = np.searchsorted(row, np.arange(n_rows + 1))
         at, term = self.vocabulary.find(hashes)
         all_at, all_terms, margin = at, term, max(map(len, self.item_words))
-        useful = self.useful[term]
-        at, term = at[useful], term[useful]
         # A word lies in the window that starts in its half, and in the one before.
         half = WINDOW_WORDS // 2
         place = at - starts[row[at]]
@@ -170,27 +192,28 @@ class Index:
         alone &= np.append(alone[1:], True)
         window, term = window[~alone], term[~alone]
         first = np.flatnonzero(np.diff(window, prepend=-1))
-        for i in range(0, len(first), 4096):
-            group = first[i : i + 4096]
-            end = first[i + 4096] if i + 4096 < len(first) else len(window)
+        for i in range(0, len(first), 512):
+            group = first[i : i + 512]
+            end = first[i + 512] if i + 512 < len(first) else len(window)
             vectors = np.add.reduceat(self.weighted[term[group[0] : end]], group - group[0])
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            hit, passage = np.nonzero(vectors @ self.passages >= LEAST_COSINE)
-            seen, last = frozenset(), -1
-            for w, item in sorted(set(zip(window[group][hit].tolist(), self.passage_item[passage].tolist(), strict=True))):
-                r, begin = w // stride, (w % stride - 1) * half
-                if w != last:
-                    around = np.searchsorted(all_at, [max(starts[r], starts[r] + begin - margin), min(starts[r + 1], starts[r] + begin + WINDOW_WORDS + margin)])
-                    seen, last = frozenset(all_terms[slice(*around)].tolist()), w
-                # Every word that is missing altogether is missing from the common subsequence too.
-                terms = self.item_terms[item]
-                if len(self.item_words[item]) - len(terms) + len(terms & seen) < PARAPHRASE * len(self.item_words[item]):
-                    continue
+            hit, passage = np.nonzero(vectors @ self.passages >= LEAST_HELD)
+            hit, item = np.divmod(np.unique(hit * len(self.items) + self.passage_item[passage]), len(self.items))
+            # Words that are missing altogether are missing from the common subsequences too.
+            r, begin = window[group] // stride, (window[group] % stride - 1) * half
+            around = [np.maximum(starts[r], starts[r] + begin - margin), np.minimum(starts[r + 1], starts[r] + begin + WINDOW_WORDS + margin)]
+            near, place = _ranges(*np.searchsorted(all_at, around))
+            seen = np.zeros((len(group), len(self.vocabulary.hashes)), bool)
+            seen[place, all_terms[near]] = True
+            share = self.item_terms.share_in(item, seen, hit)
+            some = share >= PARAPHRASE
+            hit, item, share = hit[some], item[some], share[some]
+            some = (share >= VERBATIM) | (self.answer_terms.share_in(item, seen, hit) >= ANSWER_SHARE)
+            for r, begin, item in zip(r[hit[some]].tolist(), begin[hit[some]].tolist(), item[some].tolist(), strict=True):
                 own = self.item_words[item]
                 near = slice(max(starts[r], starts[r] + begin - len(own)), min(starts[r + 1], starts[r] + begin + WINDOW_WORDS + len(own)))
                 overlap = common_subsequence(own, hashes[near]) / len(own)
                 answer = self.answers[item]
-                if overlap >= VERBATIM or overlap >= PARAPHRASE and len(answer) and common_subsequence(answer, hashes[near]) >= ANSWER_SHARE * len(answer):
+                if overlap >= VERBATIM or overlap >= PARAPHRASE and common_subsequence(answer, hashes[near]) >= ANSWER_SHARE * len(answer):
                     yield r, item, overlap
 
 
@@ -207,7 +230,7 @@ def build_index(spark: SparkSession, docs: DataFrame, items: pa.Table) -> Index
         return None
     vocabulary = Vocabulary.of(np.concatenate(texts))
     counts, n_docs = document_frequencies(docs, vocabulary)
-    idf = np.where(counts <= max(COMMON * n_docs, 1), np.log((1 + n_docs) / (1 + counts)) + 1, 0).astype(np.float32)
+    idf = (np.log((1 + n_docs) / (1 + counts)) + 1).astype(np.float32)
     passages, owner = [], []
     for item, own in enumerate(texts):
         terms = vocabulary.find(own)[1]
@@ -216,10 +239,10 @@ def build_index(spark: SparkSession, docs: DataFrame, items: pa.Table) -> Index
             owner.append(item)
     weighted = latent_space(spark, passages, idf) * idf[:, None]
     vectors = np.array([weighted[p].sum(axis=0) for p in passages])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vectors /= np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-9)
     terms = [vocabulary.find(own)[1] for own in texts]
-    answers = [own[idf[t] > 0][-ANSWER_WORDS:] for own, t in zip(texts, terms, strict=True)]
-    return Index(ids, texts, [frozenset(t.tolist()) for t in terms], answers, vocabulary, weighted, idf > 0, vectors.T.copy(), np.array(owner))
+    answers = [t[idf[t] >= np.median(idf[t])][-ANSWER_WORDS:] for t in terms]
+    return Index(ids, texts, Terms.of(terms), [vocabulary.hashes[a] for a in answers], Terms.of(answers), vocabulary, weighted, vectors.T.copy(), np.array(owner))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

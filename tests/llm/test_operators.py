@@ -88,6 +88,16 @@ def test_leaks_verbatim_and_paraphrased(spark):
     assert decontaminate.find_leaks(_docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_leaks_of_items_whose_words_are_common(spark):
+    everyday = sorted({_word() for _ in range(40)})[:16]
+    items = [_text(20), " ".join(reversed(everyday))]
+    texts = [f"{_text(60)} {' '.join(everyday)} {_text(60)}" for _ in range(60)]
+    texts = [f"{text} {items[0]}" if i % 3 == 0 else text for i, text in enumerate(texts)]
+    texts[1] += " " + items[1]
+    found = decontaminate.find_leaks(_docs(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(0, 60, 3)} | {(1, 1)}
+
+
 def test_common_subsequence_matches_table(spark):
     import numpy as np
 
