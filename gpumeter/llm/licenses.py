@@ -4,7 +4,8 @@ A paragraph is a line. A logistic regression over word n-grams tells licence
 families from each other and from ordinary text. It learns from altered copies of
 each family's usual notices, and from paragraphs of the corpus itself that don't
 speak of licences. A prediction counts only if the paragraph also repeats enough
-of one of the family's notices.
+of one of the family's notices. Consecutive lines that don't hold a notice each, but
+look like parts of one, are read together, as notices are often wrapped.
 """
 
 from __future__ import annotations
@@ -43,7 +44,10 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "Proprietary": ("All rights reserved. No part of this publication may be reproduced or distributed without prior written permission.",),
+    "Proprietary": (
+        "All rights reserved.",
+        "All rights reserved. No part of this publication may be reproduced or distributed without prior written permission.",
+    ),
 }
 
 #: Class of ordinary paragraphs.
@@ -97,8 +101,29 @@ def _notice_pairs() -> list[list[np.ndarray]]:
     return [[np.unique(w.grams(1)[1]) for notice in notices for w in words(pa.array([notice]))] for notices in NOTICES.values()]
 
 
+def _wrapped(w: Words, lines: np.ndarray, whole: np.ndarray, notices: list[list[np.ndarray]]) -> Iterator[tuple[int, int]]:
+    """Row and family (from 0) of every notice that is spread over neighbours among ``lines``, or the lines next to them.
+
+    Lines that are ``whole`` notices take no part.
+    """
+    row = w.row[np.searchsorted(w.paragraph, lines)]
+    for run in np.split(np.arange(len(lines)), np.flatnonzero((np.diff(lines) != 1) | (np.diff(row) != 0)) + 1):
+        if not len(run):
+            continue
+        own = np.arange(*np.searchsorted(w.paragraph, [lines[run[0]] - 1, lines[run[-1]] + 2]))
+        own = own[(w.row[own] == row[run[0]]) & ~np.isin(w.paragraph[own], whole)]
+        pairs = Words(0, 1, w.row[own], w.hash[own], w.stem[own], w.paragraph[own]).grams(1)[1]
+        while True:
+            # Families share phrases: the notice that fits best takes its pairs from the others.
+            share, _, family, notice = max((np.isin(n, pairs).mean(), len(n), k, i) for k, family in enumerate(notices) for i, n in enumerate(family))
+            if share < LEAST_SHARE:
+                break
+            yield int(row[run[0]]), family
+            pairs = pairs[~np.isin(pairs, notices[family][notice])]
+
+
 def find_licenses(docs: DataFrame, model: ftrl.Model) -> DataFrame:
-    """``doc_id``, ``licenses`` (families in alphabetical order) and ``n_notices`` (paragraphs) of every row.
+    """``doc_id``, ``licenses`` (families in alphabetical order) and ``n_notices`` (their number) of every row.
 
     Null and empty texts have none.
     """
@@ -119,11 +144,15 @@ def find_licenses(docs: DataFrame, model: ftrl.Model) -> DataFrame:
                 sums = np.stack([np.bincount(at, model.weights[hits & 0xFFFFFFFF, k], len(paragraph)) for k in range(len(NOTICES))], axis=1)
                 p = model.probabilities(sums)
                 best = p.argmax(axis=1)
+                whole = np.zeros(len(paragraph), bool)
                 for i in np.flatnonzero((best > 0) & (p.max(axis=1) >= LEAST_PROBABILITY)):
                     own = slice(*np.searchsorted(w.paragraph, [paragraph[i], paragraph[i] + 1]))
                     pairs = Words(0, 1, w.row[own], w.hash[own], w.stem[own], w.paragraph[own]).grams(1)[1]
                     if max(np.isin(n, pairs).mean() for n in notices[best[i] - 1]) >= LEAST_SHARE:
                         found[w.first + w.row[own][0]].append(model.classes[best[i]])
+                        whole[i] = True
+                for row, family in _wrapped(w, paragraph[(best > 0) & ~whole], paragraph[whole], notices):
+                    found[w.first + row].append(model.classes[family + 1])
             names = [[f for f in families if f in own] for own in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.list_(pa.string())), pa.array([len(x) for x in found], pa.int32())], names=["doc_id", "licenses", "n_notices"])
 

@@ -196,3 +196,18 @@ def test_licenses(spark):
     docs = _docs(spark, texts + [_text(40) for _ in range(60)])
     got = _by_id(licenses.find_licenses(docs, licenses.fit(docs)))
     assert [got[i].licenses for i in range(6)] == [["MIT"], ["CC BY-NC"], [], [], [], []]
+
+
+def test_short_and_wrapped_license_notices(spark):
+    notices = [
+        "All rights reserved.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the Software), to deal",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License",
+        "Licensed under\nCC BY-NC 4.0.",
+        "Released under the MIT License.\nthe License",
+    ]
+    docs = _docs(spark, [f"{_text(30)}\n{notice}\n{_text(20)}" for notice in notices] + [_text(40) for _ in range(60)])
+    got = _by_id(licenses.find_licenses(docs, licenses.fit(docs)))
+    assert [got[i].licenses for i in range(7)] == [["Proprietary"], ["MIT"], ["BSD"], ["GPL"], ["CC BY-NC"], ["MIT"], []]
+    assert [got[i].n_notices for i in range(7)] == [1, 1, 1, 1, 1, 1, 0]
