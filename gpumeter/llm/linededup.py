@@ -5,8 +5,10 @@ shorter one into ``EDITS + 1`` pieces, and at least one piece is found unchanged
 in the other, at a place that the lengths nearly fix. Lines that share a piece
 are candidates. Where many do, the rest of each line must still be within the
 same number of edits, so the rest is cut again, until at most two lines are left
-or nothing remains to be cut. This keeps frequent pieces from pairing everything
-with everything. Candidates are verified by their edit distance.
+or at most one character remains. This keeps frequent pieces from pairing everything
+with everything. Candidates are verified by their edit distance. Lines that differ
+in one character at the same place are all linked to each other; such links are
+counted from the number of lines, not written out.
 """
 
 from __future__ import annotations
@@ -61,8 +63,27 @@ def _without_piece(text: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), piece["start"]), F.substring(text, piece["start"] + piece["size"] + 1, F.length(text)))
 
 
-def candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a``, ``b`` of different lines that may be within ``EDITS`` edits, and the ``id`` and ``line`` of all lines in them."""
+def _ended(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs and variants, as in ``candidates``, of groups whose lines have at most one character left, or two in longer lines."""
+    same = rows.where("longer = 0")
+    groups = materialize(same.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # Two groups have one line in common at most, so that two lines name a group, by whatever pieces it was found.
+    named = groups.where("n > 2").groupBy("low", "high").agg(F.min("key").alias("key"), F.first("n").alias("n"))
+    variants = same.join(named, "key").select("id", "low", (F.col("n") - 1).alias("others"))
+    # A longer line is linked to the line that it becomes without one of its characters.
+    less = F.array_distinct(F.array(F.expr("substring(rest, 2)"), F.expr("left(rest, length(rest) - 1)")))
+    longer = rows.where("longer = 1").select("key", F.col("id").alias("other"), F.explode(less).alias("rest"))
+    pairs = longer.join(same.select("key", "rest", "id"), ["key", "rest"]).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    return pairs.unionByName(groups.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))), variants
+
+
+def candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs of different lines that may be within ``EDITS`` edits, variants, and the ``id`` and ``line`` of all lines in them.
+
+    Pairs have ``a`` and ``b``. Variants are three or more lines that differ in
+    one character at the same place: ``id``, ``low`` (the smallest of their
+    ids) and the number of ``others``. No pair is among the variants too.
+    """
     lines = lines.where(F.length("line") >= LEAST_CHARS)
     every = F.concat(*[_pieces(F.col("line"), longer) for longer in range(EDITS + 1)])
     keyed = lines.select("id", "line", F.explode(every).alias("p")).withColumn("key", _key(F.col("line")))
@@ -72,35 +93,30 @@ def candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = materialize(found.dropDuplicates(["key", "id"]))
     texts = found.select("id", "line").dropDuplicates(["id"])
 
-    rows, pairs = found.drop("line"), None
+    rows, pairs, ended = found.drop("line"), [], []
     while True:
-        shortest = F.when(F.col("longer") == 0, F.col("id"))
         groups = rows.groupBy("key").agg(
-            F.min("id").alias("a"), F.max("id").alias("b"), F.min(shortest).alias("leader"), F.count(F.lit(1)).alias("n"), F.min(F.length("rest") - F.col("longer")).alias("left")
+            F.min("id").alias("a"), F.max("id").alias("b"), F.min("longer").alias("least"), F.count(F.lit(1)).alias("n"), F.min(F.length("rest") - F.col("longer")).alias("left")
         )
-        groups = materialize(groups.where("a <> b AND leader IS NOT NULL"))
-        members = rows.join(groups.where(f"n > 2 AND left <= {EDITS}").select("key", "leader"), "key")
-        more = groups.where("n = 2").select("a", "b").unionByName(members.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")))
-        more = materialize(more.distinct())
-        pairs = more if pairs is None else pairs.unionByName(more)
+        groups = materialize(groups.where("a <> b AND least = 0"))
+        pairs.append(groups.where("n = 2").select("a", "b"))
+        ended.append(rows.join(groups.where(f"n > 2 AND left <= {EDITS}").select("key"), "key").select("key", "id", "longer", "rest"))
         large = groups.where(f"n > 2 AND left > {EDITS}").select("key")
         if large.isEmpty():
-            return pairs.distinct(), texts
+            more, variants = _ended(materialize(reduce(DataFrame.unionByName, ended)))
+            return reduce(DataFrame.unionByName, pairs, more).distinct(), materialize(variants), texts
         pieces = reduce(lambda other, d: F.when(F.col("longer") == d, _pieces(F.col("rest"), d)).otherwise(other), range(1, EDITS + 1), _pieces(F.col("rest"), 0))
         cut = rows.join(large, "key").select("key", "id", "longer", "rest", F.explode(pieces).alias("p"))
         cut = cut.select(_key(F.col("rest"), F.col("key")).alias("key"), "id", "longer", _without_piece(F.col("rest")).alias("rest"))
         rows = materialize(cut.dropDuplicates(["key", "id"]))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """``a`` and ``b``: different lines within ``EDITS`` edits of each other.
-
-    Among lines that differ in the same place only, each is linked to one of them.
-    """
-    pairs, texts = candidates(lines)
+def similar_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Different lines within ``EDITS`` edits of each other: pairs ``a`` and ``b``, and variants as in ``candidates``."""
+    pairs, variants, texts = candidates(lines)
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
-    return pairs.where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select("a", "b")
+    return pairs.where(F.levenshtein("line_a", "line_b", EDITS) >= 0).select("a", "b"), variants
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -112,9 +128,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` and place, and for all lines without a ``doc_id``.
     """
     lines = split_lines(docs)
-    links = materialize(similar_lines(lines))
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    near = materialize(connected(links).withColumnRenamed("node", "id").join(degree, "id"))
+    links, variants = similar_lines(lines)
+    links = materialize(links)
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).cast("long").alias("others"))
+    degree = ends.unionByName(variants.select("id", "others")).groupBy("id").agg(F.sum("others").alias("n_links"))
+    near = materialize(connected(links.unionByName(variants.select(F.col("low").alias("a"), F.col("id").alias("b")))).withColumnRenamed("node", "id").join(degree, "id"))
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("line_no")
     rows = lines.select("doc_id", "line_no", F.length("line").alias("chars"), "id").join(few(near), "id", "left")
     rows = materialize(rows.select("doc_id", "line_no", "chars", F.coalesce("root", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), place.alias("place")))

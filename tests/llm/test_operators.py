@@ -76,6 +76,22 @@ def test_many_variants_of_a_line_are_one_class(spark):
     assert got.select("class_id").distinct().count() == 1
 
 
+def test_links_of_lines_are_all_counted(spark):
+    line, other = _text(12), _text(9)
+    lines = [line[:20] + c + line[21:] for c in "abcdefghijklmnopqrstuvwxyz0123456789"]
+    lines += [line[:20] + c + line[21:] for c in ("", "ab", "bc", "zz", "#!")] + [lines[3][:40] + "#" + lines[3][41:], line[:-1], other, other + "a", other + "b", "a" + other, other[1:]]
+    lines = list(dict.fromkeys(lines))
+
+    def linked(a, b):
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    got = _by_id(linededup.repeated_lines(_docs(spark, lines)))
+    assert [got[i].n_links for i in range(len(lines))] == [sum(linked(a, b) for b in lines) for a in lines]
+
+
 def test_leaks_verbatim_and_paraphrased(spark):
     items = [_text(n) for n in (20, 45, 100, 12)]
     words = items[1].split()
