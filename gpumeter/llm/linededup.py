@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gpumeter.llm import neardup
 from gpumeter.llm.components import connected
 from gpumeter.llm.frames import few, read_table
 from gpumeter.session import materialize
@@ -28,9 +29,6 @@ EDITS = 1
 #: Shorter lines are the same only if they are equal.
 LEAST_CHARS = 20
 
-#: Documents that would lose more than this share of their characters are copies as a whole, and lose nothing.
-MOST_REMOVED = 0.5
-
 
 def split_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` (trimmed) and its hash ``id`` for every line that is not blank."""
@@ -143,15 +141,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that an earlier line repeats.
+    """``docs`` without the lines that repeat an earlier line.
 
-    Documents that would lose more than ``MOST_REMOVED`` of their characters are
-    copies as a whole: they stay as they are, for a search for duplicate documents.
+    Exact and near copies of a document count as that document: they lose the
+    same lines as it does, and stay copies for a search for duplicate documents.
     """
-    lines = repeated_lines(docs)
-    dropped = F.when(~F.col("kept"), F.col("line_no"))
-    by_doc = lines.groupBy("doc_id").agg(F.collect_list(dropped).alias("_dropped"), F.sum(F.when(~F.col("kept"), F.col("chars"))).alias("lost"), F.sum("chars").alias("all"))
-    by_doc = by_doc.where(F.col("lost") <= MOST_REMOVED * F.col("all")).select("doc_id", "_dropped")
+    copies = neardup.classify(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("class_id").alias("copy_of"))
+    lines = materialize(repeated_lines(docs).where("n_lines > 1").select("doc_id", "line_no", "class_id", "kept").join(few(materialize(copies)), "doc_id"))
+    first = materialize(lines.where("kept").select("class_id", F.col("copy_of").alias("first_in")).distinct())
+    by_class = lines.join(few(first), "class_id").groupBy("doc_id", "class_id").agg(F.sort_array(F.collect_set("line_no")).alias("places"), F.first(F.col("copy_of") == F.col("first_in")).alias("own"))
+    dropped = F.when(F.col("own"), F.expr("slice(places, 2, size(places))")).otherwise(F.col("places"))
+    by_doc = by_class.groupBy("doc_id").agg(F.flatten(F.collect_list(dropped)).alias("_dropped"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
     return docs.join(by_doc, "doc_id", "left").withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)).select(docs.columns)
 

@@ -76,6 +76,14 @@ def test_many_variants_of_a_line_are_one_class(spark):
     assert got.select("class_id").distinct().count() == 1
 
 
+def test_repeated_lines_leave_all_but_copies(spark):
+    shared, own, body = [_text(12) for _ in range(4)], _text(9), [_text(30) for _ in range(5)]
+    copy = [*body[:4], body[4] + " " + _word()]
+    texts = [*shared, "\n".join([*shared, own]), "\n".join([shared[0], *body]), "\n".join([shared[0], *copy]), "\n".join([own, own])]
+    left = _by_id(linededup.remove_repeated(_docs(spark, texts)))
+    assert [left[i].text for i in range(len(texts))] == [*shared, own, "\n".join(body), "\n".join(copy), ""]
+
+
 def test_links_of_lines_are_all_counted(spark):
     line, other = _text(12), _text(9)
     lines = [line[:20] + c + line[21:] for c in "abcdefghijklmnopqrstuvwxyz0123456789"]
