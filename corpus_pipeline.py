@@ -19,16 +19,23 @@ from gpumeter.sources.store import new_location
 LEAST_CERTAINTY = 0.5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the given ``doc_id``s."""
-    rejected = materialize(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct())
-    return docs.join(few(rejected), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number ``_row`` for each row, and the same with that number as ``doc_id``: some documents have no id of their own."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return rows, rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Numbered ``rows`` without those whose number is a ``doc_id`` of ``rejected``."""
+    rejected = materialize(rejected.select(F.col("doc_id").alias("_row")).distinct())
+    return rows.join(few(rejected), "_row", "left_anti").drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents without letters, and those that fit no language well."""
-    found = langid.predict(docs, langid.fit(docs))
-    return _without(docs, found.where((F.col("lang_pred") == langid.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY)))
+    rows, by_row = _numbered(docs)
+    found = langid.predict(by_row, langid.fit(docs))
+    return _without(rows, found.where((F.col("lang_pred") == langid.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY)))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +44,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies."""
-    return _without(docs, neardup.classify(docs).where("NOT kept"))
+    """Keep one document of each group of copies, the one with the smallest ``doc_id``."""
+    rows, by_row = _numbered(docs)
+    classes = materialize(neardup.classify(by_row).select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = classes.groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
+    return _without(rows, classes.join(kept, "_row", "left_anti").select(F.col("_row").alias("doc_id")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that hold an item of the benchmark."""
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    rows, by_row = _numbered(docs)
+    return _without(rows, decontaminate.find_leaks(by_row, read_table(spark, sf_dir, "benchmark")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
