@@ -21,7 +21,7 @@ def epoch() -> Column:
 # Accepted raw forms after trimming white space.
 _EPOCH_MS = r"^[0-9]+(\.[0-9]+)?$"
 _ISO = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.[0-9]+)?"
     r"(Z|[+-](?:0[0-9]|1[0-4]):[0-5][0-9])?$"
 )
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the representable range.
@@ -36,7 +36,7 @@ def parse_timestamp(raw: Column) -> Column:
     fraction of a millisecond is dropped); ISO-8601 date and time with optional
     fractional seconds and a zone ``Z`` or ``+hh:mm`` / ``-hh:mm`` (converted to
     UTC); and ``YYYY-MM-DD HH:MM:SS`` or ISO without a zone (taken as UTC).
-    Anything else, including impossible dates, gives null. Each row is judged
+    Anything else, including impossible dates and leap seconds, gives null. Each row is judged
     on its own value only.
     """
     s = F.regexp_replace(raw, r"^\s+|\s+$", "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gpumeter.functions import time as tfn
@@ -40,3 +40,28 @@ def approx_utilization_quantiles(fact: DataFrame, key: str = "node_id", accuracy
     )
     q = F.col("_q")
     return agg.select(key, "samples", q[0].alias("p50"), q[1].alias("p90"), q[2].alias("p99"))
+
+
+#: Registers (as a power of two) of a day's summary of jobs: 0.8% standard error in 16 KB.
+SUMMARY_BITS = 14
+
+
+def daily_job_summaries(fact: DataFrame) -> DataFrame:
+    """One small mergeable summary (``jobs``) of the distinct jobs of each UTC ``day``."""
+    rows = fact.where("timestamp IS NOT NULL AND job_id IS NOT NULL")
+    return rows.groupBy(F.to_date("timestamp").alias("day")).agg(F.hll_sketch_agg("job_id", F.lit(SUMMARY_BITS)).alias("jobs"))
+
+
+def active_jobs(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct jobs of every period of whole days, from ``daily_job_summaries`` alone.
+
+    A day may have several summaries, of rows that came at different times.
+    Periods with the same first day grow day by day, each adding one summary to the one before.
+    """
+    summaries = summaries.groupBy("day").agg(F.hll_union_agg("jobs").alias("jobs"))
+    days = summaries.agg(F.min("day").alias("low"), F.max("day").alias("high")).where("low IS NOT NULL")
+    days = days.select(F.explode(F.sequence("low", "high")).alias("last_day"), "low")
+    periods = days.join(summaries.withColumnRenamed("day", "last_day"), "last_day", "left")
+    periods = periods.select("last_day", "jobs", F.explode(F.sequence("low", "last_day")).alias("first_day"))
+    grown = F.hll_union_agg("jobs").over(Window.partitionBy("first_day").orderBy("last_day"))
+    return periods.select("first_day", "last_day", F.coalesce(F.hll_sketch_estimate(grown), F.lit(0)).alias("active_jobs"))

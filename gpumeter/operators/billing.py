@@ -263,19 +263,43 @@ def low_utilization_jobs(fact: DataFrame, threshold: float = 5.0, cfg: MeterConf
     )
 
 
-def cost_by_cluster_month(grain: DataFrame, bills: DataFrame, inventory: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Billed cost per cluster and calendar month, each job's bill split by its GPU hours there.
+def _cluster_shares(grain: DataFrame, bills: DataFrame, inventory: DataFrame, cfg: MeterConfig) -> DataFrame:
+    """Each job's ``seconds`` and ``share`` of its bill per cluster and month (``time_period``).
 
-    ``grain`` is a stored ``rollups.usage_grain``. Nodes that the inventory lacks, or
-    that have no cluster, form the cluster 'unknown'; samples without a time form a
-    month of their own (null). The costs add up to the sum of all bills.
+    Nodes that the inventory lacks, or that have no cluster, form the cluster 'unknown';
+    samples without a time form a month of their own (null).
     """
-    month = tfn.month_label(F.col("time_period")).alias("month")
+    month = tfn.month_label(F.col("time_period")).alias("time_period")
     places = grain.groupBy("job_id", "node_id", month).agg(num.value(num.add_up("_sd"), D_UNITS).alias("seconds"))
     totals = places.groupBy("job_id").agg(F.sum("seconds").alias("job_seconds")).join(bills.select("job_id", "total_cost"), "job_id")
     clusters = inventory.select(F.col("node_id").cast("string").alias("node_id"), "cluster")
     rows = places.join(totals, "job_id", "left").join(clusters, "node_id", "left")
     share = F.try_divide(F.col("total_cost") * F.col("seconds"), F.col("job_seconds"))
-    return rows.groupBy(F.coalesce("cluster", F.lit(cfg.unknown_user)).alias("cluster"), F.col("month").alias("time_period")).agg(
-        (F.sum("seconds") / F.lit(3600.0)).alias("gpu_hours"), F.coalesce(F.sum(share), F.lit(0.0)).alias("total_cost")
+    return rows.select("job_id", F.coalesce("cluster", F.lit(cfg.unknown_user)).alias("cluster"), "time_period", "seconds", share.alias("share"))
+
+
+def cost_by_cluster_month(grain: DataFrame, bills: DataFrame, inventory: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Billed cost per cluster and calendar month, each job's bill split by its GPU hours there.
+
+    ``grain`` is a stored ``rollups.usage_grain``. The costs add up to the sum of all bills.
+    """
+    return _cluster_shares(grain, bills, inventory, cfg).groupBy("cluster", "time_period").agg(
+        (F.sum("seconds") / F.lit(3600.0)).alias("gpu_hours"), F.coalesce(F.sum("share"), F.lit(0.0)).alias("total_cost")
+    )
+
+
+def usage_cube(grain: DataFrame, bills: DataFrame, inventory: DataFrame, submissions: DataFrame, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Billed cost by cluster, owner and month, with every subtotal up to the grand total.
+
+    ``all_clusters``, ``all_users`` and ``all_months`` tell a total from a value that is null itself.
+    """
+    shares = _with_owner(_cluster_shares(grain, bills, inventory, cfg), submissions, cfg)
+    keys = {"cluster": "all_clusters", "user_id": "all_users", "time_period": "all_months"}
+    jobs = shares.groupBy("job_id", *keys).agg(F.sum("seconds").alias("seconds"), F.sum("share").alias("share"))
+    totals = jobs.cube(*keys).agg(
+        *[(F.grouping(key) == 1).alias(name) for key, name in keys.items()],
+        F.count_distinct("job_id").alias("jobs"),
+        (F.sum("seconds") / F.lit(3600.0)).alias("gpu_hours"),
+        F.coalesce(F.sum("share"), F.lit(0.0)).alias("total_cost"),
     )
+    return totals.where("jobs > 0")

@@ -32,10 +32,16 @@ from gpumeter.session import materialize
 
 
 def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Equal-width bucket of ``v`` in ``[lo, hi]``, monotone in ``v`` and clamped to the bucket range."""
-    raw = F.floor(F.try_divide((v - lo) * F.lit(float(buckets)), hi - lo))
+    """Equal-width bucket of ``v`` in ``[lo, hi]``, monotone in ``v`` and clamped to the bucket range.
+
+    A range with an infinite end has three buckets: its two ends, and everything between.
+    """
+    # Halves, so that the width of a range of very large values is finite.
+    raw = F.floor(F.try_divide((v / 2 - lo / 2) * F.lit(float(buckets)), hi / 2 - lo / 2))
     clamped = F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
-    return F.when(hi > lo, clamped).otherwise(F.lit(0))
+    endless = (F.abs(lo) == float("inf")) | (F.abs(hi) == float("inf"))
+    by_end = F.when(v == lo, 0).when(v == hi, buckets - 1).otherwise(buckets // 2)
+    return F.when(hi <= lo, F.lit(0)).when(endless, by_end).otherwise(clamped)
 
 
 def _refine(vals: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
@@ -75,6 +81,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
                     checkpoint_input: bool = False, **tuning) -> DataFrame:
     """Per group: ``n``, ``min``, ``max`` and ``q<i>`` for each p, linear interpolation at p*(n-1).
 
+    Infinite values are ranked like others; between minus infinity and another value, the quantile is minus infinity.
+
     Every refinement pass reads ``df`` again. When ``df`` is itself an
     aggregate (one value per job, say), ``checkpoint_input`` checkpoints the
     values once so the aggregation is not recomputed on every pass.
@@ -101,7 +109,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
         lo_v, hi_v = F.col(str(2 * i)), F.col(str(2 * i + 1))
         pos = n1 * F.lit(float(p))
         t = pos - F.floor(pos)
-        cols.append(F.when(t == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * t).alias(f"q{i}"))
+        cols.append(F.when((t == 0) | (lo_v == hi_v) | (lo_v == -float("inf")), lo_v).otherwise(lo_v + (hi_v - lo_v) * t).alias(f"q{i}"))
     return out.select(*cols)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG
-from gpumeter.operators import approx, billing, capacity, facts, forecast, occupancy, profiles, reports, rollups, workloads
+from gpumeter.operators import approx, billing, capacity, facts, forecast, occupancy, profiles, reports, rollups, shifts, workloads
 from gpumeter.operators.rollups import time_usage
 from gpumeter.session import materialize
 from gpumeter.sources import tables
@@ -379,3 +379,30 @@ def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def queue_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long jobs wait between submission and their first GPU sample, per declared workload."""
     return capacity.queue_wait_report(_history(spark, tables_dir), tables.read_table(spark, tables_dir, "job_submissions"))
+
+
+def gpu_demand_at_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full the fleet and the queue were when each job was submitted."""
+    return occupancy.gpu_demand_at_submission(_history(spark, tables_dir), tables.read_table(spark, tables_dir, "job_submissions"))
+
+
+def shared_node_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs that ran at the same time on one node, or even on one GPU, where both are billed."""
+    return occupancy.shared_node_report(_history(spark, tables_dir))
+
+
+def sample_completeness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the expected per-minute samples that was stored, per node and day."""
+    return occupancy.sample_completeness_report(_history(spark, tables_dir))
+
+
+def usage_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed cost by cluster, owner and month, with every subtotal."""
+    grain = materialize(rollups.usage_grain(_history(spark, tables_dir)))
+    inventory, submissions = (tables.read_table(spark, tables_dir, name) for name in ("node_inventory", "job_submissions"))
+    return billing.usage_cube(grain, billing.job_billing_from_grain(grain), inventory, submissions)
+
+
+def utilization_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each GPU's usual utilization changed level, and by how much."""
+    return shifts.utilization_shift_report(_history(spark, tables_dir))

@@ -12,13 +12,12 @@ RUN = "run_id"
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a result as CSV with a header, replacing whatever the location held.
+    """Write a result as one CSV file with one header line, replacing whatever the location held.
 
-    The result is written in parallel as part files, each starting with the
-    header line; an empty result still replaces the old export (Spark then
-    writes a single header-only part).
+    The result is computed in parallel, and one task writes its rows as they come;
+    larger results belong in snapshots. An empty result leaves the header line only.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

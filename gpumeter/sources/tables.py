@@ -80,8 +80,8 @@ def delivered_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     Columns may stand in any order, and columns without a place in the raw schema
     are ignored, except for the measurements named in ``extra``; a column that a
-    file lacks is null. Empty fields are null, and
-    whole numbers may be written as decimals (``13046.0``). Fields are plain
+    file lacks is null. Empty fields are null, and so is text where a number
+    belongs; whole numbers may be written as decimals (``13046.0``). Fields are plain
     values, quoted or not, without commas inside. Blank lines are no lines.
     """
     rows = F.split(F.regexp_replace("content", "[\\r\"\ufeff]", ""), "\n")
@@ -95,17 +95,23 @@ def delivered_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         return F.when(F.trim(text) != "", text)
 
     def whole(name: str) -> Column:
-        return F.regexp_replace(F.trim(field(name)), r"\.0*$", "")
+        digits = F.regexp_extract(F.trim(field(name)), r"^(-?[0-9]+)(\.0*)?$", 1)
+        return F.when(digits != "", digits)
+
+    def number(name: str) -> Column:
+        # Casts would also take words such as 'NaN' and 'Infinity', and suffixes as in '1f'.
+        text = F.trim(field(name))
+        return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
     return lines.select(
         F.col("file_name").cast("string"),
         field("timestamp").alias("timestamp"),
         whole("node_id").alias("node_id"),
         whole("gpu_id").alias("gpu_id"),
-        field("usage_percent").try_cast("double").alias("usage_percent"),
-        field("memory_mb").try_cast("double").try_cast("long").alias("memory_mb"),
+        number("usage_percent").alias("usage_percent"),
+        number("memory_mb").try_cast("long").alias("memory_mb"),
         whole("job_id").alias("job_id"),
-        *[field(name).try_cast("double").alias(name) for name in extra],
+        *[number(name).alias(name) for name in extra],
     )
 
 

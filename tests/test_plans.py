@@ -2,7 +2,7 @@
 
 import pytest
 
-from gpumeter.plans import analytics
+from gpumeter.plans import analytics, storage
 
 
 def _plan(df):
@@ -15,13 +15,18 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 @pytest.mark.parametrize(
     "name",
     ["hourly_usage", "job_usage_enriched", "job_billing_enriched", "kpi_headline", "memory_per_utilization_box",
-     "validate_fact", "late_sample_report", "filter_fact", "top_jobs", "approx_node_utilization_quantiles"],
+     "late_sample_report", "filter_fact", "top_jobs", "approx_node_utilization_quantiles"],
 )
 def test_no_python_operators(spark, sf0001, name):
     plan = _plan(getattr(analytics, name)(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_validation_has_no_python_operators(spark, sf0001):
+    plan = _plan(storage.validate_fact(spark, sf0001))
+    assert not any(node in plan for node in PYTHON_NODES), plan
+
+
 def test_filter_fact_pushes_filters_to_the_scan(spark, sf0001):
     df = analytics.filter_fact(spark, sf0001)
     plan = _plan(df)

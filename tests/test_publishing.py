@@ -36,6 +36,13 @@ def test_publish_snapshots_keep_one_copy_per_run(spark, sf0001, scratch, expecte
     assert all(r.rows == expected_counts[r.table_name[: -len("_agg")]] for r in rows)
 
 
+def test_export_has_one_header_line(spark, scratch):
+    path = os.path.join(scratch, "rows")
+    exports.export_csv(spark.range(0, 5000, 1, 7).toDF("n"), path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines.count("n") == 1 and len(lines) == 5001
+
+
 def test_export_csv_overwrites_even_when_empty(spark, sf0001, scratch):
     path = os.path.join(scratch, "x")
     exports.export_csv(spark.range(5).toDF("n"), path)

@@ -46,3 +46,14 @@ def test_box_stats_whiskers(values):
     assert got["hot"].lower_whisker == xs[xs >= lo].min()
     assert got["hot"].upper_whisker == xs[xs <= hi].max()
     assert got["hot"].outliers == int(((xs < lo) | (xs > hi)).sum())
+
+
+def test_infinite_and_very_large_values(spark):
+    ends = [-np.inf, *range(9), np.inf, np.inf]
+    rows = [("ends", float(v)) for v in ends] + [("one", np.inf), ("huge", -1.7e308), ("huge", 0.0), ("huge", 1.7e308)]
+    got = {r.g: r for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", (0.0, 0.5, 0.95, 1.0), buckets=4).collect()}
+    assert [got["ends"][f"q{i}"] for i in range(4)] == [-np.inf, 4.5, np.inf, np.inf]
+    assert [got["one"][f"q{i}"] for i in range(4)] == [np.inf] * 4
+    assert got["huge"].q1 == 0.0
+    box = {r.g: r for r in box_stats(spark.createDataFrame(rows, "g string, v double"), "g", "v", "n").collect()}
+    assert box["ends"].median == 4.5 and box["ends"]["max"] == np.inf

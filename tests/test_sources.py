@@ -23,3 +23,11 @@ def test_fact_history_binds_columns_by_name(spark, scratch):
     (row,) = history.collect()
     assert row.job_id == "7" and row.gpu_utilization_percent == 50.0 and row.gpu_efficiency_ratio is None
     assert history.schema == FACT_SCHEMA
+
+
+def test_text_where_a_number_belongs_is_null(spark):
+    # Made-up file with words in number columns.
+    content = "timestamp,node_id,gpu_id,usage_percent,memory_mb,job_id,power_w\n1,abc,0,NaN,1f,n/a,NaN\n2,7.0,1,5.5,13046.0,8,-1.5e2\n3,7,1.5,Infinity,x,-,.5\n"
+    files = spark.createDataFrame([("a.csv", content)], "file_name string, content string")
+    got = [tuple(r)[2:] for r in tables.delivered_lines(files, ("power_w",)).orderBy("timestamp").collect()]
+    assert got == [(None, "0", None, None, None, None), ("7", "1", 5.5, 13046, "8", -150.0), ("7", None, None, None, None, 0.5)]
