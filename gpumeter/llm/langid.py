@@ -2,6 +2,7 @@
 
 A multinomial logistic regression over the TF-IDF weights of a text's one- to
 three-character runs, with L1 and L2 penalties and a calibrated temperature.
+Document frequencies are counted over all documents that the model may learn from.
 Scoring needs only each run's weights summed over the text: a run's inverse
 document frequency is folded into them, and the sum is divided by the number of
 runs, so that texts of any length are comparable.
@@ -28,33 +29,60 @@ SETTINGS = ftrl.Settings(bits=18, alpha=0.5, l1=0.05, l2=0.01, epochs=3)
 SIZES = (1, 2, 3)
 
 #: Makes the values of a text's features about as large as those of a one-hot encoding.
-SCALE = 30.0
+SCALE = 15.0
 
 #: Prediction for texts without a letter.
 UNKNOWN = "und"
 
 
-def _examples(column: pa.Array) -> Iterator[ftrl.Example]:
-    """TF-IDF features; document frequencies come from the same rows."""
-    found: list[ftrl.Example] = []
+def _counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For groups of texts: how many they are, then row, bucket and number of each run that a text holds."""
     for first, last, data, offsets in chunks(column):
         row, hashes = (np.concatenate(x) for x in zip(*char_grams(data, offsets, SIZES), strict=True))
-        row, bucket, count = ftrl.distinct(row, ftrl.buckets(hashes, SETTINGS.bits), SETTINGS.bits)
-        cuts = np.searchsorted(row, np.arange(1, last - first))
-        for at, n in zip(np.split(bucket, cuts), np.split(count, cuts), strict=True):
-            found.append((at, SCALE * n / max(1, n.sum())))
-    return iter(found)
+        yield last - first, *ftrl.distinct(row, ftrl.buckets(hashes, SETTINGS.bits), SETTINGS.bits)
+
+
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each bucket; the count of all texts is under -1."""
+    held, texts = np.zeros(1 << SETTINGS.bits, np.int64), 0
+    for batch in batches:
+        for n, _, bucket, _ in _counts(batch.column("text")):
+            texts += n
+            held += np.bincount(bucket, minlength=len(held))
+    used = np.flatnonzero(held)
+    yield pa.RecordBatch.from_arrays([pa.array([-1, *used], pa.int64()), pa.array([texts, *held[used]], pa.int64())], names=["bucket", "texts"])
+
+
+def rarities(docs: DataFrame) -> np.ndarray:
+    """Smoothed inverse document frequency of each bucket over all texts of ``docs``; the number of buckets bounds what is collected."""
+    counts = docs.where("text IS NOT NULL").select(F.col("text").cast("string").alias("text")).mapInArrow(_held, "bucket long, texts long")
+    found = counts.groupBy("bucket").agg(F.sum("texts").alias("texts")).toPandas()
+    held, n = np.zeros(1 << SETTINGS.bits), int(found.loc[found["bucket"] < 0, "texts"].sum())
+    found = found[found["bucket"] >= 0]
+    held[found["bucket"]] = found["texts"]
+    return 1 + np.log((1 + n) / (1 + held))
 
 
 def fit(labelled: DataFrame) -> ftrl.Model:
     """Learn from columns ``text`` and ``lang``, at most about ``TRAINING_ROWS`` rows; rows with a null are left out.
 
-    ``labelled`` also needs ``doc_id``, which only chooses the sample.
+    ``labelled`` also needs ``doc_id``, which only chooses the sample. Document
+    frequencies come from all its texts. The model's weights include them.
     """
     sample = bounded_sample(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang"), "doc_id", TRAINING_ROWS)
     classes = sorted(r[0] for r in sample.select("lang").distinct().collect())
     label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("lang")) - 1 if classes else F.lit(0)
-    return ftrl.train(sample.select("text", label.cast("int").alias("label")), classes, _examples, SETTINGS)
+    rarity = rarities(labelled)
+
+    def examples(column: pa.Array) -> Iterator[ftrl.Example]:
+        for n_texts, row, bucket, count in _counts(column):
+            cuts = np.searchsorted(row, np.arange(1, n_texts))
+            for at, n in zip(np.split(bucket, cuts), np.split(count, cuts), strict=True):
+                yield at, SCALE * n / max(1, n.sum()) * rarity[at]
+
+    model = ftrl.train(sample.select("text", label.cast("int").alias("label")), classes, examples, SETTINGS)
+    model.weights = model.weights * rarity[model.buckets][:, None]
+    return model
 
 
 def predict(docs: DataFrame, model: ftrl.Model) -> DataFrame:

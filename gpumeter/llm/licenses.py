@@ -3,8 +3,8 @@
 A paragraph is a line. A logistic regression over word n-grams tells licence
 families from each other and from ordinary text. It learns from altered copies of
 each family's usual notices, and from paragraphs of the corpus itself that don't
-speak of licences. A prediction counts only if the paragraph also repeats enough
-of one of the family's notices. Consecutive lines that don't hold a notice each, but
+speak of licences. A paragraph that it takes for a notice counts only if it also repeats
+enough of a known one; where families share phrases, the notice that fits best decides. Consecutive lines that don't hold a notice each, but
 look like parts of one, are read together, as notices are often wrapped.
 """
 
@@ -24,26 +24,54 @@ from gpumeter.llm.wordhash import Words, words
 
 #: Usual notices of each licence family.
 NOTICES: dict[str, tuple[str, ...]] = {
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "BSD": (
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ),
     "CC BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC BY-NC-ND": ("Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    "CC BY-NC-SA": ("Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    "CC BY-ND": ("Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     "CC BY-SA": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "CC0": ("Licensed under CC0 1.0.", "CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL-3.0",
+        "SPDX-License-Identifier: GPL-2.0",
+    ),
+    "ISC": (
+        "Released under the ISC License.",
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "LGPL": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL-3.0",
+        "SPDX-License-Identifier: LGPL-2.1",
     ),
     "MIT": (
         "Released under the MIT License.",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "SPDX-License-Identifier: MIT",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"),
     "Proprietary": (
         "All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced or distributed without prior written permission.",
@@ -58,7 +86,7 @@ TRAINING_DOCS, COPIES = 2_000, 60
 
 SETTINGS = ftrl.Settings(bits=18, alpha=1.0, l1=0.5, l2=0.1, epochs=3)
 
-#: Least probability of a family, and least share of a notice's word pairs that the paragraph repeats.
+#: Least probability that a paragraph is a notice, and least share of a notice's word pairs that the paragraph repeats.
 LEAST_PROBABILITY, LEAST_SHARE = 0.5, 0.7
 
 
@@ -101,6 +129,11 @@ def _notice_pairs() -> list[list[np.ndarray]]:
     return [[np.unique(w.grams(1)[1]) for notice in notices for w in words(pa.array([notice]))] for notices in NOTICES.values()]
 
 
+def _best_notice(pairs: np.ndarray, notices: list[list[np.ndarray]]) -> tuple[float, int, int, int]:
+    """The share and number of word pairs, the family and the place there of the notice that ``pairs`` repeat most of."""
+    return max((np.isin(n, pairs).mean(), len(n), k, i) for k, family in enumerate(notices) for i, n in enumerate(family))
+
+
 def _wrapped(w: Words, lines: np.ndarray, whole: np.ndarray, notices: list[list[np.ndarray]]) -> Iterator[tuple[int, int]]:
     """Row and family (from 0) of every notice that is spread over neighbours among ``lines``, or the lines next to them.
 
@@ -115,7 +148,7 @@ def _wrapped(w: Words, lines: np.ndarray, whole: np.ndarray, notices: list[list[
         pairs = Words(0, 1, w.row[own], w.hash[own], w.stem[own], w.paragraph[own]).grams(1)[1]
         while True:
             # Families share phrases: the notice that fits best takes its pairs from the others.
-            share, _, family, notice = max((np.isin(n, pairs).mean(), len(n), k, i) for k, family in enumerate(notices) for i, n in enumerate(family))
+            share, _, family, notice = _best_notice(pairs, notices)
             if share < LEAST_SHARE:
                 break
             yield int(row[run[0]]), family
@@ -143,15 +176,17 @@ def find_licenses(docs: DataFrame, model: ftrl.Model) -> DataFrame:
                 paragraph, at = np.unique(hits >> 32, return_inverse=True)
                 sums = np.stack([np.bincount(at, model.weights[hits & 0xFFFFFFFF, k], len(paragraph)) for k in range(len(NOTICES))], axis=1)
                 p = model.probabilities(sums)
-                best = p.argmax(axis=1)
+                likely = p[:, 0] <= 1 - LEAST_PROBABILITY
                 whole = np.zeros(len(paragraph), bool)
-                for i in np.flatnonzero((best > 0) & (p.max(axis=1) >= LEAST_PROBABILITY)):
+                for i in np.flatnonzero(likely):
                     own = slice(*np.searchsorted(w.paragraph, [paragraph[i], paragraph[i] + 1]))
                     pairs = Words(0, 1, w.row[own], w.hash[own], w.stem[own], w.paragraph[own]).grams(1)[1]
-                    if max(np.isin(n, pairs).mean() for n in notices[best[i] - 1]) >= LEAST_SHARE:
-                        found[w.first + w.row[own][0]].append(model.classes[best[i]])
+                    share, _, family, _ = _best_notice(pairs, notices)
+                    if share >= LEAST_SHARE:
+                        found[w.first + w.row[own][0]].append(model.classes[family + 1])
                         whole[i] = True
-                for row, family in _wrapped(w, paragraph[(best > 0) & ~whole], paragraph[whole], notices):
+                maybe = (p.argmax(axis=1) > 0) & ~whole
+                for row, family in _wrapped(w, paragraph[maybe], paragraph[whole], notices):
                     found[w.first + row].append(model.classes[family + 1])
             names = [[f for f in families if f in own] for own in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.list_(pa.string())), pa.array([len(x) for x in found], pa.int32())], names=["doc_id", "licenses", "n_notices"])

@@ -48,19 +48,14 @@ FALSE_DISCOVERIES = 0.001
 _STEPS, _LAST = 4, 80
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches from left to right: ``from`` and ``to`` in characters, and the text of one group as ``value``."""
-    none = F.array().cast("array<struct<from:int,to:int,value:string>>")
-    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+def _parts(text: Column, kind: int, pattern: str, group: int) -> Column:
+    """All matches from left to right as ``kind``, ``gap`` (characters since the match before), ``size`` and the text of one group as ``value``.
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["all"]), F.lit(0))
-        span = F.struct(start.alias("from"), end.alias("to"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["all"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span)).alias("spans"))
-
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    Their places are sums of gaps and sizes, which are added up later.
+    """
+    found = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    parts = F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), F.length(m["gap"]).alias("gap"), F.length(m["all"]).alias("size"), m["value"].alias("value")))
+    return F.when(text.rlike(pattern), parts).otherwise(F.array().cast("array<struct<kind:int,gap:int,size:int,value:string>>"))
 
 
 def _evidence(token: Column) -> Column:
@@ -85,11 +80,12 @@ def _evidence(token: Column) -> Column:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    mean = total(codes) / n
-    apart = F.transform(codes, lambda c: c - mean)
-    products = F.zip_with(apart, F.slice(apart, 2, F.length(token)), lambda a, b: F.coalesce(a * b, F.lit(0.0)))
-    spread = total(F.transform(apart, lambda a: a * a))
-    dependent = F.when(spread > 0, F.abs(total(products) / spread) * F.sqrt(n) > 3.3).otherwise(True)
+    # Sums of the codes give their spread and their serial correlation without a second look at each.
+    mean, last = total(codes) / n, F.length(token)
+    neighbours = total(F.zip_with(codes, F.slice(codes, 2, last), lambda a, b: F.coalesce(a * b, F.lit(0.0))))
+    products = neighbours - mean * (2 * n * mean - F.element_at(codes, 1) - F.element_at(codes, last)) + (n - 1) * mean * mean
+    spread = total(F.transform(codes, lambda c: c * c)) - n * mean * mean
+    dependent = F.when(spread > 0, F.abs(products / spread) * F.sqrt(n) > 3.3).otherwise(True)
 
     z = (even + switching) / math.sqrt(2)
     # An upper bound of the normal distribution's tail, as a power of ten.
@@ -115,15 +111,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     tokens), ``to``, in this order. A null text counts as an empty one.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-    def known(kind: int, pattern: str, group: int, least: int) -> Column:
-        long_enough = F.filter(matches(text, pattern, group), lambda m: F.length(m["value"]) >= least)
-        return F.transform(long_enough, lambda m: F.struct(m["from"].alias("from"), F.lit(kind).alias("kind"), m["to"].alias("to")))
-
-    base = [known(kind, *how) for kind, how in enumerate(PATTERNS.values())]
-    tokens = F.transform(matches(text, _TOKEN), lambda m: F.struct(m["from"].alias("from"), m["to"].alias("to"), _evidence(m["value"]).alias("e")))
-    tokens = F.transform(tokens, lambda t: F.struct(t["from"].alias("from"), t["to"].alias("to"), t["e"]["group"].alias("group"), t["e"]["bin"].alias("bin")))
-    found = materialize(docs.select("doc_id", F.sort_array(F.concat(*base)).alias("base"), tokens.alias("tokens")))
+    parts = [_parts(text, kind, pattern, group) for kind, (pattern, group, _) in enumerate([*PATTERNS.values(), (_TOKEN, 0, 0)])]
+    # Rows are numbered before they are divided, as ids may be null or repeated.
+    rows = docs.select("doc_id", F.concat(*parts).alias("parts"), F.monotonically_increasing_id().alias("row"))
+    rows = rows.select("row", "doc_id", F.posexplode_outer("parts").alias("place", "part"))
+    so_far = Window.partitionBy("row", "part.kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("to", F.sum(F.col("part.gap") + F.coalesce("part.size", F.lit(0))).over(so_far).cast("int"))
+    kind, size, value = (F.col(f"part.{c}") for c in ("kind", "size", "value"))
+    long_enough = reduce(Column.__or__, ((kind == i) & (F.length(value) >= least) for i, (_, _, least) in enumerate(PATTERNS.values())))
+    start = (F.col("to") - size).alias("from")
+    known = F.when(size.isNotNull() & long_enough, F.struct(start, kind.alias("kind"), F.col("to")))
+    # The evidence is worked out once for each token.
+    rows = rows.select("row", "doc_id", known.alias("known"), F.when(size.isNotNull() & (kind == len(PATTERNS)), F.struct(start, "to", value.alias("value"))).alias("token"))
+    token = F.when(F.col("token").isNotNull(), F.struct("token.from", "token.to", _evidence(F.col("token.value")).alias("e")))
+    rows = rows.select("row", "doc_id", "known", token.alias("token"))
+    tokens = F.collect_list(F.when(F.col("token").isNotNull(), F.struct("token.from", "token.to", "token.e.group", "token.e.bin")))
+    found = materialize(rows.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list("known")).alias("base"), tokens.alias("tokens")).drop("row"))
 
     least = _least_bins(found)
 

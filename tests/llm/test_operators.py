@@ -235,3 +235,43 @@ def test_short_and_wrapped_license_notices(spark):
     got = _by_id(licenses.find_licenses(docs, licenses.fit(docs)))
     assert [got[i].licenses for i in range(7)] == [["Proprietary"], ["MIT"], ["BSD"], ["GPL"], ["CC BY-NC"], ["MIT"], []]
     assert [got[i].n_notices for i in range(7)] == [1, 1, 1, 1, 1, 1, 0]
+
+
+def test_neighbouring_license_families(spark):
+    notices = {
+        "This work is licensed under the GNU Lesser General Public License.": ["LGPL"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC BY-NC-SA"],
+        "Licensed under CC BY-ND 4.0.": ["CC BY-ND"],
+        "Licensed under CC BY 4.0.": ["CC BY"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: Apache-2.0": ["Apache"],
+        "SPDX-License-Identifier: Zlib": [],
+        "MIT License": ["MIT"],
+        "ISC License": ["ISC"],
+        "CC0 1.0 Universal": ["CC0"],
+    }
+    docs = _docs(spark, [f"{_text(30)}\n{notice}\n{_text(20)}" for notice in notices] + [_text(40) for _ in range(60)])
+    got = _by_id(licenses.find_licenses(docs, licenses.fit(docs)))
+    assert {notice: got[i].licenses for i, notice in enumerate(notices)} == notices
+    assert all(not got[i].licenses for i in range(len(notices), len(notices) + 60))
+
+
+def test_secrets_equal_plain_version(spark):
+    """Random texts made up for the test, with nulls, no ids and one very long text."""
+    import re
+
+    parts = ["password", "Token", "api_key", "SECRET", "=", ": ", " ", "'", "\n", "AKIA", "A1B2C3D4E5F6G7H8", "0123456789abcdef", "é😀", "x", "abc123", "deadbeef" * 3]
+    texts = [None, "", *("".join(RNG.choices(parts, k=RNG.randrange(60))) for _ in range(300)), "token=abcdef " * 20_000]
+
+    def plain(text):
+        spans = []
+        for kind, (pattern, group, least) in enumerate(secrets.PATTERNS.values()):
+            spans += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text or "", re.ASCII) if len(m.group(group)) >= least]
+        return sorted(spans)
+
+    docs = spark.createDataFrame([(i if i % 5 else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    key = lambda row: (row[0] is None, row[0] or 0, row[1])
+    found = sorted(((r.doc_id, [tuple(s) for s in r.base]) for r in secrets.find_secrets(docs).collect()), key=key)
+    assert found == sorted(((i if i % 5 else None, plain(t)) for i, t in enumerate(texts)), key=key)
