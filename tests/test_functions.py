@@ -31,6 +31,7 @@ def test_parse_timestamp_accepted_forms(spark):
         "1764a",
         "2024-02-30T00:00:00Z",
         "1734567890000.",
+        "2024-12-19 12:31:60",
     ]
     df = _col(spark, raw, T.StringType()).select("x", tfn.parse_timestamp(F.col("x")).alias("t"))
     got = {r.x: r.t for r in df.collect()}
@@ -43,7 +44,7 @@ def test_parse_timestamp_accepted_forms(spark):
     assert got["2024-12-19T18:01:30.000+05:30"] == dt.datetime(2024, 12, 19, 12, 31, 30)
     assert got["2024-12-19 12:31:30"] == dt.datetime(2024, 12, 19, 12, 31, 30)
     assert got["2024-12-19T12:31:30"] == dt.datetime(2024, 12, 19, 12, 31, 30)
-    for junk in ("junk", "NaT", "n/a", "", None, "0000-00-00 00:00:00", "1764a", "2024-02-30T00:00:00Z", "1734567890000."):
+    for junk in ("junk", "NaT", "n/a", "", None, "0000-00-00 00:00:00", "1764a", "2024-02-30T00:00:00Z", "1734567890000.", "2024-12-19 12:31:60"):
         assert got[junk] is None, junk
 
 
