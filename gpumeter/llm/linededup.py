@@ -18,7 +18,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gpumeter.llm import neardup
 from gpumeter.llm.components import connected
 from gpumeter.llm.frames import few, read_table
 from gpumeter.session import materialize
@@ -29,6 +28,12 @@ EDITS = 1
 #: Shorter lines are the same only if they are equal.
 LEAST_CHARS = 20
 
+#: Most bytes of line marks that are sent to every executor.
+BROADCAST_BYTES = 32 << 20
+
+#: A document is a copy of another one if so much of its text, in characters of whole lines, comes first there.
+COPY_SHARE = 0.8
+
 
 def split_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` (trimmed) and its hash ``id`` for every line that is not blank."""
@@ -140,19 +145,37 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "line_no", "chars", "class_id", F.coalesce("n_lines", F.lit(1)).alias("n_lines"), "n_links", kept.alias("kept"))
 
 
+def _originals(lines: DataFrame) -> DataFrame:
+    """``doc_id`` and ``copy_of`` of documents that repeat another one as a whole, line by line.
+
+    ``lines`` are all lines, with ``first_in``, the document that has the first line of their class.
+    """
+    shared = lines.groupBy("doc_id", "first_in").agg(F.sum("chars").alias("chars"))
+    most = shared.groupBy("doc_id").agg(F.sum("chars").alias("all"), F.max(F.struct("chars", "first_in")).alias("most"))
+    return most.where((F.col("most.chars") >= COPY_SHARE * F.col("all")) & (F.col("most.first_in") != F.col("doc_id"))).select("doc_id", F.col("most.first_in").alias("copy_of"))
+
+
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line.
 
-    Exact and near copies of a document count as that document: they lose the
-    same lines as it does, and stay copies for a search for duplicate documents.
+    A document that repeats another one as a whole keeps the lines that come first
+    there, and so loses the same lines as the other does: both stay copies for a
+    search for duplicate documents. Null and empty texts, and rows without a ``doc_id``, stay as they are.
     """
-    copies = neardup.classify(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("class_id").alias("copy_of"))
-    lines = materialize(repeated_lines(docs).where("n_lines > 1").select("doc_id", "line_no", "class_id", "kept").join(few(materialize(copies)), "doc_id"))
-    first = materialize(lines.where("kept").select("class_id", F.col("copy_of").alias("first_in")).distinct())
-    by_class = lines.join(few(first), "class_id").groupBy("doc_id", "class_id").agg(F.sort_array(F.collect_set("line_no")).alias("places"), F.first(F.col("copy_of") == F.col("first_in")).alias("own"))
+    lines = materialize(repeated_lines(docs).where("doc_id IS NOT NULL"))
+    first = materialize(lines.where("kept AND n_lines > 1").select("class_id", F.col("doc_id").alias("first_in")))
+    lines = lines.join(few(first), "class_id", "left").withColumn("first_in", F.coalesce("first_in", "doc_id"))
+    copies = materialize(_originals(lines))
+    repeated = lines.where("n_lines > 1").join(few(copies), "doc_id", "left").withColumn("own", F.col("first_in") == F.coalesce("copy_of", "doc_id"))
+    by_class = repeated.groupBy("doc_id", "class_id").agg(F.sort_array(F.collect_set("line_no")).alias("places"), F.first("own").alias("own"))
     dropped = F.when(F.col("own"), F.expr("slice(places, 2, size(places))")).otherwise(F.col("places"))
-    by_doc = by_class.groupBy("doc_id").agg(F.flatten(F.collect_list(dropped)).alias("_dropped"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
+    by_doc = by_class.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list(dropped))).alias("dropped")).where("size(dropped) > 0")
+    # One character for each line up to the last dropped one, 1 if it is dropped: long texts need no search per line.
+    marks = F.transform("dropped", lambda line, i: F.concat(F.repeat(F.lit("0"), line - F.coalesce(F.get("dropped", i - 1), F.lit(-1)) - 1), F.lit("1")))
+    by_doc = materialize(by_doc.select("doc_id", F.array_join(marks, "").cast("binary").alias("_dropped")))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: F.substring("_dropped", i + 1, F.lit(1)) != F.lit(b"1")), "\n")
+    held = by_doc.select(F.sum(F.length("_dropped") + 16)).first()[0] or 0
+    by_doc = F.broadcast(by_doc) if held <= BROADCAST_BYTES else by_doc
     return docs.join(by_doc, "doc_id", "left").withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)).select(docs.columns)
 
 
