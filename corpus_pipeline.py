@@ -39,8 +39,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier line repeats."""
-    return linededup.remove_repeated(docs)
+    """Remove lines that an earlier line repeats; documents keep their place, also if nothing is left of them."""
+    rows = materialize(docs.withColumns({"_own": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+    return linededup.remove_repeated(rows).withColumn("doc_id", F.col("_own")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
