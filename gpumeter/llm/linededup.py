@@ -32,7 +32,7 @@ LEAST_CHARS = 20
 BROADCAST_BYTES = 32 << 20
 
 #: A document is a copy of another one if so much of its text, in characters of whole lines, comes first there.
-COPY_SHARE = 0.8
+COPY_SHARE = 0.5
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -145,28 +145,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "line_no", "chars", "class_id", F.coalesce("n_lines", F.lit(1)).alias("n_lines"), "n_links", kept.alias("kept"))
 
 
-def _originals(lines: DataFrame) -> DataFrame:
-    """``doc_id`` and ``copy_of`` of documents that repeat another one as a whole, line by line.
+def _copies(lines: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of documents that are copies of each other, line by line.
 
     ``lines`` are all lines, with ``first_in``, the document that has the first line of their class.
     """
     shared = lines.groupBy("doc_id", "first_in").agg(F.sum("chars").alias("chars"))
     most = shared.groupBy("doc_id").agg(F.sum("chars").alias("all"), F.max(F.struct("chars", "first_in")).alias("most"))
-    return most.where((F.col("most.chars") >= COPY_SHARE * F.col("all")) & (F.col("most.first_in") != F.col("doc_id"))).select("doc_id", F.col("most.first_in").alias("copy_of"))
+    links = most.where(F.col("most.chars") >= COPY_SHARE * F.col("all")).select(F.col("doc_id").alias("a"), F.col("most.first_in").alias("b"))
+    return connected(links).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line.
 
-    A document that repeats another one as a whole keeps the lines that come first
-    there, and so loses the same lines as the other does: both stay copies for a
-    search for duplicate documents. Null and empty texts, and rows without a ``doc_id``, stay as they are.
+    Documents of which at least ``COPY_SHARE`` comes first in one other are copies of it. Copies count as one
+    document: all of them lose the same lines, and stay copies for a search for duplicate documents. Null and empty texts, and rows without a ``doc_id``, stay as they are.
     """
     lines = materialize(repeated_lines(docs).where("doc_id IS NOT NULL"))
     first = materialize(lines.where("kept AND n_lines > 1").select("class_id", F.col("doc_id").alias("first_in")))
     lines = lines.join(few(first), "class_id", "left").withColumn("first_in", F.coalesce("first_in", "doc_id"))
-    copies = materialize(_originals(lines))
-    repeated = lines.where("n_lines > 1").join(few(copies), "doc_id", "left").withColumn("own", F.col("first_in") == F.coalesce("copy_of", "doc_id"))
+    copies = materialize(_copies(lines))
+    first_in = copies.select(F.col("doc_id").alias("first_in"), F.col("group").alias("first_group"))
+    repeated = lines.where("n_lines > 1").join(few(copies), "doc_id", "left").join(few(first_in), "first_in", "left")
+    repeated = repeated.withColumn("own", F.coalesce("first_group", "first_in") == F.coalesce("group", "doc_id"))
     by_class = repeated.groupBy("doc_id", "class_id").agg(F.sort_array(F.collect_set("line_no")).alias("places"), F.first("own").alias("own"))
     dropped = F.when(F.col("own"), F.expr("slice(places, 2, size(places))")).otherwise(F.col("places"))
     by_doc = by_class.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list(dropped))).alias("dropped")).where("size(dropped) > 0")
