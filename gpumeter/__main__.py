@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from gpumeter.plans import analytics, publishing, refresh, storage, streams
+from gpumeter.plans import analytics, maintenance, publishing, refresh, storage, streams
 
-MODULES = (analytics, storage, publishing, refresh, streams)
+MODULES = (analytics, storage, publishing, refresh, streams, maintenance)
 
 
 def jobs() -> dict:

@@ -42,3 +42,17 @@ def queue_wait_report(fact: DataFrame, submissions: DataFrame, cfg: MeterConfig
     return means.join(quantiles, "workload", "left").select(
         "workload", "jobs", "started_jobs", "wait_minutes_mean", F.col("q0").alias("wait_minutes_median"), F.col("q1").alias("wait_minutes_p90"), F.col("max").alias("wait_minutes_max")
     )
+
+
+def unstarted_jobs(submissions: DataFrame, spans: DataFrame, hours: int = 4) -> DataFrame:
+    """Submitted jobs without a GPU sample up to ``hours`` after their submission, once samples reach that far.
+
+    ``spans`` holds the ``first`` and ``last`` sample of each job, in any number of
+    parts. A job that started later is still reported.
+    """
+    started = spans.groupBy("job_id").agg(F.min("first").alias("first"))
+    latest = spans.agg(F.max("last").alias("latest"))
+    jobs = submissions.select("job_id", "user_id", "submitted_at", F.timestamp_add("HOUR", F.lit(hours), "submitted_at").alias("deadline")).distinct()
+    due = jobs.join(F.broadcast(latest)).where("latest >= deadline")
+    in_time = (F.col("_job") == F.col("job_id").cast("string")) & (F.col("first") <= F.col("deadline"))
+    return due.join(started.withColumnRenamed("job_id", "_job"), in_time, "left_anti").select("job_id", "user_id", "submitted_at", "deadline")

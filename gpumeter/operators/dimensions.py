@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
@@ -66,3 +66,21 @@ def insert_if_absent(candidates: DataFrame, stored: DataFrame, key: str) -> Data
     return first_per_key(candidates.where(F.col(key).isNotNull()), key).join(
         stored.select(key).where(F.col(key).isNotNull()), key, "left_anti"
     )
+
+
+def changed_nodes(history: DataFrame, load: DataFrame, at: dt.datetime) -> DataFrame:
+    """The rows that ``load``, taken at ``at``, opens: nodes without a row, or with another name or cluster than before.
+
+    Null equals null and differs from any name. Rows without a ``node_id`` are left out.
+    """
+    before = history.where(F.col("valid_from") < tfn.ntz_literal(at))
+    held = before.groupBy("node_id").agg(F.max_by(F.struct("node_name", "cluster"), "valid_from").alias("held"))
+    load = first_per_key(load.select(F.col("node_id").cast("string").alias("node_id"), "node_name", "cluster").where("node_id IS NOT NULL"), "node_id")
+    same = F.col("held").isNotNull() & F.col("held.node_name").eqNullSafe(F.col("node_name")) & F.col("held.cluster").eqNullSafe(F.col("cluster"))
+    return load.join(held, "node_id", "left").where(~same).select("node_id", "node_name", "cluster", tfn.ntz_literal(at).alias("valid_from"))
+
+
+def node_periods(history: DataFrame) -> DataFrame:
+    """Each row of the history with ``valid_to``, the time at which the node's next row begins; null while it is open."""
+    following = F.lead("valid_from").over(Window.partitionBy("node_id").orderBy("valid_from"))
+    return history.select("node_id", "node_name", "cluster", "valid_from", following.alias("valid_to"))

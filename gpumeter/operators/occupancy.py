@@ -11,6 +11,9 @@ from gpumeter.session import materialize
 
 SLOT = ("node_id", "gpu_id", "job_id")
 
+#: A GPU is silent if nothing comes from it for longer than this.
+SILENT_MINUTES = 60
+
 
 def _apart(later: Column, earlier: Column, minutes: int) -> Column:
     """True where a new run begins: nothing earlier, or more than ``minutes`` ago."""
@@ -43,6 +46,47 @@ def gpu_occupancy_log(fact: DataFrame, minutes: int = 5) -> DataFrame:
     return runs.drop("run")
 
 
+def merge_spells(spells: DataFrame, keys: list[str], minutes: int) -> DataFrame:
+    """Join spells of the same ``keys`` that overlap or lie at most ``minutes`` apart.
+
+    A spell has ``first``, ``last`` and ``busy`` (whether a job was running at its
+    last moment); a single sample is a spell of no length. Merging in parts, in
+    any order and with repeats gives the same spells as merging all at once.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("first", "last", "busy")
+    until = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spells.withColumn("_begins", _apart(F.col("first"), until, minutes))
+    numbered = begins.withColumn("_spell", F.count_if("_begins").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy(*keys, "_spell").agg(F.min("first").alias("first"), F.max(F.struct("last", "busy")).alias("end"))
+    return merged.select(*keys, "first", "end.last", "end.busy")
+
+
+def sample_spells(fact: DataFrame, keys: list[str], minutes: int, cfg: MeterConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The spells in which samples of the same ``keys`` came at most ``minutes`` apart; samples without a time are left out.
+
+    Each day is merged first, which spreads the long history of one GPU over many tasks.
+    """
+    at = F.col("timestamp")
+    rows = fact.where(at.isNotNull()).select(*keys, F.to_date(at).alias("day"), at.alias("first"), at.alias("last"), F.coalesce(F.col("job_id") != cfg.idle_job_id, F.lit(False)).alias("busy"))
+    return merge_spells(merge_spells(rows, [*keys, "day"], minutes), keys, minutes)
+
+
+def silences(spells: DataFrame) -> DataFrame:
+    """The time after each spell of a GPU until its next one.
+
+    ``resumed_at`` is null after a GPU's last spell; that silence is left out
+    where the spell lasts until the latest sample of all, or ends at most an hour before it.
+    """
+    spells = merge_spells(spells, ["node_id", "gpu_id"], SILENT_MINUTES)
+    following = F.lead("first").over(Window.partitionBy("node_id", "gpu_id").orderBy("first"))
+    latest = spells.agg(F.max("last").alias("latest"))
+    found = spells.withColumn("resumed_at", following).join(F.broadcast(latest))
+    found = found.where(F.col("resumed_at").isNotNull() | _apart(F.col("latest"), F.col("last"), SILENT_MINUTES))
+    return found.select(
+        F.col("node_id").cast("long").alias("node_id"), F.col("gpu_id").cast("long").alias("gpu_id"), F.col("last").alias("silent_since"), "resumed_at", F.col("busy").alias("was_busy")
+    )
+
+
 def _busy_spells(runs: DataFrame) -> DataFrame:
     """``first`` and ``last`` moment of each time that a GPU was held without a break, by whatever jobs."""
     earlier = Window.partitionBy("node_id", "gpu_id").orderBy("run_start", "run_end")

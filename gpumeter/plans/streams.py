@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gpumeter.operators import capacity, occupancy
+from gpumeter.operators.facts import evolve_schema
 from gpumeter.plans.ingest import FACT_WITH_FILE
-from gpumeter.schemas import LEDGER_SCHEMA
+from gpumeter.schemas import FACT_SCHEMA, FACT_V1_SCHEMA, JOB_SUBMISSIONS_SCHEMA, LEDGER_SCHEMA
 from gpumeter.sources import tables
 from gpumeter.sources.store import TableStore, new_location
 from gpumeter.streaming import jobs
-from gpumeter.streaming.sources import landing_table_stream
+from gpumeter.streaming.sources import landing_table_stream, table_stream
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -57,6 +59,11 @@ HOURLY_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in jobs.HOURLY_STREAM_COLUMNS[1:]]
 )
 
+SPELL_FIELDS = [T.StructField("first", T.TimestampNTZType()), T.StructField("last", T.TimestampNTZType())]
+GPU_SPELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("node_id", "gpu_id")] + SPELL_FIELDS + [T.StructField("busy", T.BooleanType())])
+RUN_SPELL_SCHEMA = T.StructType([*GPU_SPELL_SCHEMA.fields, T.StructField("job_id", T.StringType())])
+JOB_SPAN_SCHEMA = T.StructType([T.StructField("job_id", T.StringType()), *SPELL_FIELDS])
+
 
 def _work(spark: SparkSession, work_dir: str | None, label: str) -> str:
     return (work_dir or new_location(spark, label)).rstrip("/")
@@ -116,3 +123,35 @@ def watermarked_hourly_stream(spark: SparkSession, tables_dir: str, work_dir: st
         _lines(spark, tables_dir, max_files_per_trigger), f"{work}/hourly", f"{work}/checkpoint", lateness
     )
     return spark.read.schema(HOURLY_SCHEMA).parquet(f"{work}/hourly")
+
+
+def silent_gpu_alert_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """GPUs that sent nothing for over an hour, found while landing lines stream in; returns the alerts as they stand."""
+    work = _work(spark, work_dir, "silent-gpus")
+    store = TableStore(spark, f"{work}/tables")
+    lines = _lines(spark, tables_dir, max_files_per_trigger)
+    jobs.running_spells(lines, store, "gpu_spells", f"{work}/checkpoint", ["node_id", "gpu_id"], occupancy.SILENT_MINUTES)
+    return occupancy.silences(store.read("gpu_spells", GPU_SPELL_SCHEMA))
+
+
+def gpu_session_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None, minutes: int = 5,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Runs of each job on each GPU, kept current while landing lines stream in; late lines lengthen or join runs."""
+    work = _work(spark, work_dir, "gpu-sessions")
+    store = TableStore(spark, f"{work}/tables")
+    keys = list(occupancy.SLOT)
+    jobs.running_spells(_lines(spark, tables_dir, max_files_per_trigger), store, "run_spells", f"{work}/checkpoint", keys, minutes)
+    runs = occupancy.merge_spells(store.read("run_spells", RUN_SPELL_SCHEMA), keys, minutes)
+    return runs.select(*keys, runs["first"].alias("run_start"), runs["last"].alias("run_end"))
+
+
+def unstarted_job_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Submitted jobs that got no GPU in time, found while submissions and fact rows stream in; returns those known by now."""
+    work = _work(spark, work_dir, "unstarted-jobs")
+    store = TableStore(spark, f"{work}/tables")
+    schemas = {"usage_fact_v1": FACT_V1_SCHEMA, "usage_fact": FACT_SCHEMA, "job_submissions": JOB_SUBMISSIONS_SCHEMA}
+    old, new, asked = (table_stream(spark, tables.table_path(tables_dir, name), schema, max_files_per_trigger) for name, schema in schemas.items())
+    jobs.running_starts(evolve_schema(old, new), asked, store, f"{work}/checkpoint")
+    return capacity.unstarted_jobs(store.read("job_submissions", JOB_SUBMISSIONS_SCHEMA), store.read("job_spans", JOB_SPAN_SCHEMA))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from gpumeter.config import DEFAULT_CONFIG, MeterConfig
 from gpumeter.functions import numeric as num
 from gpumeter.functions import time as tfn
-from gpumeter.operators import billing, facts
+from gpumeter.operators import billing, facts, occupancy
 from gpumeter.operators.reports import file_write_time
 from gpumeter.operators.rollups import D_UNITS, M_UNITS, U_UNITS, dur, mem, util
 from gpumeter.schemas import BILLING_COLUMNS, FACT_COLUMNS
@@ -205,3 +205,35 @@ def watermarked_hourly(lines: DataFrame, path: str, checkpoint: str, lateness: s
         *HOURLY_STREAM_COLUMNS
     )
     return _run(out.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint, available_now)
+
+
+def running_spells(lines: DataFrame, store: TableStore, table: str, checkpoint: str, keys: list[str], minutes: int,
+                   cfg: MeterConfig = DEFAULT_CONFIG, available_now: bool = True):
+    """Store when samples of the same ``keys`` came at most ``minutes`` apart, batch by batch.
+
+    Each epoch adds the spells of its own lines. Readers merge them, so that a late
+    line counts at its own time: it lengthens a spell, joins two, or starts one.
+    """
+    fact = facts.build_fact(lines, cfg).select("timestamp", "node_id", "gpu_id", "job_id")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        store.write_batch(table, occupancy.sample_spells(batch, keys, minutes, cfg), epoch_batch(epoch_id))
+
+    return _run(fact.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def running_starts(fact: DataFrame, submissions: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
+    """Store each job's submission, and its first and last sample in every batch of fact rows.
+
+    The two streams advance on their own, in any order; readers put them together.
+    """
+
+    def write_samples(batch: DataFrame, epoch_id: int) -> None:
+        spans = batch.where("timestamp IS NOT NULL").groupBy("job_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        store.write_batch("job_spans", spans, epoch_batch(epoch_id))
+
+    def write_submissions(batch: DataFrame, epoch_id: int) -> None:
+        store.write_batch("job_submissions", batch, epoch_batch(epoch_id))
+
+    asked = _run(submissions.writeStream.foreachBatch(write_submissions), f"{checkpoint}-submissions", available_now)
+    return asked, _run(fact.writeStream.foreachBatch(write_samples), f"{checkpoint}-samples", available_now)

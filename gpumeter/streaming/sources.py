@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gpumeter.schemas import LANDING_TABLE_SCHEMA
 from gpumeter.sources.tables import delivered_lines, file_base_name, landing_lines
@@ -25,12 +26,17 @@ def stream_location(path: str) -> str:
     return path
 
 
-def landing_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing lines stored as Parquet files with a ``file_name`` column, as a stream."""
-    reader = spark.readStream.schema(LANDING_TABLE_SCHEMA)
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored Parquet table as a stream of its files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return landing_lines(reader.parquet(stream_location(path)))
+    return reader.parquet(stream_location(path))
+
+
+def landing_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing lines stored as Parquet files with a ``file_name`` column, as a stream."""
+    return landing_lines(table_stream(spark, path, LANDING_TABLE_SCHEMA, max_files_per_trigger))
 
 
 def landing_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
