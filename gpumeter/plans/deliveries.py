@@ -38,8 +38,10 @@ def ingest_delivered_files(spark: SparkSession, tables_dir: str, store_dir: str
     ledger = tables.read_table(spark, tables_dir, "ingest_ledger").unionByName(own_ledger.drop(BATCH))
     new = materialize(unprocessed_files(files, ledger))
 
-    lines = tables.delivered_lines(files.join(new, "file_name", "left_semi"), EXTRA)
-    checked = build_fact(lines).withColumn("failed_rules", validation_rules()).select(*QUARANTINE_SCHEMA.fieldNames())
+    # One stored table may hold very many files in a single split; dealt out, they are parsed by all tasks.
+    lines = tables.delivered_lines(files.join(new, "file_name", "left_semi").repartition("file_name"), EXTRA)
+    # Stored between parsing and checking: each line is parsed once, not for every rule and both tables.
+    checked = materialize(build_fact(lines)).withColumn("failed_rules", validation_rules()).select(*QUARANTINE_SCHEMA.fieldNames())
     store.write_batch("usage_fact", checked.where(F.size("failed_rules") == 0).drop("failed_rules"), batch)
     store.write_batch("quarantine", checked.where(F.size("failed_rules") > 0), batch)
 

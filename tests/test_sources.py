@@ -1,5 +1,7 @@
 """Table readers: declared schemas, absent tables, evolution by column name."""
 
+import time
+
 from gpumeter.schemas import FACT_SCHEMA
 from gpumeter.sources import tables
 
@@ -31,3 +33,12 @@ def test_text_where_a_number_belongs_is_null(spark):
     files = spark.createDataFrame([("a.csv", content)], "file_name string, content string")
     got = [tuple(r)[2:] for r in tables.delivered_lines(files, ("power_w",)).orderBy("timestamp").collect()]
     assert got == [(None, "0", None, None, None, None), ("7", "1", 5.5, 13046, "8", -150.0), ("7", None, None, None, None, 0.5)]
+
+
+def test_long_file_is_split_once(spark):
+    # Made-up file; with its whole text read again for every line it would take minutes.
+    content = "node_id,timestamp,usage_percent\n" + "".join(f"{i},1793404800000,50.0\n" for i in range(30_000))
+    files = spark.createDataFrame([("a.csv", content)], "file_name string, content string")
+    start = time.monotonic()
+    rows = tables.delivered_lines(files).collect()
+    assert [r.node_id for r in rows] == [str(i) for i in range(30_000)] and time.monotonic() - start < 60
