@@ -11,6 +11,9 @@ BLANKS = " \t\n\x0b\f\r"
 #: Largest number of narrow rows (ids and hashes) that a join sends to every executor.
 BROADCAST_ROWS = 500_000
 
+#: Rows of 64 bits in the filter that stands for more keys than that.
+FILTER_ROWS = 1 << 19
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -35,6 +38,24 @@ def few(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def likely_with(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be among ``keys``: all that are, and few others.
+
+    Keys are 64-bit hashes. Each sets one of ``64 * FILTER_ROWS`` bits, which fit in a
+    broadcast whatever the number of keys, so that wide rows are dropped before a shuffle.
+    """
+    place, bit = F.expr(f"pmod({key}, {FILTER_ROWS})"), F.expr(f"shiftleft(1L, CAST(shiftrightunsigned({key}, 58) AS INT))")
+    bits = keys.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_bits"))
+    return df.withColumn("_place", place).join(F.broadcast(bits), "_place").where(bit.bitwiseAND(F.col("_bits")) != 0).drop("_place", "_bits")
+
+
+def with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key``, a 64-bit hash, is among the stored, distinct ``keys``."""
+    if keys.count() <= BROADCAST_ROWS:
+        return df.join(F.broadcast(keys), key)
+    return likely_with(df, keys, key).join(keys, key)
+
+
 def bounded_sample(df: DataFrame, key: str, bound: int) -> DataFrame:
     """About ``bound`` rows, or all if there are fewer, chosen by the hash of ``key``; reruns choose the same."""
     rows = df.select(key).count()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.llm.components import connected
-from gpumeter.llm.frames import few, read_table
+from gpumeter.llm.frames import few, read_table, with_keys
 from gpumeter.session import materialize
 
 #: Lines this close to each other count as the same.
@@ -92,7 +92,7 @@ def candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     keyed = lines.select("id", "line", F.explode(every).alias("p")).withColumn("key", _key(F.col("line")))
     groups = keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.min("p.longer").alias("longer")).where("a <> b AND longer = 0")
     groups = materialize(groups.select("key"))
-    found = keyed.join(few(groups), "key").select("key", "id", "line", F.col("p.longer").alias("longer"), _without_piece(F.col("line")).alias("rest"))
+    found = with_keys(keyed, groups, "key").select("key", "id", "line", F.col("p.longer").alias("longer"), _without_piece(F.col("line")).alias("rest"))
     found = materialize(found.dropDuplicates(["key", "id"]))
     texts = found.select("id", "line").dropDuplicates(["id"])
 
@@ -152,14 +152,18 @@ def _copies(lines: DataFrame) -> DataFrame:
     """
     shared = lines.groupBy("doc_id", "first_in").agg(F.sum("chars").alias("chars"))
     most = shared.groupBy("doc_id").agg(F.sum("chars").alias("all"), F.max(F.struct("chars", "first_in")).alias("most"))
-    links = most.where(F.col("most.chars") >= COPY_SHARE * F.col("all")).select(F.col("doc_id").alias("a"), F.col("most.first_in").alias("b"))
+    most = materialize(most.select("doc_id", "all", "most.chars", "most.first_in"))
+    links = most.where((F.col("chars") >= COPY_SHARE * F.col("all")) & (F.col("doc_id") != F.col("first_in"))).select("doc_id", "chars", "first_in")
+    # A short text that a long one contains is no copy of it.
+    links = links.join(most.select(F.col("doc_id").alias("first_in"), "all"), "first_in").where(F.col("chars") >= COPY_SHARE * F.col("all"))
+    links = links.select(F.col("doc_id").alias("a"), F.col("first_in").alias("b"))
     return connected(links).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line.
 
-    Documents of which at least ``COPY_SHARE`` comes first in one other are copies of it. Copies count as one
+    Documents of which at least ``COPY_SHARE`` comes first in one other, and makes up as much of that one, are copies of it. Copies count as one
     document: all of them lose the same lines, and stay copies for a search for duplicate documents. Null and empty texts, and rows without a ``doc_id``, stay as they are.
     """
     lines = materialize(repeated_lines(docs).where("doc_id IS NOT NULL"))

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gpumeter.llm import decontaminate, langid, licenses, linededup, mixing, neardup, quality, secrets, toxicity, urlrules
+from gpumeter.llm import decontaminate, frames, langid, licenses, linededup, mixing, neardup, quality, secrets, toxicity, urlrules
 
 RNG = random.Random(3)
 SYLLABLES = ["ka", "lo", "mi", "ter", "son", "vel", "dar", "pin", "ro", "gus"]
@@ -57,6 +57,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert neardup.classify(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_more_keys_than_a_broadcast_holds(spark, monkeypatch):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
+    keys = rows.where("id % 100 = 0").select("key")
+    assert 200 <= frames.likely_with(rows, keys, "key").count() < 220
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 10)
+    assert sorted(r.id for r in frames.with_keys(rows, keys, "key").collect()) == list(range(0, 20_000, 100))
+
+
 def test_lines_match_edit_distance(spark):
     line = _text(8)
     lines = [line, line[:5] + "#" + line[6:], line + "!", line[1:], line[:9] + "zzz" + line[12:], "short", "shorx", _text(9)]
