@@ -12,8 +12,11 @@ compares its members with one of them, a different one in each bucket, and never
 with each other, so that thousands of copies cost as many comparisons as there
 are copies. Buckets that then still hold several classes are divided into finer
 ones, where several bands must agree: members meet ever closer texts there, and
-those of different classes are compared in the same way. Pairs are checked on
-their shingles before they link.
+those of different classes are compared in the same way. Members of buckets that
+held several classes are then searched for links between classes by their rarest
+shingles: similar texts have one of those in common, so that no link is left out
+because neither text was ever compared with the other. Pairs are checked on their
+shingles before they link.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gpumeter.llm.components import connected
@@ -129,6 +132,17 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a set, with the set's size."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 100):
+            part = batch.slice(start, 100)
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column("shingles")]
+            sizes = np.array([len(x) for x in sets])
+            node = np.repeat(part.column("node").to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets))], names=["node", "size", "shingle"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose shingles are similar enough."""
     for batch in batches:
@@ -170,14 +184,45 @@ def _differing(a: str, b: str) -> Column:
     return F.bit_count(other[0].bitwiseOR(other[2])) + F.bit_count(other[1].bitwiseOR(other[3]))
 
 
+def _sets(asked: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the nodes in ``asked``."""
+    asked = materialize(asked.select("node").distinct().join(nodes.select("node", "digest"), "node"))
+    found = texts.join(few(asked), "digest").mapInArrow(_shingle_sets, "node bigint, shingles binary")
+    return materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")))
+
+
 def _similar_pairs(led: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of members of ``led`` and their leaders whose shingles are similar enough."""
     pairs = led.where("root <> led_root").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     pairs = materialize(_both_sides(pairs, nodes, "marks").where(_differing("marks_a", "marks_b") <= MOST_DIFFERING).select("a", "b"))
-    asked = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "digest"), "node"))
-    found = texts.join(few(asked), "digest").mapInArrow(_shingle_sets, "node bigint, shingles binary")
-    sets = found.groupBy("node").agg(F.first("shingles").alias("shingles"))
-    return materialize(_both_sides(pairs, materialize(sets), "shingles").mapInArrow(_similar, "a bigint, b bigint"))
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, texts)
+    return materialize(_both_sides(pairs, sets, "shingles").mapInArrow(_similar, "a bigint, b bigint"))
+
+
+def _between_classes(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of ``members`` (``node``, ``root``) of different classes that may be similar, as ``_led`` gives them.
+
+    Texts that share enough shingles share one of their rarest, if each leaves out
+    fewer than it must share. Within the largest class of those with a
+    shingle nothing is paired, so that thousands of copies stay cheap.
+    """
+    each = _sets(members, nodes, texts).mapInArrow(_each_shingle, "node bigint, size bigint, shingle bigint")
+    shared = materialize(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    rarest = Window.partitionBy("node").orderBy(F.col("n").asc_nulls_first(), "shingle")
+    ranked = each.join(few(shared), "shingle", "left").withColumn("rank", F.row_number().over(rarest))
+    ranked = ranked.where(F.col("n").isNotNull() & (F.col("rank") <= F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-6) + 1))
+    keys = materialize(ranked.join(few(members), "node").select("shingle", "node", "root", "size"))
+    by_class = keys.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = by_class.groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    others = keys.join(largest, "shingle").where("root <> largest").drop("largest", "classes")
+    leaders = keys.select("shingle", F.col("node").alias("leader"), F.col("root").alias("led_root"), F.col("size").alias("led_size"))
+    near = F.least("size", "led_size") >= SIMILARITY * F.greatest("size", "led_size") - 1e-6
+    return others.join(leaders, "shingle").where((F.col("root") != F.col("led_root")) & near)
+
+
+def _rooted(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` with the ``root`` of their class in ``classes``, or their own number if they are in none."""
+    return members.join(few(classes), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -205,13 +250,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = materialize(connected(_similar_pairs(led, nodes, texts)))
 
     # In buckets that still hold several classes, members may be similar to others than the leader.
-    members = led.select("node", "bucket").join(few(classes), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = _rooted(led.select("node", "bucket"), classes)
     mixed = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 AND low <> high")
     open_nodes = materialize(members.join(mixed.select("bucket"), "bucket").select("node", "root").distinct())
     if not open_nodes.isEmpty():
         rows = nodes.select("node", "bands").join(few(open_nodes), "node")
         finer = _led(rows.select("node", "root", F.explode(F.concat(*map(_finer_buckets, FINER))).alias("bucket")))
-        classes = _joined(classes, _similar_pairs(finer, nodes, texts))
+        classes = materialize(_joined(classes, _similar_pairs(finer, nodes, texts)))
+        rest = materialize(_rooted(open_nodes.select("node"), classes))
+        classes = _joined(classes, _similar_pairs(_between_classes(rest, nodes, texts), nodes, texts))
     return classes.join(nodes.select("node", "digest"), "node").select("digest", "root")
 
 

@@ -57,6 +57,30 @@ def test_near_duplicates_match_all_pairs(spark):
     assert neardup.classify(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_no_link_between_loose_copies_is_lost(spark):
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(104)]
+    texts = []
+    for _ in range(400):
+        parts = list(base)
+        for place in draw.sample(range(5, 99), draw.choice((2, 3, 4))):
+            parts[place] = f"v{draw.randrange(3)}"
+        texts.append(" ".join(parts))
+    texts = list(dict.fromkeys(texts))
+    bags = [{tuple(parts[i : i + 5]) for i in range(len(parts) - 4)} for parts in map(str.split, texts)]
+    links = [(i, j) for i, a in enumerate(bags) for j, b in enumerate(bags[:i]) if len(a & b) >= 0.8 * len(a | b)]
+    got = _by_id(neardup.classify(_docs(spark, texts)))
+    assert len(links) > 100 and [(i, j) for i, j in links if got[i].class_id != got[j].class_id] == []
+
+
+def test_classes_are_linked_by_their_rarest_shingles(spark):
+    base = _text(120).split()
+    texts = [" ".join(base), " ".join([*base[:-2], "x", "y"]), " ".join(base[:60]), _text(50)]
+    docs = spark.createDataFrame([(i, str(i), t) for i, t in enumerate(texts)], "node bigint, digest string, text string")
+    pairs = neardup._between_classes(docs.select("node", F.col("node").alias("root")), docs.select("node", "digest"), docs.select("digest", "text"))
+    assert {tuple(sorted((r.node, r.leader))) for r in pairs.collect()} == {(0, 1)}
+
+
 def test_more_keys_than_a_broadcast_holds(spark, monkeypatch):
     rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 100 = 0").select("key")
