@@ -9,6 +9,7 @@ its rest is the next seed. So only the last sequence of a shard can have room le
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -42,6 +43,9 @@ QUERY_IDS = 50
 #: Saturation of repeated ids and weight of a document's length in BM25.
 K1, B = 1.2, 0.75
 
+#: How some tokenizers that ignore case split words.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 _PIECES = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -55,12 +59,24 @@ def vocabulary(definition: str) -> tokens.Vocabulary:
     return tokens.Vocabulary(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
+def encodes_parts(definition: str) -> bool:
+    """Whether a tokenizer given as JSON ignores case and splits words by ``WORD_PARTS``, but for special tokens like ``<|end|>``."""
+    found = json.loads(definition)
+    normalizer, splitter = found.get("normalizer") or {}, found.get("pre_tokenizer") or {}
+    steps = [step["type"] for step in normalizer.get("normalizers", [])]
+    first = splitter.get("pretokenizers", [{}])[0]
+    by_parts = first.get("pattern") == {"Regex": WORD_PARTS} and first.get("behavior") == "Removed" and first.get("invert") is True
+    return steps == ["NFC", "Replace", "Lowercase"] and by_parts and all("<|" in t["content"] and " " not in t["content"] for t in found["added_tokens"])
+
+
 def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``ids`` (16 bits each, ``END`` last), their number ``n`` and the document's ``trait``."""
 
+    parts = encodes_parts(definition)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, own, ((ids, at),) in tokens.encode(batch.column("text"), vocabulary(definition)):
+            for first, own, ((ids, at),) in tokens.encode(batch.column("text"), vocabulary(definition), parts=parts):
                 ids = np.insert(ids, at[1:], END).astype(np.uint16)
                 at = at + np.arange(len(at))
                 # The id with the least hash: documents with much vocabulary in common often share it.

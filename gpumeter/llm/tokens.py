@@ -4,6 +4,9 @@ The tokenizers used here never merge across a single space or line break that st
 between two words: they split there first, or have no piece with one inside. So a text's ids are
 those of its words, one after the other. Real texts repeat most words, which makes
 this many times faster than encoding every text as a whole.
+
+Some tokenizers also ignore case and split words into letters, digits and other characters.
+Words can then be cut into these parts, of which there are far fewer different ones.
 """
 
 from __future__ import annotations
@@ -25,8 +28,48 @@ KNOWN_WORDS = 500_000
 _VISIBLE = np.array([0x21 <= b <= 0x7E or 0xC3 <= b <= 0xDF for b in range(256)])
 _LEAD = np.array([0xC3 <= b <= 0xDF for b in range(256)])
 
+#: Kinds of visible ASCII characters; everything else has kind 0.
+_LETTER, _DIGIT, _SIGN, _APOSTROPHE = 1, 2, 3, 4
+_KIND = np.array([0 if not 0x21 <= b <= 0x7E else _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _APOSTROPHE if b == 39 else _SIGN for b in range(256)], np.uint8)
+
+#: Whether a part ends between two kinds. What follows an apostrophe may belong to it ('s, 'll).
+_ENDS = np.zeros((5, 5), bool)
+_ENDS[1:, _DIGIT] = _ENDS[_DIGIT, 1:] = True
+_ENDS[_LETTER, [_SIGN, _APOSTROPHE]] = _ENDS[_SIGN, _LETTER] = True
+
+#: Bytes in lower case, with a space for a line break.
+_PLAIN = np.array([32 if b == 10 else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+
+def _parts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``data`` without upper-case ASCII letters, and where parts start inside the words at ``starts``.
+
+    Words with ``<|`` may hold the string of a special token and stay as they are. So do
+    letters before a character that may combine with them.
+    """
+    kind = _KIND[data]
+    lead = np.flatnonzero((data >= 0xC3) & (data <= 0xC9))
+    # Letters of two bytes, but for the signs of multiplication and division; a dotted capital I ends with a mark once in lower case.
+    first, second = data[lead], data[lead + 1]
+    letter = (first != 0xC3) | ((second != 0x97) & (second != 0xB7))
+    kind[lead] = np.where(letter, _LETTER, 0)
+    kind[lead + 1] = np.where(letter & ((first != 0xC4) | (second != 0xB0)), _LETTER, 0)
+    inner = np.zeros(len(data) + 1, bool)
+    inner[1:-1] = _ENDS.ravel()[kind[:-1] * np.uint8(5) + kind[1:]]
+    alone = np.ones(len(data), bool)
+    alone[:-1] = (data[1:] < 0x80) | ((data[1:] >= 0xC3) & (data[1:] <= 0xC9))
+    special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    if len(special):
+        cuts = np.flatnonzero(starts)
+        held = np.zeros(len(cuts) - 1, bool)
+        held[np.searchsorted(cuts, special, "right") - 1] = True
+        held = np.repeat(held, np.diff(cuts))
+        inner[:-1] &= ~held
+        alone &= ~held
+    return np.where(alone, _PLAIN[data], data), inner
+
+
+def _words(texts: pa.Array, parts: bool) -> tuple[pa.Array, np.ndarray]:
     """Words with the space or line break before them, and the number of the first word of each text and the end.
 
     ``texts`` start with a space. Other white space, and spaces next to it or to rare characters, stay inside a word.
@@ -39,6 +82,9 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-2] = ((data[1:-1] == 32) | (data[1:-1] == 10)) & visible[:-2] & visible[2:]
     starts[offsets] = True
+    if parts:
+        data, inner = _parts(data, starts)
+        starts |= inner
     cuts = np.flatnonzero(starts)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, offsets)
@@ -72,11 +118,12 @@ class Vocabulary:
         return self.ids[np.repeat(self.ends[at] - first, sizes) + np.arange(sizes.sum())], sizes
 
 
-def encode(column: pa.Array, *vocabularies: Vocabulary) -> Iterator[tuple[int, pa.Array, list[tuple[np.ndarray, np.ndarray]]]]:
+def encode(column: pa.Array, *vocabularies: Vocabulary, parts: bool = False) -> Iterator[tuple[int, pa.Array, list[tuple[np.ndarray, np.ndarray]]]]:
     """For consecutive rows: the first row, their texts with a space before each, and for each
     vocabulary their ids, one text after the other, with where each text's ids start and the end.
 
-    Null counts as an empty text.
+    Null counts as an empty text. ``parts`` says that all tokenizers ignore the case of letters, and
+    split words where letters, single digits and other characters meet.
     """
     texts = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), pc.fill_null(column.cast(pa.large_string()), ""), pa.scalar(" ", pa.large_string()))
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
@@ -85,7 +132,7 @@ def encode(column: pa.Array, *vocabularies: Vocabulary) -> Iterator[tuple[int, p
         before = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
         own = texts.slice(first, last - first)
-        words, rows = _words(own)
+        words, rows = _words(own, parts)
         words = words.dictionary_encode()
         found = []
         for vocabulary in vocabularies:

@@ -6,9 +6,10 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gpumeter.llm import packing
+from gpumeter.llm import packing, tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -48,6 +49,29 @@ def test_every_id_once(spark, monkeypatch, shard_ids):
     assert sum(n < packing.LENGTH for n in lengths) <= max(1, round(sum(lengths) / shard_ids))
 
 
+def test_parts_of_words_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    # Made up for the test: characters that combine, change with case, or end a word, in any order.
+    signs = ["a", "S", "s", "T", "ll", "'", "5", "42", "!", "-", " ", "\n", "\t", "é", "É", "İ", "×", "\u0301", "\u0331", "H", "=", "\u0338", "東", "ſ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+    rng = np.random.default_rng(5)
+    made_up = ["".join(rng.choice(signs, rng.integers(12))) for _ in range(20_000)]
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    assert packing.encodes_parts(definition)
+    found = []
+    for _, own, ((ids, at),) in tokens.encode(pa.array(made_up), packing.vocabulary(definition), parts=True):
+        found += [ids[at[i] : at[i + 1]].tolist() for i in range(len(own))]
+    assert found == [e.ids for e in Tokenizer.from_file(TOKENIZER).encode_batch(made_up, add_special_tokens=False)]
+
+
+def test_words_in_other_case_and_next_to_signs_are_encoded_once():
+    asked = []
+    vocabulary = tokens.Vocabulary(lambda words: asked.extend(words) or [[1] for _ in words])
+    list(tokens.encode(pa.array(["one One, (ONE) one\none! one2"]), vocabulary, parts=True))
+    assert sorted(asked) == [" (", " one", "!", ")", ",", "2", "one"]
+
+
 def test_related_documents_share_sequences(spark):
     docs = spark.createDataFrame(list(enumerate(texts(400)[7:])), "doc_id long, text string")
     topics = defaultdict(list)
