@@ -15,8 +15,9 @@ ones, where several bands must agree: members meet ever closer texts there, and
 those of different classes are compared in the same way. Members of buckets that
 held several classes are then searched for links between classes by their rarest
 shingles: similar texts have one of those in common, so that no link is left out
-because neither text was ever compared with the other. Pairs are checked on their
-shingles before they link.
+because neither text was ever compared with the other. Texts with such a shingle are first
+compared with the one that has most in common with all, which leaves few pairs to
+the full search. Pairs are checked on their shingles before they link.
 """
 
 from __future__ import annotations
@@ -199,25 +200,53 @@ def _similar_pairs(led: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFr
     return materialize(_both_sides(pairs, sets, "shingles").mapInArrow(_similar, "a bigint, b bigint"))
 
 
-def _between_classes(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _rarest(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest shingles that ``members`` (``node``, ``root``) have in common with other classes.
+
+    Each has its ``rank`` in its text, whose ``size`` is its number of shingles. Those of
+    one class only come first, then rarer ones before others: the same order in all texts.
+    Texts that share enough shingles share one of these, if each leaves out fewer than it must
+    share. ``common`` tells how many members have a shingle of the text, on average.
+    """
+    each = _sets(members, nodes, texts).mapInArrow(_each_shingle, "node bigint, size bigint, shingle bigint")
+    held = each.join(few(members), "node").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), (F.min("root") < F.max("root")).alias("shared"))
+    ranked = each.join(few(materialize(held.where("n > 1"))), "shingle", "left").withColumn("n_shared", F.when(F.col("shared"), F.col("n")))
+    order = Window.partitionBy("node").orderBy(F.col("n_shared").asc_nulls_first(), "shingle")
+    ranked = ranked.withColumns({"rank": F.row_number().over(order), "common": F.avg(F.coalesce("n", F.lit(1))).over(Window.partitionBy("node"))})
+    first = F.col("rank") <= F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-6) + 1
+    return materialize(ranked.where(F.col("n_shared").isNotNull() & first).select("shingle", "node", "size", "rank", "common"))
+
+
+def _led_by_most_common(members: DataFrame, rarest: DataFrame) -> DataFrame:
+    """``members`` with a shingle of ``rarest``, and as their leader the one of them that has most in common with all.
+
+    In a large group of loose copies that is the text they were made from, or close to it,
+    and most texts that are similar to any other are similar to this one.
+    """
+    keys = rarest.join(few(members), "node")
+    middle = F.max(F.struct("common", F.col("node").alias("leader"), F.col("root").alias("led_root"))).alias("middle")
+    leaders = keys.groupBy("shingle").agg(middle, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return keys.join(few(materialize(leaders.select("shingle", "middle.leader", "middle.led_root"))), "shingle")
+
+
+def _between_classes(members: DataFrame, nodes: DataFrame, texts: DataFrame, rarest: DataFrame | None = None) -> DataFrame:
     """All pairs of ``members`` (``node``, ``root``) of different classes that may be similar, as ``_led`` gives them.
 
-    Texts that share enough shingles share one of their rarest, if each leaves out
-    fewer than it must share. Within the largest class of those with a
+    They are found by their ``_rarest`` shingles, which may come from a time when the classes
+    were smaller. What two texts have before the first shingle in common is in one of them only,
+    so its rank tells how similar they can be at most. Within the largest class of those with a
     shingle nothing is paired, so that thousands of copies stay cheap.
     """
-    each = _sets(members, nodes, texts).mapInArrow(_each_shingle, "node bigint, size bigint, shingle bigint")
-    shared = materialize(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    rarest = Window.partitionBy("node").orderBy(F.col("n").asc_nulls_first(), "shingle")
-    ranked = each.join(few(shared), "shingle", "left").withColumn("rank", F.row_number().over(rarest))
-    ranked = ranked.where(F.col("n").isNotNull() & (F.col("rank") <= F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-6) + 1))
-    keys = materialize(ranked.join(few(members), "node").select("shingle", "node", "root", "size"))
+    rarest = _rarest(members, nodes, texts) if rarest is None else rarest
+    keys = materialize(rarest.join(few(members), "node"))
     by_class = keys.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
     largest = by_class.groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    others = keys.join(largest, "shingle").where("root <> largest").drop("largest", "classes")
-    leaders = keys.select("shingle", F.col("node").alias("leader"), F.col("root").alias("led_root"), F.col("size").alias("led_size"))
-    near = F.least("size", "led_size") >= SIMILARITY * F.greatest("size", "led_size") - 1e-6
-    return others.join(leaders, "shingle").where((F.col("root") != F.col("led_root")) & near)
+    others = keys.join(largest, "shingle").where("root <> largest").select("shingle", "node", "root", "size", "rank")
+    leaders = keys.select("shingle", *[F.col(name).alias(led) for name, led in (("node", "leader"), ("root", "led_root"), ("size", "led_size"), ("rank", "led_rank"))])
+    both = (F.col("size") + F.col("led_size")) / (1 + SIMILARITY)
+    enough_left = F.least(F.col("size") - F.col("rank"), F.col("led_size") - F.col("led_rank")) + 1 >= SIMILARITY * both - 1e-6
+    few_apart = F.col("rank") + F.col("led_rank") - 2 <= (1 - SIMILARITY) * both + 1e-6
+    return others.join(leaders, "shingle").where((F.col("root") != F.col("led_root")) & enough_left & few_apart)
 
 
 def _rooted(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -258,7 +287,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         finer = _led(rows.select("node", "root", F.explode(F.concat(*map(_finer_buckets, FINER))).alias("bucket")))
         classes = materialize(_joined(classes, _similar_pairs(finer, nodes, texts)))
         rest = materialize(_rooted(open_nodes.select("node"), classes))
-        classes = _joined(classes, _similar_pairs(_between_classes(rest, nodes, texts), nodes, texts))
+        rarest = _rarest(rest, nodes, texts)
+        classes = materialize(_joined(classes, _similar_pairs(_led_by_most_common(rest, rarest), nodes, texts)))
+        rest = materialize(_rooted(open_nodes.select("node"), classes))
+        classes = _joined(classes, _similar_pairs(_between_classes(rest, nodes, texts, rarest), nodes, texts))
     return classes.join(nodes.select("node", "digest"), "node").select("digest", "root")
 
 

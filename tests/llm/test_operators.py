@@ -81,6 +81,24 @@ def test_classes_are_linked_by_their_rarest_shingles(spark):
     assert {tuple(sorted((r.node, r.leader))) for r in pairs.collect()} == {(0, 1)}
 
 
+def _loose_copies(n, edits):
+    """Texts made up from one: any two differ in about twice as many words as each from the first."""
+    base, copies = _text(150).split(), []
+    for _ in range(n):
+        parts = list(base)
+        for place in RNG.sample(range(0, 150, 6), edits):
+            parts[place] = _text(1) + _text(1)
+        copies.append(" ".join(parts))
+    return [" ".join(base), *copies]
+
+
+def test_loose_copies_are_not_all_paired(spark):
+    texts = _loose_copies(200, 5)
+    docs = spark.createDataFrame([(i, str(i), t) for i, t in enumerate(texts)], "node bigint, digest string, text string")
+    pairs = neardup._between_classes(docs.select("node", F.col("node").alias("root")), docs.select("node", "digest"), docs.select("digest", "text"))
+    assert pairs.count() < len(texts)
+
+
 def test_more_keys_than_a_broadcast_holds(spark, monkeypatch):
     rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 100 = 0").select("key")
