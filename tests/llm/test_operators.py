@@ -99,6 +99,15 @@ def test_loose_copies_are_not_all_paired(spark):
     assert pairs.count() < len(texts)
 
 
+def test_text_with_most_in_common_leads(spark):
+    texts = _loose_copies(60, 4)
+    docs = spark.createDataFrame([(i, str(i), t) for i, t in enumerate(texts)], "node bigint, digest string, text string")
+    members = docs.select("node", F.col("node").alias("root"))
+    rarest = neardup._rarest(members, docs.select("node", "digest"), docs.select("digest", "text"))
+    led = neardup._led_by_most_common(members, rarest).where("node <> leader").select("node", "leader").distinct().collect()
+    assert {r.node for r in led if r.leader == 0} == set(range(1, len(texts)))
+
+
 def test_more_keys_than_a_broadcast_holds(spark, monkeypatch):
     rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 100 = 0").select("key")
