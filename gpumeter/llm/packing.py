@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain, compress
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from gpumeter.llm.frames import read_table
 from gpumeter.llm.wordhash import mix
 from gpumeter.sources.store import new_location
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Ids in a full sequence.
 LENGTH = 2048
 
@@ -46,6 +52,12 @@ K1, B = 1.2, 0.75
 #: How some tokenizers that ignore case split words.
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+#: Words of letters that stay letters, one for one, in lower case.
+LETTERS = "^ [A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
+
+#: Words of letters that are encoded as one text.
+JOINED_WORDS = 1000
+
 _PIECES = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -56,7 +68,42 @@ def vocabulary(definition: str) -> tokens.Vocabulary:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    return tokens.Vocabulary(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+    return tokens.Vocabulary(_joined(tokenizer, suffix, encode) if suffix and encodes_parts(definition) else encode)
+
+
+def _joined(tokenizer: Tokenizer, suffix: str, encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
+    """``encode`` for a tokenizer that splits words by ``WORD_PARTS`` and marks the last id of each with ``suffix``.
+
+    Words of letters only are encoded many at a time, as one text, which takes a third of the time.
+    They need no splitting but at spaces, and the marked ids tell where each ends.
+    """
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    by_spaces = Tokenizer(tokenizer.model)
+    by_spaces.normalizer = normalizers.Lowercase()
+    by_spaces.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
+
+    def encode_joined(words: list[str]) -> list[list[int]]:
+        plain = pc.match_substring_regex(pa.array(words, pa.large_string()), LETTERS).to_pylist()
+        letters = list(compress(words, plain))
+        texts = ["".join(letters[i : i + JOINED_WORDS]) for i in range(0, len(letters), JOINED_WORDS)]
+        ids = list(chain.from_iterable(e.ids for e in by_spaces.encode_batch_fast(texts, add_special_tokens=False)))
+        ends = (np.flatnonzero(last[np.array(ids, np.int64)]) + 1).tolist()
+        if len(ends) != len(letters):
+            # The vocabulary lacks some letters, and leaves them out.
+            return encode(words)
+        joined = map(ids.__getitem__, map(slice, [0, *ends], ends))
+        others = iter(encode([w for w, p in zip(words, plain, strict=True) if not p]))
+        return [next(joined if p else others) for p in plain]
+
+    return encode_joined
 
 
 def encodes_parts(definition: str) -> bool:

@@ -12,7 +12,7 @@ Words can then be cut into these parts, of which there are far fewer different o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -106,13 +106,16 @@ class Vocabulary:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in different if w not in self.known]
-        if new:
+        places = np.fromiter(map(self.known.get, different, repeat(-1)), np.int64, len(different))
+        at_new = np.flatnonzero(places < 0)
+        if len(at_new):
+            new = [different[i] for i in at_new.tolist()]
             found = self.encode(new)
+            places[at_new] = np.arange(len(self.known), len(self.known) + len(new))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
-        at = np.array([self.known[w] for w in different], np.int64)[words.indices.to_numpy()]
+        at = places[words.indices.to_numpy()]
         sizes = np.diff(self.ends)[at]
         first = np.cumsum(sizes) - sizes
         return self.ids[np.repeat(self.ends[at] - first, sizes) + np.arange(sizes.sum())], sizes

@@ -72,6 +72,19 @@ def test_words_in_other_case_and_next_to_signs_are_encoded_once():
     assert sorted(asked) == [" (", " one", "!", ")", ",", "2", "one"]
 
 
+def test_words_of_letters_are_encoded_as_one_text():
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    asked = []
+    words = [" one", " Été", "!", " it's", " İ", " x", "'s", " <|endoftext|>", " ×", "5", " ǅ", " unbelievably"]
+    tokenizer = Tokenizer.from_str(definition)
+    encode = packing._joined(tokenizer, "</w>", lambda found: asked.extend(found) or [e.ids for e in tokenizer.encode_batch(found, add_special_tokens=False)])
+    assert encode(words) == [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert asked == ["!", " it's", " İ", "'s", " <|endoftext|>", " ×", "5"]
+
+
 def test_related_documents_share_sequences(spark):
     docs = spark.createDataFrame(list(enumerate(texts(400)[7:])), "doc_id long, text string")
     topics = defaultdict(list)
