@@ -80,6 +80,12 @@ def _ended(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.unionByName(groups.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))), variants
 
 
+def _all_rounds(found: list[DataFrame]) -> DataFrame:
+    """The rows that several rounds ``found``, in as many parts as a shuffle has: their number does not grow with the rounds."""
+    parts = int(found[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reduce(DataFrame.unionByName, found).coalesce(parts)
+
+
 def candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pairs of different lines that may be within ``EDITS`` edits, variants, and the ``id`` and ``line`` of all lines in them.
 
@@ -103,15 +109,19 @@ def candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         )
         groups = materialize(groups.where("a <> b AND least = 0"))
         pairs.append(groups.where("n = 2").select("a", "b"))
-        ended.append(rows.join(groups.where(f"n > 2 AND left <= {EDITS}").select("key"), "key").select("key", "id", "longer", "rest"))
-        large = groups.where(f"n > 2 AND left > {EDITS}").select("key")
-        if large.isEmpty():
-            more, variants = _ended(materialize(reduce(DataFrame.unionByName, ended)))
-            return reduce(DataFrame.unionByName, pairs, more).distinct(), materialize(variants), texts
+        more = groups.where("n > 2").select("key", (F.col("left") <= EDITS).alias("done"))
+        held = rows.join(more, "key").select("key", "id", "longer", "rest", "done")
+        if more.where("NOT done").isEmpty():
+            last, variants = _ended(materialize(_all_rounds([*ended, held]).drop("done")))
+            return _all_rounds(pairs).unionByName(last).distinct(), materialize(variants), texts
         pieces = reduce(lambda other, d: F.when(F.col("longer") == d, _pieces(F.col("rest"), d)).otherwise(other), range(1, EDITS + 1), _pieces(F.col("rest"), 0))
-        cut = rows.join(large, "key").select("key", "id", "longer", "rest", F.explode(pieces).alias("p"))
-        cut = cut.select(_key(F.col("rest"), F.col("key")).alias("key"), "id", "longer", _without_piece(F.col("rest")).alias("rest"))
-        rows = materialize(cut.dropDuplicates(["key", "id"]))
+        # Lines of a group that is done stay as they are, the others are cut again: one join serves both.
+        cut = held.select("*", F.explode(F.when(F.col("done"), F.slice(pieces, 1, 1)).otherwise(pieces)).alias("p"))
+        key, rest = _key(F.col("rest"), F.col("key")), _without_piece(F.col("rest"))
+        cut = cut.select(F.when(F.col("done"), F.col("key")).otherwise(key).alias("key"), "id", "longer", F.when(F.col("done"), F.col("rest")).otherwise(rest).alias("rest"), "done")
+        cut = materialize(cut.dropDuplicates(["key", "id", "done"]))
+        ended.append(cut.where("done"))
+        rows = cut.where("NOT done").drop("done")
 
 
 def similar_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

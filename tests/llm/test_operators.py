@@ -135,6 +135,28 @@ def test_many_variants_of_a_line_are_one_class(spark):
     assert got.select("class_id").distinct().count() == 1
 
 
+def test_rounds_of_similar_lines_add_no_parts(spark, monkeypatch):
+    parts = []
+
+    def stored(df):
+        found = materialize(df)
+        parts.append(found.rdd.getNumPartitions())
+        return found
+
+    materialize = linededup.materialize
+    monkeypatch.setattr(linededup, "materialize", stored)
+    # Longer lines take more rounds.
+    texts = [_text(n) for n in (4, 8, 16, 32, 64)]
+    lines = list(enumerate(text[:7] + c + text[8:] for text in texts for c in "12345"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        linededup.candidates(spark.createDataFrame(lines, "id bigint, line string"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(parts) > 8 and max(parts) <= 2
+
+
 def test_repeated_lines_leave_all_but_copies(spark):
     shared, own, body = [_text(12) for _ in range(4)], _text(9), [_text(30) for _ in range(5)]
     copy = [*body[:4], body[4] + " " + _word()]
