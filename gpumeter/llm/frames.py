@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gpumeter.session import materialize
+
 #: White space that separates words: space, and tab to carriage return.
 BLANKS = " \t\n\x0b\f\r"
 
 #: Largest number of narrow rows (ids and hashes) that a join sends to every executor.
 BROADCAST_ROWS = 500_000
 
+#: Narrow rows that one task reads from a stored table.
+TASK_ROWS = 50_000
+
+#: Number of rows of the tables that ``store`` wrote.
+_stored_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 #: Rows of 64 bits in the filter that stands for more keys than that.
 FILTER_ROWS = 1 << 19
 
@@ -30,12 +40,34 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def few(df: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has at most ``BROADCAST_ROWS`` of them.
+def store(df: DataFrame) -> DataFrame:
+    """``materialize`` a table of narrow rows, and read it in as many tasks as its rows need.
+
+    A shuffle leaves small tables in as many parts as large ones, and every later step would
+    start a task for each. The rows are counted while they are written, see ``count_stored``.
+    """
+    seen = Observation()
+    stored = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    rows = seen.get["rows"]
+    # One task would do for the smallest, but then Spark also runs what follows in one.
+    stored = stored.coalesce(max(2, -(-rows // TASK_ROWS)))
+    _stored_rows[stored] = rows
+    return stored
+
+
+def count_stored(df: DataFrame) -> int:
+    """Number of rows of ``df``; those that ``store`` returned need not be counted again."""
+    rows = _stored_rows.get(df)
+    return df.count() if rows is None else rows
+
+
+def few(df: DataFrame, most: int | None = None) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it has at most ``BROADCAST_ROWS`` of them.
 
-    The rows are counted first; a larger table is left to a shuffled join.
+    A larger table is left to a shuffled join. Stored tables are counted; for others, ``most``
+    is a number of rows that they can't exceed.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if (count_stored(df) if most is None else most) <= BROADCAST_ROWS else df
 
 
 def likely_with(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -51,7 +83,7 @@ def likely_with(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key``, a 64-bit hash, is among the stored, distinct ``keys``."""
-    if keys.count() <= BROADCAST_ROWS:
+    if count_stored(keys) <= BROADCAST_ROWS:
         return df.join(F.broadcast(keys), key)
     return likely_with(df, keys, key).join(keys, key)
 

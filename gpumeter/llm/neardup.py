@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gpumeter.llm.components import connected
-from gpumeter.llm.frames import few, read_table
+from gpumeter.llm.frames import count_stored, few, read_table, store
 from gpumeter.llm.wordhash import Words, mix, words
 from gpumeter.session import materialize
 
@@ -169,7 +169,7 @@ def _led(members: DataFrame) -> DataFrame:
     """
     number = F.struct(F.col("node").bitwiseXOR(F.col("bucket")).alias("number"), F.col("root").alias("led_root"))
     leaders = members.groupBy("bucket").agg(F.min(number).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    found = members.join(few(materialize(leaders.select("bucket", "leader.*"))), "bucket")
+    found = members.join(few(store(leaders.select("bucket", "leader.*"))), "bucket")
     return found.withColumn("leader", F.col("number").bitwiseXOR(F.col("bucket"))).drop("number")
 
 
@@ -187,7 +187,7 @@ def _differing(a: str, b: str) -> Column:
 
 def _sets(asked: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``shingles`` of the nodes in ``asked``."""
-    asked = materialize(asked.select("node").distinct().join(nodes.select("node", "digest"), "node"))
+    asked = store(asked.select("node").distinct().join(nodes.select("node", "digest"), "node"))
     found = texts.join(few(asked), "digest").mapInArrow(_shingle_sets, "node bigint, shingles binary")
     return materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")))
 
@@ -195,9 +195,9 @@ def _sets(asked: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
 def _similar_pairs(led: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of members of ``led`` and their leaders whose shingles are similar enough."""
     pairs = led.where("root <> led_root").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    pairs = materialize(_both_sides(pairs, nodes, "marks").where(_differing("marks_a", "marks_b") <= MOST_DIFFERING).select("a", "b"))
+    pairs = store(_both_sides(pairs, nodes, "marks").where(_differing("marks_a", "marks_b") <= MOST_DIFFERING).select("a", "b"))
     sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, texts)
-    return materialize(_both_sides(pairs, sets, "shingles").mapInArrow(_similar, "a bigint, b bigint"))
+    return store(_both_sides(pairs, sets, "shingles").mapInArrow(_similar, "a bigint, b bigint"))
 
 
 def _rarest(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -210,11 +210,11 @@ def _rarest(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     """
     each = _sets(members, nodes, texts).mapInArrow(_each_shingle, "node bigint, size bigint, shingle bigint")
     held = each.join(few(members), "node").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), (F.min("root") < F.max("root")).alias("shared"))
-    ranked = each.join(few(materialize(held.where("n > 1"))), "shingle", "left").withColumn("n_shared", F.when(F.col("shared"), F.col("n")))
+    ranked = each.join(few(store(held.where("n > 1"))), "shingle", "left").withColumn("n_shared", F.when(F.col("shared"), F.col("n")))
     order = Window.partitionBy("node").orderBy(F.col("n_shared").asc_nulls_first(), "shingle")
     ranked = ranked.withColumns({"rank": F.row_number().over(order), "common": F.avg(F.coalesce("n", F.lit(1))).over(Window.partitionBy("node"))})
     first = F.col("rank") <= F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-6) + 1
-    return materialize(ranked.where(F.col("n_shared").isNotNull() & first).select("shingle", "node", "size", "rank", "common"))
+    return store(ranked.where(F.col("n_shared").isNotNull() & first).select("shingle", "node", "size", "rank", "common"))
 
 
 def _led_by_most_common(members: DataFrame, rarest: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def _led_by_most_common(members: DataFrame, rarest: DataFrame) -> DataFrame:
     keys = rarest.join(few(members), "node")
     middle = F.max(F.struct("common", F.col("node").alias("leader"), F.col("root").alias("led_root"))).alias("middle")
     leaders = keys.groupBy("shingle").agg(middle, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return keys.join(few(materialize(leaders.select("shingle", "middle.leader", "middle.led_root"))), "shingle")
+    return keys.join(few(store(leaders.select("shingle", "middle.leader", "middle.led_root"))), "shingle")
 
 
 def _between_classes(members: DataFrame, nodes: DataFrame, texts: DataFrame, rarest: DataFrame | None = None) -> DataFrame:
@@ -238,7 +238,7 @@ def _between_classes(members: DataFrame, nodes: DataFrame, texts: DataFrame, rar
     shingle nothing is paired, so that thousands of copies stay cheap.
     """
     rarest = _rarest(members, nodes, texts) if rarest is None else rarest
-    keys = materialize(rarest.join(few(members), "node"))
+    keys = store(rarest.join(few(members), "node"))
     by_class = keys.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
     largest = by_class.groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
     others = keys.join(largest, "shingle").where("root <> largest").select("shingle", "node", "root", "size", "rank")
@@ -259,7 +259,7 @@ def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         roots = few(classes).select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
         links = links.join(roots, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    moved = materialize(connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))))
+    moved = store(connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))))
     above = few(moved).select(F.col("node").alias("root"), F.col("root").alias("above"))
     known = classes.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
     return known.unionByName(moved).distinct()
@@ -275,21 +275,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = texts.mapInArrow(_sign, "digest string, bands array<bigint>, marks array<bigint>").where("bands IS NOT NULL")
     nodes = signed.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("marks").alias("marks"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    led = materialize(_led(nodes.select("node", F.col("node").alias("root"), F.explode("bands").alias("bucket"))))
-    classes = materialize(connected(_similar_pairs(led, nodes, texts)))
+    led = store(_led(nodes.select("node", F.col("node").alias("root"), F.explode("bands").alias("bucket"))))
+    classes = store(connected(_similar_pairs(led, nodes, texts)))
 
     # In buckets that still hold several classes, members may be similar to others than the leader.
     members = _rooted(led.select("node", "bucket"), classes)
     mixed = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 AND low <> high")
-    open_nodes = materialize(members.join(mixed.select("bucket"), "bucket").select("node", "root").distinct())
-    if not open_nodes.isEmpty():
+    open_nodes = store(members.join(mixed.select("bucket"), "bucket").select("node", "root").distinct())
+    if count_stored(open_nodes):
         rows = nodes.select("node", "bands").join(few(open_nodes), "node")
         finer = _led(rows.select("node", "root", F.explode(F.concat(*map(_finer_buckets, FINER))).alias("bucket")))
-        classes = materialize(_joined(classes, _similar_pairs(finer, nodes, texts)))
-        rest = materialize(_rooted(open_nodes.select("node"), classes))
+        classes = store(_joined(classes, _similar_pairs(finer, nodes, texts)))
+        rest = store(_rooted(open_nodes.select("node"), classes))
         rarest = _rarest(rest, nodes, texts)
-        classes = materialize(_joined(classes, _similar_pairs(_led_by_most_common(rest, rarest), nodes, texts)))
-        rest = materialize(_rooted(open_nodes.select("node"), classes))
+        classes = store(_joined(classes, _similar_pairs(_led_by_most_common(rest, rarest), nodes, texts)))
+        rest = store(_rooted(open_nodes.select("node"), classes))
         classes = _joined(classes, _similar_pairs(_between_classes(rest, nodes, texts, rarest), nodes, texts))
     return classes.join(nodes.select("node", "digest"), "node").select("digest", "root")
 
@@ -304,7 +304,7 @@ def classify(docs: DataFrame) -> DataFrame:
     has_words = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.lit(False))
     rows = materialize(docs.select("doc_id", F.when(has_words, F.md5(F.col("text").cast("binary"))).alias("digest")))
     texts = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    near = materialize(near_duplicates(docs).join(texts.select("digest", "first"), "digest"))
+    near = store(near_duplicates(docs).join(texts.select("digest", "first"), "digest"))
     classes = near.join(near.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("digest", "class_id")
     copied = texts.where("n > 1").join(classes, "digest", "left_anti").select("digest", F.col("first").alias("class_id"))
     found = rows.join(classes.unionByName(copied), "digest", "left")

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gpumeter.llm import decontaminate, frames, langid, licenses, linededup, mixing, neardup, quality, secrets, toxicity, urlrules
+from gpumeter.llm import components, decontaminate, frames, langid, licenses, linededup, mixing, neardup, quality, secrets, toxicity, urlrules
 
 RNG = random.Random(3)
 SYLLABLES = ["ka", "lo", "mi", "ter", "son", "vel", "dar", "pin", "ro", "gus"]
@@ -108,6 +108,19 @@ def test_text_with_most_in_common_leads(spark):
     assert {r.node for r in led if r.leader == 0} == set(range(1, len(texts)))
 
 
+def test_connected_nodes_have_one_root(spark):
+    """Nodes 1 and 2 are only linked through larger ones, and the nodes between them reach both."""
+    edges = spark.createDataFrame([(3, 1), (10, 3), (20, 10), (20, 11), (11, 2), (7, 8), (9, 9)], "a bigint, b bigint")
+    found = components.connected(edges).collect()
+    assert sorted((r.node, r.root) for r in found) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (10, 1), (11, 1), (20, 1)]
+
+
+def test_small_stored_tables_take_few_tasks(spark):
+    table = frames.store(spark.range(0, 1000, 1, 50).select((F.col("id") % 300).alias("key")).distinct().repartition(64))
+    assert frames.count_stored(table) == table.count() == 300
+    assert table.rdd.getNumPartitions() == 2
+
+
 def test_more_keys_than_a_broadcast_holds(spark, monkeypatch):
     rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 100 = 0").select("key")
