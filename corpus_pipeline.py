@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.llm import decontaminate, langid, linededup, mixing, neardup
-from gpumeter.llm.frames import few, read_table
+from gpumeter.llm.frames import few, read_table, store
 from gpumeter.session import materialize
 from gpumeter.sources.store import new_location
 
@@ -27,7 +27,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     """Numbered ``rows`` without those whose number is a ``doc_id`` of ``rejected``."""
-    rejected = materialize(rejected.select(F.col("doc_id").alias("_row")).distinct())
+    rejected = store(rejected.select(F.col("doc_id").alias("_row")).distinct())
     return rows.join(few(rejected), "_row", "left_anti").drop("_row")
 
 

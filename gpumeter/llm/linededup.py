@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.llm.components import connected
-from gpumeter.llm.frames import few, read_table, with_keys
+from gpumeter.llm.frames import few, read_table, store, with_keys
 from gpumeter.session import materialize
 
 #: Lines this close to each other count as the same.
@@ -97,7 +97,7 @@ def candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     every = F.concat(*[_pieces(F.col("line"), longer) for longer in range(EDITS + 1)])
     keyed = lines.select("id", "line", F.explode(every).alias("p")).withColumn("key", _key(F.col("line")))
     groups = keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.min("p.longer").alias("longer")).where("a <> b AND longer = 0")
-    groups = materialize(groups.select("key"))
+    groups = store(groups.select("key"))
     found = with_keys(keyed, groups, "key").select("key", "id", "line", F.col("p.longer").alias("longer"), _without_piece(F.col("line")).alias("rest"))
     found = materialize(found.dropDuplicates(["key", "id"]))
     texts = found.select("id", "line").dropDuplicates(["id"])
@@ -145,11 +145,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     links = materialize(links)
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).cast("long").alias("others"))
     degree = ends.unionByName(variants.select("id", "others")).groupBy("id").agg(F.sum("others").alias("n_links"))
-    near = materialize(connected(links.unionByName(variants.select(F.col("low").alias("a"), F.col("id").alias("b")))).withColumnRenamed("node", "id").join(degree, "id"))
+    near = store(connected(links.unionByName(variants.select(F.col("low").alias("a"), F.col("id").alias("b")))).withColumnRenamed("node", "id").join(degree, "id"))
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("line_no")
     rows = lines.select("doc_id", "line_no", F.length("line").alias("chars"), "id").join(few(near), "id", "left")
     rows = materialize(rows.select("doc_id", "line_no", "chars", F.coalesce("root", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), place.alias("place")))
-    classes = materialize(rows.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_lines"), F.min("place").alias("first")).where("n_lines > 1"))
+    classes = store(rows.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_lines"), F.min("place").alias("first")).where("n_lines > 1"))
     rows = rows.join(few(classes), "class_id", "left")
     kept = F.coalesce(F.col("place") == F.col("first"), F.lit(True))
     return rows.select("doc_id", "line_no", "chars", "class_id", F.coalesce("n_lines", F.lit(1)).alias("n_lines"), "n_links", kept.alias("kept"))
@@ -177,9 +177,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     document: all of them lose the same lines, and stay copies for a search for duplicate documents. Null and empty texts, and rows without a ``doc_id``, stay as they are.
     """
     lines = materialize(repeated_lines(docs).where("doc_id IS NOT NULL"))
-    first = materialize(lines.where("kept AND n_lines > 1").select("class_id", F.col("doc_id").alias("first_in")))
+    first = store(lines.where("kept AND n_lines > 1").select("class_id", F.col("doc_id").alias("first_in")))
     lines = lines.join(few(first), "class_id", "left").withColumn("first_in", F.coalesce("first_in", "doc_id"))
-    copies = materialize(_copies(lines))
+    copies = store(_copies(lines))
     first_in = copies.select(F.col("doc_id").alias("first_in"), F.col("group").alias("first_group"))
     repeated = lines.where("n_lines > 1").join(few(copies), "doc_id", "left").join(few(first_in), "first_in", "left")
     repeated = repeated.withColumn("own", F.coalesce("first_group", "first_in") == F.coalesce("group", "doc_id"))
